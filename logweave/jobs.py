@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweave.plans import visits
+from logweave.operators import graph
+from logweave.plans import links, visits
 from logweave.sources.tables import read_table
 
 
@@ -77,3 +78,108 @@ def approx_top_visitees(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_visit_lines(spark: SparkSession, folder: str) -> DataFrame:
     return visits.duplicate_visit_lines(_visit_log(spark, folder))
+
+
+# ---- link graph ---------------------------------------------------------------
+
+def _titles(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "title_lines")
+
+
+def _link_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "link_lines")
+
+
+def ingest_titles(spark: SparkSession, folder: str) -> DataFrame:
+    return links.number_pages(_titles(spark, folder))
+
+
+def ingest_links(spark: SparkSession, folder: str) -> DataFrame:
+    return links.links(_link_lines(spark, folder))
+
+
+def malformed_link_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return links.malformed_link_lines(_link_lines(spark, folder))
+
+
+def pages_without_outlinks(spark: SparkSession, folder: str) -> DataFrame:
+    return links.pages_without_outlinks(_titles(spark, folder), _link_lines(spark, folder))
+
+
+def pages_without_inlinks(spark: SparkSession, folder: str) -> DataFrame:
+    return links.pages_without_inlinks(_titles(spark, folder), _link_lines(spark, folder))
+
+
+def count_pages_without_outlinks(spark: SparkSession, folder: str) -> DataFrame:
+    return links.count_pages_without_outlinks(_titles(spark, folder), _link_lines(spark, folder))
+
+
+def count_pages_without_inlinks(spark: SparkSession, folder: str) -> DataFrame:
+    return links.count_pages_without_inlinks(_titles(spark, folder), _link_lines(spark, folder))
+
+
+def isolated_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return links.isolated_pages(_titles(spark, folder), _link_lines(spark, folder))
+
+
+def distinct_link_targets(spark: SparkSession, folder: str) -> DataFrame:
+    return links.distinct_link_targets(_link_lines(spark, folder))
+
+
+def titled_links(spark: SparkSession, folder: str) -> DataFrame:
+    return links.titled_links(_titles(spark, folder), _link_lines(spark, folder))
+
+
+def link_graph_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return links.link_graph_summary(_titles(spark, folder), _link_lines(spark, folder))
+
+
+def page_out_degrees(spark: SparkSession, folder: str) -> DataFrame:
+    return links.page_out_degrees(_link_lines(spark, folder))
+
+
+def page_in_degrees(spark: SparkSession, folder: str) -> DataFrame:
+    return links.page_in_degrees(_link_lines(spark, folder))
+
+
+def top_linked_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return links.top_linked_pages(_titles(spark, folder), _link_lines(spark, folder))
+
+
+def top_linking_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return links.top_linking_pages(_titles(spark, folder), _link_lines(spark, folder))
+
+
+def dangling_link_targets(spark: SparkSession, folder: str) -> DataFrame:
+    return links.dangling_link_targets(_titles(spark, folder), _link_lines(spark, folder))
+
+
+def self_linked_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return links.self_linked_pages(_link_lines(spark, folder))
+
+
+def reciprocal_links(spark: SparkSession, folder: str) -> DataFrame:
+    return links.reciprocal_links(_link_lines(spark, folder))
+
+
+def duplicate_titles(spark: SparkSession, folder: str) -> DataFrame:
+    return links.duplicate_titles(_titles(spark, folder))
+
+
+def approx_in_degree_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return links.approx_in_degree_quantiles(_titles(spark, folder), _link_lines(spark, folder))
+
+
+def pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    vertices, edges = links.titled_graph(_titles(spark, folder), _link_lines(spark, folder))
+    return graph.pagerank(vertices, edges.filter("src != dst"))
+
+
+def weakly_connected_components(spark: SparkSession, folder: str) -> DataFrame:
+    vertices, edges = links.titled_graph(_titles(spark, folder), _link_lines(spark, folder))
+    return graph.connected_components(vertices, edges)
+
+
+def hop_distance_from_first_page(spark: SparkSession, folder: str) -> DataFrame:
+    vertices, edges = links.titled_graph(_titles(spark, folder), _link_lines(spark, folder))
+    return graph.hop_distances(vertices, edges, start=1)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logweave.operators import graph
-from logweave.plans import links, visits
+from logweave.plans import links, listener, visits
 from logweave.sources.tables import read_table
 
 
@@ -183,3 +183,85 @@ def weakly_connected_components(spark: SparkSession, folder: str) -> DataFrame:
 def hop_distance_from_first_page(spark: SparkSession, folder: str) -> DataFrame:
     vertices, edges = links.titled_graph(_titles(spark, folder), _link_lines(spark, folder))
     return graph.hop_distances(vertices, edges, start=1)
+
+
+# ---- listener events ------------------------------------------------------------
+
+def _messages(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "listener_messages")
+
+
+def ingest_listener_events(spark: SparkSession, folder: str) -> DataFrame:
+    return listener.listener_events(_messages(spark, folder))
+
+
+def malformed_listener_messages(spark: SparkSession, folder: str) -> DataFrame:
+    return listener.malformed_listener_messages(_messages(spark, folder))
+
+
+def application_count(spark: SparkSession, folder: str) -> DataFrame:
+    return listener.application_count(_messages(spark, folder))
+
+
+def application_count_substring(spark: SparkSession, folder: str) -> DataFrame:
+    return listener.application_count_substring(_messages(spark, folder))
+
+
+def event_type_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return listener.event_type_counts(_messages(spark, folder))
+
+
+def running_task_count(spark: SparkSession, folder: str) -> DataFrame:
+    return listener.running_task_count(_messages(spark, folder))
+
+
+def average_task_duration(spark: SparkSession, folder: str) -> DataFrame:
+    return listener.average_task_duration(_messages(spark, folder))
+
+
+def tasks_longer_than_average(spark: SparkSession, folder: str) -> DataFrame:
+    return listener.tasks_longer_than_average(_messages(spark, folder))
+
+
+def task_durations(spark: SparkSession, folder: str) -> DataFrame:
+    return listener.task_durations(_messages(spark, folder))
+
+
+def stage_task_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return listener.stage_task_summary(_messages(spark, folder))
+
+
+def tasks_longer_than_stage_average(spark: SparkSession, folder: str) -> DataFrame:
+    return listener.tasks_longer_than_stage_average(_messages(spark, folder))
+
+
+def running_tasks_per_application(spark: SparkSession, folder: str) -> DataFrame:
+    return listener.running_tasks_per_application(_messages(spark, folder))
+
+
+def event_type_counts_per_application(spark: SparkSession, folder: str) -> DataFrame:
+    return listener.event_type_counts_per_application(_messages(spark, folder))
+
+
+def application_runtimes(spark: SparkSession, folder: str) -> DataFrame:
+    return listener.application_runtimes(_messages(spark, folder))
+
+
+def unfinished_tasks(spark: SparkSession, folder: str) -> DataFrame:
+    return listener.unfinished_tasks(_messages(spark, folder))
+
+
+def task_failure_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    return listener.task_failure_reasons(_messages(spark, folder))
+
+
+def executor_host_task_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return listener.executor_host_task_summary(_messages(spark, folder))
+
+
+def approx_task_duration_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return listener.approx_task_duration_percentiles(_messages(spark, folder))
+
+
+def duplicate_messages(spark: SparkSession, folder: str) -> DataFrame:
+    return listener.duplicate_messages(_messages(spark, folder))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,31 +79,51 @@ def _subschema(schema: T.StructType, paths: list[tuple[str, ...]]) -> T.StructTy
     return T.StructType(fields)
 
 
-def parse_events(value: Column | str, columns: list[str] | None = None) -> list[Column]:
-    """Parse listener JSON text into flat columns plus `parsed`, false for unparseable text.
+def event_record(value: Column | str, columns: list[str] | None = None) -> Column:
+    """The parsed JSON struct holding only the fields behind `columns` (all of EVENT_FIELDS by default).
 
-    `columns` picks flat names from EVENT_FIELDS (all by default); the schema
-    handed to the parser holds only those, so other fields are skipped. A value
-    that is null, blank, truncated or not a JSON object gives null fields and
-    parsed = false (null value gives parsed = false too). Numbers are read as
-    BIGINT exactly as written.
+    A value that is truncated or not a JSON object keeps its text in the
+    corrupt-record field and nulls elsewhere; numbers are read as BIGINT
+    exactly as written.
     """
     value = F.col(value) if isinstance(value, str) else value
     names = list(EVENT_FIELDS) if columns is None else list(columns)
     schema = _subschema(EVENT_SCHEMA, [EVENT_FIELDS[n] for n in names] + [(_CORRUPT,)])
-    record = F.from_json(value, schema, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
-    parsed = (value.isNotNull() & (F.trim(value) != F.lit("")) & record[_CORRUPT].isNull())
+    return F.from_json(value, schema, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+
+
+def event_fields(value: Column | str, record: Column | str, columns: list[str] | None = None) -> list[Column]:
+    """Flat columns from a parsed `record` (see event_record), plus `parsed`.
+
+    parsed is false for a null, blank, truncated or non-object value, and
+    then every field is null.
+    """
+    value = F.col(value) if isinstance(value, str) else value
+    record = F.col(record) if isinstance(record, str) else record
+    names = list(EVENT_FIELDS) if columns is None else list(columns)
+    parsed = value.isNotNull() & (F.trim(value) != F.lit("")) & record[_CORRUPT].isNull()
     out = []
     for name in names:
-        path = EVENT_FIELDS[name]
         c = record
-        for part in path:
+        for part in EVENT_FIELDS[name]:
             c = c.getField(part)
         out.append(F.when(parsed, c).alias(name))
     out.append(parsed.alias("parsed"))
     return out
 
 
+def parse_events(df: DataFrame, value: str = "value", columns: list[str] | None = None) -> DataFrame:
+    """`df` with flat event columns (see EVENT_FIELDS) and `parsed` added, parsing each value once.
+
+    The JSON parse is its own projection so that every extracted field reads
+    the same parsed struct; the optimizer keeps an expensive expression that
+    is referenced many times in one place instead of repeating it per field.
+    """
+    tmp = "_event_record"
+    with_record = df.withColumn(tmp, event_record(value, columns))
+    return with_record.select(*df.columns, *event_fields(value, tmp, columns))
+
+
 def mentions_any(value: Column | str, names: list[str] | tuple[str, ...]) -> Column:
     """Cheap, exact prefilter: text that can parse to one of `names` must contain it literally.
 

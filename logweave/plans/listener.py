@@ -38,8 +38,7 @@ def parse_messages(messages: DataFrame, fields: list[str] | None = None,
     """
     if only:
         messages = messages.filter(mentions_any("value", only))
-    cols = parse_events("value", fields)
-    parsed = messages.select("*", *cols)
+    parsed = parse_events(messages, "value", fields)
     return parsed.filter(F.col("event").isin(*only)) if only else parsed
 
 
@@ -56,7 +55,7 @@ def listener_events(messages: DataFrame) -> DataFrame:
 
 def malformed_listener_messages(messages: DataFrame) -> DataFrame:
     """Messages whose value is null or not one JSON object: kafka_partition, msg_offset, msg_key, value."""
-    parsed = messages.select("kafka_partition", "msg_offset", "msg_key", "value", *parse_events("value", []))
+    parsed = parse_events(messages.select("kafka_partition", "msg_offset", "msg_key", "value"), "value", [])
     return parsed.filter(~F.col("parsed")).drop("parsed")
 
 

@@ -115,12 +115,13 @@ def event_fields(value: Column | str, record: Column | str, columns: list[str] |
 def parse_events(df: DataFrame, value: str = "value", columns: list[str] | None = None) -> DataFrame:
     """`df` with flat event columns (see EVENT_FIELDS) and `parsed` added, parsing each value once.
 
-    The JSON parse is its own projection so that every extracted field reads
-    the same parsed struct; the optimizer keeps an expensive expression that
-    is referenced many times in one place instead of repeating it per field.
+    The parsed struct comes out of a one-element generator, so every field
+    and every later filter on them (say, on the event name) reads that one
+    parse: predicates on generated columns cannot be pushed below the
+    generator, where they would repeat the JSON parse per condition.
     """
     tmp = "_event_record"
-    with_record = df.withColumn(tmp, event_record(value, columns))
+    with_record = df.select("*", F.explode(F.array(event_record(value, columns))).alias(tmp))
     return with_record.select(*df.columns, *event_fields(value, tmp, columns))
 
 

@@ -135,7 +135,11 @@ def top_visitors_of_top_visitees(visit_log: DataFrame, visitees: int = 10, visit
     the shuffle, so even the largest visitee sends only `visitors` rows per
     task to its final ranking.
     """
-    pairs = visitor_visitee_pair_counts(visit_log)
+    # The explicit not-null filter matches the one the join would infer, so both
+    # branches plan the same pair aggregation and Spark reuses its shuffle
+    # instead of scanning the log twice.
+    pairs = visitor_visitee_pair_counts(visit_log).filter(
+        F.col(VISITEE[0]).isNotNull() & F.col(VISITEE[1]).isNotNull())
     totals = pairs.groupBy(*VISITEE).agg(F.sum("cnt").alias("visits"))
     rank_visitee = Window.orderBy(F.col("visits").desc(), *[F.col(c) for c in VISITEE])
     chosen = (top_k(totals, "visits", visitees, VISITEE)

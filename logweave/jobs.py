@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logweave.operators import graph
-from logweave.plans import links, listener, visits
+from logweave.plans import links, listener, model, visits
 from logweave.sources.tables import read_table
 
 
@@ -265,3 +265,7 @@ def approx_task_duration_percentiles(spark: SparkSession, folder: str) -> DataFr
 
 def duplicate_messages(spark: SparkSession, folder: str) -> DataFrame:
     return listener.duplicate_messages(_messages(spark, folder))
+
+
+def task_duration_model(spark: SparkSession, folder: str) -> DataFrame:
+    return model.task_duration_model(_messages(spark, folder))

@@ -104,7 +104,8 @@ def event_type_counts_per_application(messages: DataFrame) -> DataFrame:
 
 # ---- task durations -----------------------------------------------------------
 
-TASK_FIELDS = ["event", "stage_id", "task_id", "launch_time", "finish_time", "host", "failed", "end_reason"]
+TASK_FIELDS = ["event", "stage_id", "task_id", "launch_time", "finish_time", "executor_id", "host", "failed",
+               "end_reason"]
 
 
 def task_ends(messages: DataFrame) -> DataFrame:

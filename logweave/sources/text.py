@@ -37,3 +37,42 @@ def read_numbered_lines(spark: SparkSession, paths: str | list[str], line_sep: s
             .select("file_name",
                     (F.col("lines_before") + F.col("row_id") - F.col("first_row_id") + 1).alias("line_no"),
                     text_column))
+
+
+def read_delimited(spark: SparkSession, paths: str | list[str], fields: dict[str, int], sep: str = ",",
+                   on_malformed: str = "fail") -> DataFrame:
+    """Read delimited text lines into named string columns picked by position.
+
+    Every separator splits (quotes are not honoured) and empty fields are empty
+    strings. A line without one of the requested positions fails the job
+    (`on_malformed="fail"`) or is left out (`"drop"`). Output columns:
+    file_name, line_no and the names of `fields`.
+    """
+    from logweave.functions.fields import field, has_fields
+
+    if on_malformed not in ("fail", "drop"):
+        raise ValueError("on_malformed must be 'fail' or 'drop'")
+    lines = read_numbered_lines(spark, paths)
+    enough = has_fields(F.col("line"), max(fields.values()) + 1, sep)
+    if on_malformed == "drop":
+        lines = lines.filter(enough)
+    else:
+        lines = lines.withColumn("line", F.when(enough, F.col("line")).otherwise(
+            F.raise_error(F.concat(F.lit("malformed line "), F.col("line_no").cast("string"),
+                                   F.lit(" in "), F.col("file_name")))))
+    return lines.select("file_name", "line_no", *[field(F.col("line"), i, sep).alias(n) for n, i in fields.items()])
+
+
+def read_title_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Title text files as title_lines(file_name, line_no, title)."""
+    return read_numbered_lines(spark, paths, text_column="title")
+
+
+def read_link_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Adjacency text files as link_lines(file_name, line_no, line)."""
+    return read_numbered_lines(spark, paths)
+
+
+def read_visit_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Visitor-record exports as visit_log(file_name, line_no, line); carriage returns stay in the line."""
+    return read_numbered_lines(spark, paths)

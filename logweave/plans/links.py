@@ -234,29 +234,54 @@ def approx_in_degree_quantiles(title_lines: DataFrame, link_lines: DataFrame,
 
 # ---- profile ----------------------------------------------------------------
 
+PAGE, SOURCE, TARGET = 1, 2, 4
+
+
 def link_graph_summary(title_lines: DataFrame, link_lines: DataFrame) -> DataFrame:
     """One row: pages, usable/unusable lines, links, distinct links, pages without out/inlinks, dangling targets.
 
-    Each figure is a scalar subquery over the shared inputs, evaluated once;
-    Spark reuses identical exchanges between them.
+    One pass over each input. Every adjacency line emits tagged rows: its
+    usability, an id row flagging its source and each target, and a row per
+    link pair; every page emits an id row flagged as a page. One grouping by
+    (kind, a, b) merges them (partial per task, so hub targets collapse
+    before the shuffle), and a final one-row aggregation reads off all
+    figures from the grouped rows.
     """
-    spark = title_lines.sparkSession
-    pages = number_pages(title_lines)
-    usable = _usable(F.col("line"))
-    line_counts = link_lines.agg(F.count_if(usable).alias("u"), F.count_if(~usable).alias("n"))
-    all_links = links(link_lines)
+    line = F.col("line")
+    targets = _targets(line)
+    usable = _usable(line, targets)
+    src = _source(line)
+
+    def tagged(kind: str, a: Column, b: Column, flag: int) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), a.cast("bigint").alias("a"), b.cast("bigint").alias("b"),
+                        F.lit(flag).cast("int").alias("flag"))
+
+    per_line = F.when(usable, F.concat(
+        F.array(tagged("line", F.lit(1), F.lit(None), 0), tagged("id", src, F.lit(None), SOURCE)),
+        F.transform(targets, lambda d: tagged("id", d, F.lit(None), TARGET)),
+        F.transform(targets, lambda d: tagged("pair", src, d, 0)),
+    )).otherwise(F.array(tagged("line", F.lit(0), F.lit(None), 0)))
+    from_lines = link_lines.select(F.inline(per_line))
+    from_pages = number_pages(title_lines).select(F.inline(F.array(tagged("id", F.col("id"), F.lit(None), PAGE))))
+    grouped = (from_lines.unionByName(from_pages).groupBy("kind", "a", "b")
+               .agg(F.bit_or("flag").alias("flags"), F.count(F.lit(1)).alias("n")))
+
+    kind, flags = F.col("kind"), F.col("flags")
+
+    def has(bit: int) -> Column:
+        return (flags.bitwiseAND(F.lit(bit))) != 0
+
     figures = {
-        "pages": pages.agg(F.count(F.lit(1))).scalar(),
-        "usable_lines": line_counts.select("u").scalar(),
-        "unusable_lines": line_counts.select("n").scalar(),
-        "links": all_links.agg(F.count("dst")).scalar(),
-        "distinct_links": distinct_links(link_lines).agg(F.count(F.lit(1))).scalar(),
-        "pages_without_outlinks": count_pages_without_outlinks(title_lines, link_lines).scalar(),
-        "pages_without_inlinks": count_pages_without_inlinks(title_lines, link_lines).scalar(),
-        "dangling_targets": link_targets(link_lines).join(pages.select(F.col("id").alias("dst")), "dst",
-                                                          "left_anti").agg(F.count(F.lit(1))).scalar(),
+        "pages": F.count_if((kind == "id") & has(PAGE)),
+        "usable_lines": F.sum(F.when((kind == "line") & (F.col("a") == 1), F.col("n")).otherwise(0)),
+        "unusable_lines": F.sum(F.when((kind == "line") & (F.col("a") == 0), F.col("n")).otherwise(0)),
+        "links": F.sum(F.when(kind == "pair", F.col("n")).otherwise(0)),
+        "distinct_links": F.count_if(kind == "pair"),
+        "pages_without_outlinks": F.count_if((kind == "id") & has(PAGE) & ~has(SOURCE)),
+        "pages_without_inlinks": F.count_if((kind == "id") & has(PAGE) & ~has(TARGET)),
+        "dangling_targets": F.count_if((kind == "id") & has(TARGET) & ~has(PAGE)),
     }
-    return spark.range(1).select(*[c.cast("bigint").alias(n) for n, c in figures.items()])
+    return grouped.agg(*[c.cast("bigint").alias(n) for n, c in figures.items()])
 
 
 # ---- the titled graph ---------------------------------------------------------

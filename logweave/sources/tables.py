@@ -18,6 +18,18 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table `name` from `folder`; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+    """Read table `name` from `folder`; Catalyst prunes columns and pushes filters into the scan.
+
+    With `spread`, an input that scans as fewer partitions than the session
+    has cores (a small table stored as one or two row groups) is dealt out
+    round-robin to one partition per core, so that the per-row parsing that
+    follows uses every core. A large input already has more splits than cores
+    and is read as is.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df

@@ -19,15 +19,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweave.functions.adjacency import is_usable_link_line, link_source, link_targets
 from logweave.operators.numbering import number_across_files
 from logweave.operators.relational import top_k
 
-# A usable adjacency line: digits, optional spaces, a colon, then digits and spaces only.
-LINE_SHAPE = r"^ *[0-9]+ *:[ 0-9]*$"
-# Ids of at most 18 digits always fit in BIGINT; longer runs need an exact range check.
-LONG_DIGITS = r"[0-9]{19}"
-
-
 # ---- pages ------------------------------------------------------------------
 
 def number_pages(title_lines: DataFrame) -> DataFrame:
@@ -44,49 +39,31 @@ def duplicate_titles(title_lines: DataFrame) -> DataFrame:
 
 # ---- adjacency lines ----------------------------------------------------------
 
-def _source(line: Column) -> Column:
-    return F.regexp_extract(line, r"^ *([0-9]+)", 1).try_cast("bigint")
-
-
-def _targets(line: Column) -> Column:
-    rest = F.trim(line.substr(F.instr(line, ":") + 1, F.length(line)))
-    tokens = F.filter(F.split(rest, " +"), lambda t: t != "")
-    return F.transform(tokens, lambda t: t.try_cast("bigint"))
-
-
-def _usable(line: Column, targets: Column | None = None) -> Column:
-    """Shape check, then an exact BIGINT range check only where a long digit run occurs."""
-    targets = _targets(line) if targets is None else targets
-    in_range = F.when(~line.rlike(LONG_DIGITS), F.lit(True)).otherwise(
-        _source(line).isNotNull() & F.forall(targets, lambda t: t.isNotNull()))
-    return F.coalesce(line.rlike(LINE_SHAPE) & in_range, F.lit(False))
-
-
 def parse_link_lines(link_lines: DataFrame) -> DataFrame:
     """Every line with its parse: file_name, line_no, line, usable, src, dsts (array of BIGINT)."""
     line = F.col("line")
-    parsed = link_lines.select("file_name", "line_no", "line", _targets(line).alias("dsts"))
+    parsed = link_lines.select("file_name", "line_no", "line", link_targets(line).alias("dsts"))
     return parsed.select("file_name", "line_no", "line",
-                         _usable(line, F.col("dsts")).alias("usable"),
-                         _source(line).alias("src"), "dsts")
+                         is_usable_link_line(line, F.col("dsts")).alias("usable"),
+                         link_source(line).alias("src"), "dsts")
 
 
 def malformed_link_lines(link_lines: DataFrame) -> DataFrame:
     """Lines that are not `src: dst ...` with ids within BIGINT: file_name, line_no, line."""
-    return link_lines.filter(~_usable(F.col("line"))).select("file_name", "line_no", "line")
+    return link_lines.filter(~is_usable_link_line(F.col("line"))).select("file_name", "line_no", "line")
 
 
 def line_sources(link_lines: DataFrame) -> DataFrame:
     """Distinct src of usable lines, as column `id` (no targets are split unless a range check needs it)."""
     line = F.col("line")
-    return link_lines.filter(_usable(line)).select(_source(line).alias("id")).distinct()
+    return link_lines.filter(is_usable_link_line(line)).select(link_source(line).alias("id")).distinct()
 
 
 def links(link_lines: DataFrame) -> DataFrame:
     """One (src, dst) row per target occurrence of a usable line; dst null for a line without targets."""
     line = F.col("line")
-    usable = link_lines.filter(_usable(line))
-    return usable.select(_source(line).alias("src"), F.explode_outer(_targets(line)).alias("dst"))
+    usable = link_lines.filter(is_usable_link_line(line))
+    return usable.select(link_source(line).alias("src"), F.explode_outer(link_targets(line)).alias("dst"))
 
 
 def write_links(link_lines: DataFrame, links_path: str, quarantine_path: str) -> None:
@@ -95,7 +72,7 @@ def write_links(link_lines: DataFrame, links_path: str, quarantine_path: str) ->
     malformed_link_lines(link_lines).write.mode("overwrite").parquet(quarantine_path)
 
 
-def link_targets(link_lines: DataFrame) -> DataFrame:
+def target_ids(link_lines: DataFrame) -> DataFrame:
     """Distinct non-null link targets, as column `dst`."""
     return links(link_lines).filter(F.col("dst").isNotNull()).select("dst").distinct()
 
@@ -114,7 +91,7 @@ def pages_without_outlinks(title_lines: DataFrame, link_lines: DataFrame) -> Dat
 
 def pages_without_inlinks(title_lines: DataFrame, link_lines: DataFrame) -> DataFrame:
     """Pages that no link points to; a self-link counts as an inlink."""
-    targets = link_targets(link_lines).withColumnRenamed("dst", "id")
+    targets = target_ids(link_lines).withColumnRenamed("dst", "id")
     return number_pages(title_lines).join(targets, "id", "left_anti")
 
 
@@ -135,16 +112,19 @@ def isolated_pages(title_lines: DataFrame, link_lines: DataFrame) -> DataFrame:
 
 
 def distinct_link_targets(link_lines: DataFrame) -> DataFrame:
-    return link_targets(link_lines)
+    return target_ids(link_lines)
+
+
+def attach_titles(ids: DataFrame, pages: DataFrame, id_col: str = "id", title_col: str = "title") -> DataFrame:
+    """Inner equi-join of an id table with pages(id, title), naming the title `title_col`."""
+    return ids.join(pages.select(F.col("id").alias(id_col), F.col("title").alias(title_col)), id_col)
 
 
 def titled_links(title_lines: DataFrame, link_lines: DataFrame) -> DataFrame:
     """Distinct links between pages, with both titles."""
     pages = number_pages(title_lines)
-    src_pages = pages.select(F.col("id").alias("src"), F.col("title").alias("src_title"))
-    dst_pages = pages.select(F.col("id").alias("dst"), F.col("title").alias("dst_title"))
-    return (distinct_links(link_lines).join(src_pages, "src").join(dst_pages, "dst")
-            .select("src", "src_title", "dst", "dst_title"))
+    with_src = attach_titles(distinct_links(link_lines), pages, "src", "src_title")
+    return attach_titles(with_src, pages, "dst", "dst_title").select("src", "src_title", "dst", "dst_title")
 
 
 # ---- degrees ----------------------------------------------------------------
@@ -248,9 +228,9 @@ def link_graph_summary(title_lines: DataFrame, link_lines: DataFrame) -> DataFra
     figures from the grouped rows.
     """
     line = F.col("line")
-    targets = _targets(line)
-    usable = _usable(line, targets)
-    src = _source(line)
+    targets = link_targets(line)
+    usable = is_usable_link_line(line, targets)
+    src = link_source(line)
 
     def tagged(kind: str, a: Column, b: Column, flag: int) -> Column:
         return F.struct(F.lit(kind).alias("kind"), a.cast("bigint").alias("a"), b.cast("bigint").alias("b"),

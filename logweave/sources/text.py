@@ -76,3 +76,19 @@ def read_link_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 def read_visit_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Visitor-record exports as visit_log(file_name, line_no, line); carriage returns stay in the line."""
     return read_numbered_lines(spark, paths)
+
+
+def read_titles(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Title text files as pages(id, title): ids number lines across files in file-name order."""
+    from logweave.operators.numbering import number_across_files
+
+    return number_across_files(read_title_lines(spark, paths)).select("id", "title")
+
+
+def read_adjacency(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Usable adjacency lines as adjacency(src, dsts ARRAY<BIGINT>); unusable lines are left out."""
+    from logweave.functions.adjacency import is_usable_link_line, link_source, link_targets
+
+    lines = read_link_lines(spark, paths).select(F.col("line"), link_targets(F.col("line")).alias("dsts"))
+    return (lines.filter(is_usable_link_line(F.col("line"), F.col("dsts")))
+            .select(link_source(F.col("line")).alias("src"), "dsts"))

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from logweave.functions.events import APPLICATION_START, STANDARD_EVENT_TYPES, TASK_END, TASK_START
 from logweave.operators.relational import fill_missing_counts, truncated_mean
 from logweave.plans.listener import listener_events, malformed_listener_messages, parse_messages, task_ends
-from logweave.streaming.runner import start_snapshots
+from logweave.streaming.runner import running_counts, start_snapshots
 from logweave.streaming.snapshots import SnapshotFolder, StreamRun
 from logweave.streaming.state import fold_state_by_key, partial_counts
 
@@ -40,7 +40,7 @@ def stream_application_count(messages: DataFrame, folder: str, trigger: dict | N
 def stream_event_type_counts(messages: DataFrame, folder: str, trigger: dict | None = None) -> StreamRun:
     """Running counts per event type; the eleven standard types are shown at zero until seen."""
     spark = messages.sparkSession
-    counts = parse_messages(messages, ["event"]).groupBy("event").agg(F.count(F.lit(1)).alias("cnt"))
+    counts = running_counts(parse_messages(messages, ["event"]), ["event"])
     empty = spark.createDataFrame([], "event string, cnt long")
     return start_snapshots(counts, folder, lambda batch, _: fill_missing_counts(batch, "event", STANDARD_EVENT_TYPES),
                            initial=fill_missing_counts(empty, "event", STANDARD_EVENT_TYPES), trigger=trigger)
@@ -117,10 +117,17 @@ def stream_message_counts_per_application(messages: DataFrame, folder: str,
 HISTORY_COLUMNS = ["stage_id", "task_id", "launch_time", "finish_time"]
 
 
+def accumulate_history(rows: DataFrame, batch_id: int, history: str) -> None:
+    """Write one micro-batch's rows as its own history partition <history>/batch_id=<n>.
+
+    The partition is overwritten, never appended to, so a replayed micro-batch
+    leaves exactly one copy of its rows.
+    """
+    rows.write.mode("overwrite").parquet(f"{history.rstrip('/')}/batch_id={batch_id}")
+
+
 def _write_history(batch: DataFrame, batch_id: int, history: str) -> None:
-    """Overwrite this micro-batch's own history partition, so a replay never duplicates it."""
-    (task_ends(batch).select(*HISTORY_COLUMNS)
-     .write.mode("overwrite").parquet(f"{history}/batch_id={batch_id}"))
+    accumulate_history(task_ends(batch).select(*HISTORY_COLUMNS), batch_id, history)
 
 
 def read_history(spark, folder: str, up_to: int | None = None) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from typing import Callable
+from typing import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from logweave.streaming.snapshots import SnapshotFolder, StreamRun
 
@@ -37,3 +38,8 @@ def start_snapshots(stream: DataFrame, folder: str, to_snapshot: Callable[[DataF
     if name:
         writer = writer.queryName(name)
     return StreamRun(writer.start(), snapshots)
+
+
+def running_counts(stream: DataFrame, keys: Sequence[str], name: str = "cnt") -> DataFrame:
+    """Per-key totals of a stream, kept in the query's state store (run it in complete or update mode)."""
+    return stream.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

@@ -109,3 +109,19 @@ def test_means_and_filters(spark):
 def test_sql_over_views(spark):
     df = spark.createDataFrame([(1,), (2,)], "x long")
     assert rows_of(R.sql_over_views(spark, "SELECT sum(x) AS s FROM nums", nums=df)) == [(3,)]
+
+
+def test_title_and_adjacency_readers(spark):
+    folder = tempfile.mkdtemp(prefix="graph-text-")
+    os.makedirs(os.path.join(folder, "titles"))
+    os.makedirs(os.path.join(folder, "links"))
+    with open(os.path.join(folder, "titles", "b.txt"), "w") as f:
+        f.write("Delta\nEpsilon\n")
+    with open(os.path.join(folder, "titles", "a.txt"), "w") as f:
+        f.write("Alpha\nBeta\nGamma\n")
+    with open(os.path.join(folder, "links", "l.txt"), "w") as f:
+        f.write("1: 3 003\n2:\nx: 1\n")
+    from logweave.sources import read_adjacency, read_titles
+    assert rows_of(read_titles(spark, os.path.join(folder, "titles"))) == [
+        (1, "Alpha"), (2, "Beta"), (3, "Gamma"), (4, "Delta"), (5, "Epsilon")]
+    assert rows_of(read_adjacency(spark, os.path.join(folder, "links"))) == [(1, [3, 3]), (2, [])]

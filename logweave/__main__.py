@@ -2,11 +2,14 @@
 
     python -m logweave list
     python -m logweave run top_visitors --input /data/raw [--output /data/out/top_visitors] [--show 20]
+    python -m logweave run event_type_counts --event-log /spark-events/
+    python -m logweave run running_task_count --kafka-servers host:9092 --topic spark-listener-events
     python -m logweave stream stream_event_type_counts --folder /shared/streams/events \\
         (--kafka-servers host:9092 --topic spark-listener-events | --files /landing/messages)
 
 `--input` is a folder holding the raw tables as Parquet (visit_log,
-title_lines, link_lines, listener_messages). Results are written as Parquet
+title_lines, link_lines, listener_messages); listener queries can also read
+Spark event-log files or a whole Kafka topic. Results are written as Parquet
 to `--output`, or shown. Stream runners keep their checkpoint, snapshots and
 history under `--folder`, which must be on storage every executor can reach.
 """
@@ -19,7 +22,8 @@ import sys
 
 from logweave import jobs
 from logweave.session import build_session
-from logweave.sources.messages import read_kafka_messages
+from logweave.plans import listener, model
+from logweave.sources.messages import read_event_log_files, read_kafka_messages
 from logweave.streaming import listener as live
 from logweave.streaming import visits as live_visits
 from logweave.streaming.sources import read_line_files, read_message_files
@@ -49,7 +53,11 @@ def main(argv: list[str] | None = None) -> int:
     sub.add_parser("list", help="list the queries")
     run = sub.add_parser("run", help="run a batch query")
     run.add_argument("query")
-    run.add_argument("--input", required=True, help="folder with the raw tables as Parquet")
+    source = run.add_mutually_exclusive_group(required=True)
+    source.add_argument("--input", help="folder with the raw tables as Parquet")
+    source.add_argument("--event-log", help="Spark event-log files (listener queries)")
+    source.add_argument("--kafka-servers", help="read the whole topic once (listener queries)")
+    run.add_argument("--topic", help="topic for --kafka-servers")
     run.add_argument("--output", help="write the result here as Parquet")
     run.add_argument("--show", type=int, default=20, help="rows to show when no output is given")
     stream = sub.add_parser("stream", help="start a live stream runner")
@@ -74,7 +82,15 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(f"logweave {args.query}", master=args.master)
     if args.command == "run":
-        result = batch_queries()[args.query](spark, args.input)
+        if args.input:
+            result = batch_queries()[args.query](spark, args.input)
+        else:
+            if args.event_log:
+                messages = read_event_log_files(spark, args.event_log)
+            else:
+                messages = read_kafka_messages(spark, args.kafka_servers, args.topic, "earliest", stream=False)
+            plan = getattr(listener, args.query, None) or getattr(model, args.query)
+            result = plan(messages)
         if args.output:
             result.write.mode("overwrite").parquet(args.output)
         else:

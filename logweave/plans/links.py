@@ -30,6 +30,11 @@ def number_pages(title_lines: DataFrame) -> DataFrame:
     return number_across_files(title_lines).select("id", "title")
 
 
+def write_pages(title_lines: DataFrame, path: str) -> None:
+    """Write the page table (id, title) as Parquet."""
+    number_pages(title_lines).write.mode("overwrite").parquet(path)
+
+
 def duplicate_titles(title_lines: DataFrame) -> DataFrame:
     """Titles held by at least two pages: title, pages, first_id (exact comparison)."""
     return (number_pages(title_lines).groupBy("title")

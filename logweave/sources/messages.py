@@ -38,3 +38,24 @@ def read_kafka_messages(spark: SparkSession, bootstrap_servers: str, topic: str,
                .options(**options)
                .load())
     return kafka_to_messages(records)
+
+
+def read_event_log_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Spark event-log files (one JSON event per line) as message rows.
+
+    Each file is one application's log, so it stands in for the producer key:
+    topic and msg_key are the file name, kafka_partition is 0, msg_offset is
+    the line number and append_time the file's modification time. Every
+    listener query then runs unchanged on stored event logs.
+    """
+    from logweave.sources.text import read_numbered_lines
+
+    lines = read_numbered_lines(spark, paths)
+    times = (spark.read.option("lineSep", "\n").text(paths)
+             .select(F.col("_metadata.file_name").alias("file_name"),
+                     F.col("_metadata.file_modification_time").alias("append_time"))
+             .groupBy("file_name").agg(F.max("append_time").alias("append_time")))
+    return (lines.join(times, "file_name")
+            .select(F.col("file_name").alias("topic"), F.lit(0).cast("int").alias("kafka_partition"),
+                    F.col("line_no").alias("msg_offset"), F.col("file_name").alias("msg_key"),
+                    "append_time", F.col("line").alias("value")))

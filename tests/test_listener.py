@@ -129,3 +129,20 @@ def test_duration_percentiles_within_rank_error(spark, sf_mid):
     for q, value in jobs.approx_task_duration_percentiles(spark, sf_mid).collect():
         positions = [i for i, d in enumerate(durations) if d == value]
         assert positions and min(abs(i - q * n) for i in positions) <= 0.001 * n + 1
+
+
+def test_event_log_files_run_listener_queries(spark):
+    import os
+    import tempfile
+    from logweave.sources.messages import read_event_log_files
+    folder = tempfile.mkdtemp(prefix="eventlog-")
+    # Made-up event logs of two applications.
+    with open(os.path.join(folder, "app-1"), "w") as f:
+        f.write("\n".join(v for k, v in VALUES if k == "a1") + "\n")
+    with open(os.path.join(folder, "app-2"), "w") as f:
+        f.write('{"Event":"SparkListenerApplicationStart","App ID":"app-2","Timestamp":7}\n'
+                + task_start(0, 0, 5) + "\n")
+    messages = read_event_log_files(spark, folder)
+    assert one(listener.application_count(messages)) == (2,)
+    assert rows_of(listener.running_tasks_per_application(messages)) == [("app-1", -1), ("app-2", 1)]
+    assert messages.filter("msg_key = 'app-1'").agg({"msg_offset": "max"}).first()[0] == 10

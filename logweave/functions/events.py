@@ -95,13 +95,16 @@ def event_record(value: Column | str, columns: list[str] | None = None) -> Colum
 def event_fields(value: Column | str, record: Column | str, columns: list[str] | None = None) -> list[Column]:
     """Flat columns from a parsed `record` (see event_record), plus `parsed`.
 
-    parsed is false for a null, blank, truncated or non-object value, and
-    then every field is null.
+    parsed is false for a null, blank, truncated or non-object value, or one
+    with text after the object, and then every field is null.
     """
     value = F.col(value) if isinstance(value, str) else value
     record = F.col(record) if isinstance(record, str) else record
     names = list(EVENT_FIELDS) if columns is None else list(columns)
-    parsed = value.isNotNull() & (F.trim(value) != F.lit("")) & record[_CORRUPT].isNull()
+    # The parser accepts text after a complete object ("{...} tail"); one JSON
+    # object must end with its closing brace, so that is checked on the raw text.
+    closed = F.btrim(value, F.lit(" \t\r\n")).endswith("}")
+    parsed = value.isNotNull() & closed & record[_CORRUPT].isNull()
     out = []
     for name in names:
         c = record

@@ -44,6 +44,8 @@ VALUES = [
     (None, '{"Event":"SparkListenerTaskEnd","Stage ID":0,"Task Info":{"Task ID":9,'),
     (None, None),
     ("a2", '{"Event":"SparkListenerExecutorAdded"}'),
+    ("a2", '{"Event":"SparkListenerTaskStart"} tail'),
+    ("a2", "   "),
 ]
 
 
@@ -67,7 +69,7 @@ def test_counts(messages):
     assert one(listener.running_task_count(messages)) == (-1,)
     counts = dict(tuple(r) for r in listener.event_type_counts(messages).collect())
     assert counts["SparkListenerTaskEnd"] == 4 and counts["SparkListenerJobStart"] == 0
-    assert counts[None] == 2 and counts["SparkListenerExecutorAdded"] == 1
+    assert counts[None] == 4 and counts["SparkListenerExecutorAdded"] == 1
     assert sum(counts.values()) == len(VALUES) and len(counts) == 13
 
 
@@ -88,7 +90,7 @@ def test_applications_and_tasks(messages):
 
 def test_malformed_and_duplicates(messages):
     bad = rows_of(listener.malformed_listener_messages(messages))
-    assert [r[1] for r in bad] == [10, 11]
+    assert [r[1] for r in bad] == [10, 11, 13, 14]
     dups = rows_of(listener.duplicate_messages(messages))
     assert [(d[0], d[2]) for d in dups] == [("a1", 2)]
 

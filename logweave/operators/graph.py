@@ -45,24 +45,22 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
                 .repartition("src").checkpoint(eager=True))
     sinks = vertices.join(out_deg.select(F.col("src").alias("id")), "id", "left_anti").select(
         "id", F.lit(True).alias("sink"))
-    base = _cut(vertices.join(sinks, "id", "left").select(
-        "id", F.coalesce("sink", F.lit(False)).alias("sink")))
-    ranks = base.select("id", "sink", F.lit(1.0 / n).alias("rank"))
+    ranks = _cut(vertices.join(sinks, "id", "left").select(
+        "id", F.coalesce("sink", F.lit(False)).alias("sink"), F.lit(1.0 / n).alias("rank")))
     sink_mass = ranks.agg(F.sum(F.when(F.col("sink"), F.col("rank")))).first()[0] or 0.0
-    for round_no in range(1, max_iter + 1):
+    for _ in range(max_iter):
         contrib = (weighted.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
                    .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
         start = (1.0 - damping) / n + damping * sink_mass / n
-        # The old ranks enter the new plan once, so the plan grows linearly until the next checkpoint.
-        nxt = base.join(contrib, "id", "left").select(
-            "id", "sink", (F.lit(start) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"))
-        nxt = _cut(nxt)
+        # The previous rank rides along, so the round's change needs no second join.
+        nxt = _cut(ranks.join(contrib, "id", "left").select(
+            "id", "sink", (F.lit(start) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"),
+            F.col("rank").alias("prev")))
         # One small action per round: the L1 change, and the dangling mass for the next round.
-        delta, sink_mass = (nxt.join(ranks.select("id", F.col("rank").alias("prev")), "id")
-                            .agg(F.sum(F.abs(F.col("rank") - F.col("prev"))),
-                                 F.sum(F.when(F.col("sink"), F.col("rank")))).first())
+        delta, sink_mass = nxt.agg(F.sum(F.abs(F.col("rank") - F.col("prev"))),
+                                   F.sum(F.when(F.col("sink"), F.col("rank")))).first()
         sink_mass = sink_mass or 0.0
-        ranks = nxt
+        ranks = nxt.drop("prev")
         if delta < tol:
             break
     else:

@@ -184,32 +184,43 @@ def approx_task_duration_percentiles(messages: DataFrame,
 # ---- tasks and applications -------------------------------------------------
 
 def unfinished_tasks(messages: DataFrame) -> DataFrame:
-    """Tasks (application, stage, task id) with a start and no end; launch_time = earliest start."""
+    """Tasks (application, stage, task id) with a start and no end; launch_time = earliest start.
+
+    One grouping per task key over starts and ends together, so the messages
+    are read once and no join is needed.
+    """
     tasks = (parse_messages(messages, ["event", "stage_id", "task_id", "launch_time"], only=(TASK_START, TASK_END))
-             .filter(F.col("msg_key").isNotNull() & F.col("stage_id").isNotNull() & F.col("task_id").isNotNull())
-             .withColumnRenamed("msg_key", "app_id"))
-    key = ["app_id", "stage_id", "task_id"]
-    starts = tasks.filter(F.col("event") == TASK_START).groupBy(*key).agg(F.min("launch_time").alias("launch_time"))
-    ended = tasks.filter(F.col("event") == TASK_END).select(*key).distinct()
-    return starts.join(ended, key, "left_anti")
+             .filter(F.col("msg_key").isNotNull() & F.col("stage_id").isNotNull() & F.col("task_id").isNotNull()))
+    started = F.col("event") == TASK_START
+    per_task = tasks.groupBy(F.col("msg_key").alias("app_id"), "stage_id", "task_id").agg(
+        F.min(F.when(started, F.col("launch_time"))).alias("launch_time"),
+        F.count_if(started).alias("starts"), F.count_if(~started).alias("ends"))
+    return (per_task.filter((F.col("starts") > 0) & (F.col("ends") == 0))
+            .select("app_id", "stage_id", "task_id", "launch_time"))
 
 
 def application_runtimes(messages: DataFrame) -> DataFrame:
-    """Every announced application: name and user of its earliest start, last end, run time."""
+    """Every announced application: name and user of its earliest start, last end, run time.
+
+    Starts are keyed by their App ID and ends by their message key, so one
+    grouping over both reads the messages once and needs no join.
+    """
     apps = parse_messages(messages, ["event", "app_id", "app_name", "app_user", "app_timestamp"],
                           only=(APPLICATION_START, APPLICATION_END))
-    first = F.min(F.struct(F.col("app_timestamp").isNull().alias("a"), F.col("app_timestamp").alias("ts"),
-                           F.col("app_name").isNull().alias("b"), F.col("app_name").alias("name"),
-                           F.col("app_user").isNull().alias("c"), F.col("app_user").alias("user")))
-    starts = (apps.filter((F.col("event") == APPLICATION_START) & F.col("app_id").isNotNull())
-              .groupBy("app_id").agg(first.alias("s"))
-              .select("app_id", F.col("s.name").alias("app_name"), F.col("s.user").alias("app_user"),
-                      F.col("s.ts").alias("start_ms")))
-    ends = (apps.filter((F.col("event") == APPLICATION_END) & F.col("msg_key").isNotNull())
-            .groupBy(F.col("msg_key").alias("app_id")).agg(F.max("app_timestamp").alias("end_ms")))
-    return (starts.join(ends, "app_id", "left")
-            .select("app_id", "app_name", "app_user", "start_ms", "end_ms",
-                    (F.col("end_ms") - F.col("start_ms")).alias("duration_ms")))
+    is_start = F.col("event") == APPLICATION_START
+    keyed = apps.select(F.when(is_start, F.col("app_id")).otherwise(F.col("msg_key")).alias("key"), "*").filter(
+        F.col("key").isNotNull())
+    first = F.min(F.when(is_start, F.struct(
+        F.col("app_timestamp").isNull().alias("a"), F.col("app_timestamp").alias("ts"),
+        F.col("app_name").isNull().alias("b"), F.col("app_name").alias("name"),
+        F.col("app_user").isNull().alias("c"), F.col("app_user").alias("user"))))
+    per_app = keyed.groupBy("key").agg(
+        first.alias("s"), F.max(F.when(~is_start, F.col("app_timestamp"))).alias("end_ms"),
+        F.count_if(is_start).alias("starts"))
+    return (per_app.filter(F.col("starts") > 0)
+            .select(F.col("key").alias("app_id"), F.col("s.name").alias("app_name"),
+                    F.col("s.user").alias("app_user"), F.col("s.ts").alias("start_ms"), "end_ms",
+                    (F.col("end_ms") - F.col("s.ts")).alias("duration_ms")))
 
 
 def duplicate_messages(messages: DataFrame) -> DataFrame:

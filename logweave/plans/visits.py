@@ -200,17 +200,22 @@ def approx_top_visitees(visit_log: DataFrame, share: float = 0.01, counters: int
     share - 1/(counters+1) of all lines, so at most 1/(that) keys can beat it:
     the top 2*(counters+1) summed keys are a candidate set of proven size that
     holds every heavy hitter. The candidates are broadcast and counted exactly
-    in a second pass, so est_cnt is the exact count and the share cut is exact.
+    in a second pass, together with the total, so est_cnt is the exact count
+    and the share cut is exact.
     """
     visits = pick_fields(visit_log, VISITEE_FIELDS, VISIT_MIN_FIELDS)
     summaries = visits.mapInPandas(_misra_gries(counters),
                                    "visitee_last_name string, visitee_first_name string, mg_count long")
     merged = summaries.groupBy(*VISITEE).agg(F.sum("mg_count").alias("mg_count"))
-    candidates = top_k(merged, "mg_count", 2 * (counters + 1), VISITEE).select(*VISITEE)
-    total = visits.agg(F.count(F.lit(1))).scalar()
-    counts = (visits.join(F.broadcast(candidates), VISITEE)
-              .groupBy(*VISITEE).agg(F.count(F.lit(1)).alias("cnt")))
-    return _rename(counts.filter(F.col("cnt") >= F.lit(share) * total)
+    candidates = (top_k(merged, "mg_count", 2 * (counters + 1), VISITEE)
+                  .select(*VISITEE, F.lit(True).alias("_candidate")))
+    # One pass counts every candidate exactly and all other lines together
+    # (names are never null, so null marks the rest); the total is their sum.
+    marked = visits.join(F.broadcast(candidates), VISITEE, "left")
+    counts = marked.groupBy(*[F.when(F.col("_candidate"), F.col(c)).alias(c) for c in VISITEE]).agg(
+        F.count(F.lit(1)).alias("cnt"))
+    total = counts.agg(F.sum("cnt")).scalar()
+    return _rename(counts.filter(F.col(VISITEE[0]).isNotNull() & (F.col("cnt") >= F.lit(share) * total))
                    .select(*VISITEE, F.col("cnt").cast("double").alias("est_cnt")), SHORT_VISITEE)
 
 

@@ -183,3 +183,10 @@ def test_pagerank_solves_the_equation(spark, sf_small):
         assert ranks[x] > 0
         assert abs(ranks[x] - ((1 - d) / n + d * (incoming.get(x, 0.0) + sink / n))) < 1e-10
     assert abs(sum(ranks.values()) - 1.0) < 1e-9
+
+
+def test_source_line_without_targets_counts_as_outlinks(spark, title_lines, link_lines):
+    extra = spark.createDataFrame([("l.txt", 99, "6:")], "file_name string, line_no long, line string")
+    more = link_lines.unionByName(extra)
+    assert rows_of(links.pages_without_outlinks(title_lines, more)) == [(3, "Gamma")]
+    assert rows_of(links.pages_without_inlinks(title_lines, more)) == [(5, "Epsilon"), (6, "Zeta")]

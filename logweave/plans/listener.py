@@ -35,13 +35,27 @@ def parse_messages(messages: DataFrame, fields: list[str] | None = None,
 
     With `only`, messages that cannot be one of those event types are dropped
     before parsing, and the rest are kept only if their event is one of them.
+    Messages that already carry the parsed fields (see parsed_messages) are
+    not parsed again.
     """
+    if "parsed" in messages.columns:
+        return messages.filter(F.col("event").isin(*only)) if only else messages
     if only:
         messages = messages.filter(mentions_any("value", only))
     parsed = parse_events(messages, "value", fields)
     return parsed.filter(F.col("event").isin(*only)) if only else parsed
 
 
+def parsed_messages(messages: DataFrame) -> DataFrame:
+    """Every message with all event fields parsed, to store once as a columnar table.
+
+    Every listener query accepts this table in place of the raw messages and
+    then reads only the columns it needs, so a data set analysed many times
+    pays for JSON parsing once.
+    """
+    return parse_messages(messages)
+
+
 # ---- ingest -----------------------------------------------------------------
 
 EVENT_COLUMNS = ["event", "stage_id", "task_id", "launch_time", "finish_time"]
@@ -55,8 +69,9 @@ def listener_events(messages: DataFrame) -> DataFrame:
 
 def malformed_listener_messages(messages: DataFrame) -> DataFrame:
     """Messages whose value is null or not one JSON object: kafka_partition, msg_offset, msg_key, value."""
-    parsed = parse_events(messages.select("kafka_partition", "msg_offset", "msg_key", "value"), "value", [])
-    return parsed.filter(~F.col("parsed")).drop("parsed")
+    if "parsed" not in messages.columns:
+        messages = parse_events(messages.select("kafka_partition", "msg_offset", "msg_key", "value"), "value", [])
+    return messages.filter(~F.col("parsed")).select("kafka_partition", "msg_offset", "msg_key", "value")
 
 
 def write_listener_events(messages: DataFrame, events_path: str, quarantine_path: str) -> None:

@@ -51,7 +51,7 @@ class TaskDurationModel:
 
 def prepare_tasks(messages: DataFrame) -> DataFrame:
     """Task ends with a duration, with null-safe group keys and the log target y."""
-    ends = task_ends(messages.select("kafka_partition", "msg_offset", "msg_key", "value"))
+    ends = task_ends(messages)
     return (ends.filter(F.col("duration_ms").isNotNull())
             .select("kafka_partition", "msg_offset", F.col("msg_key").alias("app_id"), "stage_id", "task_id",
                     "executor_id", "host", "duration_ms",

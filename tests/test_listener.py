@@ -148,3 +148,22 @@ def test_event_log_files_run_listener_queries(spark):
     assert one(listener.application_count(messages)) == (2,)
     assert rows_of(listener.running_tasks_per_application(messages)) == [("app-1", -1), ("app-2", 1)]
     assert messages.filter("msg_key = 'app-1'").agg({"msg_offset": "max"}).first()[0] == 10
+
+
+PARSED_ONCE = ["application_count", "event_type_counts", "running_task_count", "average_task_duration",
+               "tasks_longer_than_average", "task_durations", "stage_task_summary",
+               "tasks_longer_than_stage_average", "running_tasks_per_application",
+               "event_type_counts_per_application", "application_runtimes", "unfinished_tasks",
+               "task_failure_reasons", "executor_host_task_summary", "malformed_listener_messages",
+               "listener_events"]
+
+
+def test_queries_on_stored_parsed_messages(spark, sf_small):
+    import tempfile
+    raw = spark.read.parquet(f"{sf_small}/listener_messages.parquet")
+    path = tempfile.mkdtemp(prefix="parsed-") + "/messages"
+    listener.parsed_messages(raw).write.parquet(path)
+    stored = spark.read.parquet(path)
+    for name in PARSED_ONCE:
+        fn = getattr(listener, name)
+        assert rows_of(fn(stored)) == rows_of(fn(raw)), name

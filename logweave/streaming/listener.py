@@ -152,27 +152,33 @@ def stream_tasks_longer_than_average(messages: DataFrame, folder: str, trigger:
     """After each micro-batch, publish every archived task end slower than the current mean.
 
     Task ends are archived first (one history partition per micro-batch,
-    overwritten on replay); the snapshot then reads the history up to this
-    micro-batch, computes the truncated mean as a scalar subquery and keeps
-    the slower tasks, so rows leave and return as the mean moves. The mean is
-    published beside each snapshot in <folder>/mean.
+    overwritten on replay). The running sum and count of durations are
+    published with the mean in <folder>/mean: each micro-batch adds the totals
+    of its own partition to the previous version, so only the history filter
+    reads all history. The snapshot keeps the tasks above the new mean, so
+    rows leave and return as the mean moves. A replayed micro-batch starts
+    again from the same previous version and rewrites the same results.
     """
     spark = messages.sparkSession
     root = folder.rstrip("/")
     means = SnapshotFolder(spark, f"{root}/mean")
+    schema = "avg_duration_ms long, total_ms long, ended_tasks long"
     empty = spark.createDataFrame([], "stage_id long, task_id long, launch_time long, duration_ms long")
     if means.latest_version() is None:
-        means.publish(_one_row(spark, "avg_duration_ms long", (0,)), 0)
+        means.publish(_one_row(spark, schema, (0, 0, 0)), 0)
 
     def snapshot(batch: DataFrame, batch_id: int) -> DataFrame:
         _write_history(batch, batch_id, f"{root}/history")
-        done = (read_history(spark, root, batch_id)
+        mine = read_history(spark, root, batch_id).filter(F.col("batch_id") == batch_id)
+        added_total, added_n = mine.agg(F.sum(F.col("finish_time") - F.col("launch_time")),
+                                        F.count(F.col("finish_time") - F.col("launch_time"))).first()
+        before = means.read(batch_id).first()
+        total, n = before["total_ms"] + (added_total or 0), before["ended_tasks"] + added_n
+        mean = 0 if n == 0 else (abs(total) // n) * (1 if total >= 0 else -1)
+        means.publish(_one_row(spark, schema, (mean, total, n)), batch_id + 1)
+        return (read_history(spark, root, batch_id)
                 .withColumn("duration_ms", F.col("finish_time") - F.col("launch_time"))
-                .filter(F.col("duration_ms").isNotNull()))
-        mean = done.agg(truncated_mean(F.sum("duration_ms"), F.count("duration_ms"), F.lit(0).cast("bigint"))
-                        ).first()[0]
-        means.publish(_one_row(spark, "avg_duration_ms long", (mean,)), batch_id + 1)
-        return (done.filter(F.col("duration_ms") > F.lit(mean))
+                .filter(F.col("duration_ms") > F.lit(mean))
                 .select("stage_id", "task_id", "launch_time", "duration_ms"))
 
     return start_snapshots(messages, root, snapshot, output_mode="append", initial=empty, trigger=trigger)

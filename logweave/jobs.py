@@ -21,62 +21,77 @@ def _visit_log(spark: SparkSession, folder: str) -> DataFrame:
 # ---- visitor log ------------------------------------------------------------
 
 def ingest_visit_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Visitor-record lines with at least 21 fields, as named visitor and visitee columns."""
     return visits.parse_visits(_visit_log(spark, folder))
 
 
 def malformed_visit_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Visitor-record lines too short to name a visitee, with their field count."""
     return visits.malformed_visit_lines(_visit_log(spark, folder))
 
 
 def top_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most frequent exact visitor names (last, first, middle)."""
     return visits.top_visitors(_visit_log(spark, folder))
 
 
 def top_visitees(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most frequent exact visitee names (last, first)."""
     return visits.top_visitees(_visit_log(spark, folder))
 
 
 def top_visitor_visitee_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most frequent exact visitor-visitee pairs."""
     return visits.top_visitor_visitee_pairs(_visit_log(spark, folder))
 
 
 def visitor_visit_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Line count of every exact visitor name."""
     return visits.visitor_visit_counts(_visit_log(spark, folder))
 
 
 def visitee_visit_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Line count of every exact visitee name."""
     return visits.visitee_visit_counts(_visit_log(spark, folder))
 
 
 def visitor_visitee_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Line count of every exact visitor-visitee pair."""
     return visits.visitor_visitee_pair_counts(_visit_log(spark, folder))
 
 
 def top_visitees_normalized(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most frequent visitees after folding case, surrounding white space and NFC form."""
     return visits.top_visitees_normalized(_visit_log(spark, folder))
 
 
 def top_visitors_normalized(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most frequent visitors after folding case, surrounding white space and NFC form."""
     return visits.top_visitors_normalized(_visit_log(spark, folder))
 
 
 def top_visitors_of_top_visitees(spark: SparkSession, folder: str) -> DataFrame:
+    """The three most frequent visitors of each of the ten most frequent visitees."""
     return visits.top_visitors_of_top_visitees(_visit_log(spark, folder))
 
 
 def distinct_visitors_per_visitee(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits and distinct visitor names of every visitee."""
     return visits.distinct_visitors_per_visitee(_visit_log(spark, folder))
 
 
 def approx_distinct_visitors_per_visitee(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimate of the distinct visitor names of every visitee."""
     return visits.approx_distinct_visitors_per_visitee(_visit_log(spark, folder))
 
 
 def approx_top_visitees(spark: SparkSession, folder: str) -> DataFrame:
+    """Visitees with at least 1% of all lines, found with bounded-memory summaries."""
     return visits.approx_top_visitees(_visit_log(spark, folder))
 
 
 def duplicate_visit_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Visitor-record lines that occur more than once, with their first occurrence."""
     return visits.duplicate_visit_lines(_visit_log(spark, folder))
 
 
@@ -91,96 +106,119 @@ def _link_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages (id, title) numbered across title files in file-name order."""
     return links.number_pages(_titles(spark, folder))
 
 
 def ingest_links(spark: SparkSession, folder: str) -> DataFrame:
+    """One (src, dst) row per target of every usable adjacency line."""
     return links.links(_link_lines(spark, folder))
 
 
 def malformed_link_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Adjacency lines that cannot be read as a source id and target ids."""
     return links.malformed_link_lines(_link_lines(spark, folder))
 
 
 def pages_without_outlinks(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages whose id starts no usable adjacency line."""
     return links.pages_without_outlinks(_titles(spark, folder), _link_lines(spark, folder))
 
 
 def pages_without_inlinks(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages that no link points to."""
     return links.pages_without_inlinks(_titles(spark, folder), _link_lines(spark, folder))
 
 
 def count_pages_without_outlinks(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of pages whose id starts no usable adjacency line."""
     return links.count_pages_without_outlinks(_titles(spark, folder), _link_lines(spark, folder))
 
 
 def count_pages_without_inlinks(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of pages that no link points to."""
     return links.count_pages_without_inlinks(_titles(spark, folder), _link_lines(spark, folder))
 
 
 def isolated_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages with neither an adjacency line nor an incoming link."""
     return links.isolated_pages(_titles(spark, folder), _link_lines(spark, folder))
 
 
 def distinct_link_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct link target id, titled or not."""
     return links.distinct_link_targets(_link_lines(spark, folder))
 
 
 def titled_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct links between pages, with both titles."""
     return links.titled_links(_titles(spark, folder), _link_lines(spark, folder))
 
 
 def link_graph_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row profile of pages, lines, links and missing links."""
     return links.link_graph_summary(_titles(spark, folder), _link_lines(spark, folder))
 
 
 def page_out_degrees(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and distinct targets of every source id."""
     return links.page_out_degrees(_link_lines(spark, folder))
 
 
 def page_in_degrees(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and distinct sources of every target id."""
     return links.page_in_degrees(_link_lines(spark, folder))
 
 
 def top_linked_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten pages linked from the most distinct sources."""
     return links.top_linked_pages(_titles(spark, folder), _link_lines(spark, folder))
 
 
 def top_linking_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten pages linking to the most distinct targets."""
     return links.top_linking_pages(_titles(spark, folder), _link_lines(spark, folder))
 
 
 def dangling_link_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Link targets without a page, with how often they are linked."""
     return links.dangling_link_targets(_titles(spark, folder), _link_lines(spark, folder))
 
 
 def self_linked_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Source ids that link to themselves."""
     return links.self_linked_pages(_link_lines(spark, folder))
 
 
 def reciprocal_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of different ids linked both ways."""
     return links.reciprocal_links(_link_lines(spark, folder))
 
 
 def duplicate_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles held by more than one page."""
     return links.duplicate_titles(_titles(spark, folder))
 
 
 def approx_in_degree_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quantiles of page in-degree."""
     return links.approx_in_degree_quantiles(_titles(spark, folder), _link_lines(spark, folder))
 
 
 def pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of every page over distinct links between pages."""
     vertices, edges = links.titled_graph(_titles(spark, folder), _link_lines(spark, folder))
     return graph.pagerank(vertices, edges.filter("src != dst"))
 
 
 def weakly_connected_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's component (smallest page id in it), link direction ignored."""
     vertices, edges = links.titled_graph(_titles(spark, folder), _link_lines(spark, folder))
     return graph.connected_components(vertices, edges)
 
 
 def hop_distance_from_first_page(spark: SparkSession, folder: str) -> DataFrame:
+    """Fewest link hops from page 1 to every page reachable from it."""
     vertices, edges = links.titled_graph(_titles(spark, folder), _link_lines(spark, folder))
     return graph.hop_distances(vertices, edges, start=1)
 
@@ -192,80 +230,100 @@ def _messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_listener_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The flat events table: one row per message with its parsed event fields."""
     return listener.listener_events(_messages(spark, folder))
 
 
 def malformed_listener_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages whose value is null or not one JSON object."""
     return listener.malformed_listener_messages(_messages(spark, folder))
 
 
 def application_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages whose event is exactly the application start."""
     return listener.application_count(_messages(spark, folder))
 
 
 def application_count_substring(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages whose raw text mentions the application-start event name."""
     return listener.application_count_substring(_messages(spark, folder))
 
 
 def event_type_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages per event type, the eleven standard types shown at zero."""
     return listener.event_type_counts(_messages(spark, folder))
 
 
 def running_task_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Task starts minus task ends."""
     return listener.running_task_count(_messages(spark, folder))
 
 
 def average_task_duration(spark: SparkSession, folder: str) -> DataFrame:
+    """Truncated mean duration of all ended tasks."""
     return listener.average_task_duration(_messages(spark, folder))
 
 
 def tasks_longer_than_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ended task slower than the mean of all ended tasks."""
     return listener.tasks_longer_than_average(_messages(spark, folder))
 
 
 def task_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """Duration of every ended task with both times."""
     return listener.task_durations(_messages(spark, folder))
 
 
 def stage_task_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Task ends, failures, mean and maximum duration per application and stage."""
     return listener.stage_task_summary(_messages(spark, folder))
 
 
 def tasks_longer_than_stage_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Ended tasks slower than the mean of their own application and stage."""
     return listener.tasks_longer_than_stage_average(_messages(spark, folder))
 
 
 def running_tasks_per_application(spark: SparkSession, folder: str) -> DataFrame:
+    """Task starts minus task ends per application."""
     return listener.running_tasks_per_application(_messages(spark, folder))
 
 
 def event_type_counts_per_application(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages per application and event type."""
     return listener.event_type_counts_per_application(_messages(spark, folder))
 
 
 def application_runtimes(spark: SparkSession, folder: str) -> DataFrame:
+    """Start, end and run time of every announced application."""
     return listener.application_runtimes(_messages(spark, folder))
 
 
 def unfinished_tasks(spark: SparkSession, folder: str) -> DataFrame:
+    """Tasks that started and never ended."""
     return listener.unfinished_tasks(_messages(spark, folder))
 
 
 def task_failure_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Ended tasks per end reason."""
     return listener.task_failure_reasons(_messages(spark, folder))
 
 
 def executor_host_task_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Task ends, failures and total task time per host."""
     return listener.executor_host_task_summary(_messages(spark, folder))
 
 
 def approx_task_duration_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile task durations."""
     return listener.approx_task_duration_percentiles(_messages(spark, folder))
 
 
 def duplicate_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages delivered more than once (equal key and value)."""
     return listener.duplicate_messages(_messages(spark, folder))
 
 
 def task_duration_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ended task with its learned expected duration and a slow flag."""
     return model.task_duration_model(_messages(spark, folder))

@@ -29,7 +29,12 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True)
     """
     df = spark.read.parquet(table_path(folder, name))
     if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        try:
+            cores = spark.sparkContext.defaultParallelism
+            splits = df.rdd.getNumPartitions()
+        except Exception:
+            # Sessions without RDD access (Spark Connect) read the table as is.
+            return df
+        if splits < cores:
             df = df.repartition(cores)
     return df

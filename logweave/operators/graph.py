@@ -26,7 +26,7 @@ def _cut(df: DataFrame) -> DataFrame:
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 500) -> DataFrame:
+             max_iter: int = 500, chunks_per_partition: int = 4) -> DataFrame:
     """PageRank (id, rank) with uniform teleport and dangling mass spread over all vertices.
 
     Solves rank(v) = (1-d)/N + d * (sum over edges u->v of rank(u)/out(u)
@@ -34,22 +34,42 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
     until the L1 change of one round is below `tol` (the remaining error is
     at most d/(1-d) times that). `edges` must be distinct and free of
     self-links, with both ends in `vertices`.
+
+    The weighted edges are partitioned once by source and reused every round,
+    so only ranks move. A source with more than E / (partitions x
+    `chunks_per_partition`) edges is split into chunks of at most that many
+    edges, each with its own salt, and only such sources' ranks are repeated
+    per chunk; no task ever holds more than one chunk's worth of a single
+    source. The list of split sources has at most partitions x
+    `chunks_per_partition` rows, so it is broadcast.
     """
     checkpoint_root(vertices.sparkSession)
     n = vertices.count()
     if n == 0:
         return vertices.select("id", F.lit(None).cast("double").alias("rank"))
-    out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    weighted = (edges.join(out_deg, "src")
-                .select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w"))
-                .repartition("src").checkpoint(eager=True))
+    out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out")).checkpoint(eager=True)
+    partitions = int(vertices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total_edges = out_deg.agg(F.coalesce(F.sum("out"), F.lit(0))).first()[0]
+    chunk = max(1, -(-total_edges // (partitions * chunks_per_partition)))
+    split = (out_deg.filter(F.col("out") > chunk)
+             .select("src", F.ceil(F.col("out") / F.lit(chunk)).cast("int").alias("salts")))
+    weighted = (edges.join(out_deg, "src").join(F.broadcast(split), "src", "left")
+                .select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w"),
+                        F.when(F.col("salts").isNull(), F.lit(0))
+                        .otherwise(F.pmod(F.xxhash64("dst"), F.col("salts"))).cast("int").alias("salt"))
+                .repartition("src", "salt").checkpoint(eager=True))
+    salted_ids = split.select(F.col("src").alias("id"), "salts")
     sinks = vertices.join(out_deg.select(F.col("src").alias("id")), "id", "left_anti").select(
         "id", F.lit(True).alias("sink"))
     ranks = _cut(vertices.join(sinks, "id", "left").select(
         "id", F.coalesce("sink", F.lit(False)).alias("sink"), F.lit(1.0 / n).alias("rank")))
     sink_mass = ranks.agg(F.sum(F.when(F.col("sink"), F.col("rank")))).first()[0] or 0.0
     for _ in range(max_iter):
-        contrib = (weighted.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
+        # Each source's rank once per salt of its edges (once for unsplit sources).
+        sent = (ranks.join(F.broadcast(salted_ids), "id", "left")
+                .select(F.col("id").alias("src"), "rank",
+                        F.explode(F.sequence(F.lit(0), F.coalesce("salts", F.lit(1)) - 1)).alias("salt")))
+        contrib = (weighted.join(sent, ["src", "salt"])
                    .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
         start = (1.0 - damping) / n + damping * sink_mass / n
         # The previous rank rides along, so the round's change needs no second join.

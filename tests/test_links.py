@@ -190,3 +190,23 @@ def test_source_line_without_targets_counts_as_outlinks(spark, title_lines, link
     more = link_lines.unionByName(extra)
     assert rows_of(links.pages_without_outlinks(title_lines, more)) == [(3, "Gamma")]
     assert rows_of(links.pages_without_inlinks(title_lines, more)) == [(5, "Epsilon"), (6, "Zeta")]
+
+
+def test_pagerank_splits_a_hot_source(spark):
+    # Made-up star: page 1 links to every other page, so it holds most edges.
+    n = 400
+    vertices = spark.createDataFrame([(i,) for i in range(1, n + 1)], "id long")
+    pairs = [(1, j) for j in range(2, n + 1)] + [(j, 1) for j in range(2, 40)] + [(5, 6), (6, 7)]
+    edges = spark.createDataFrame(pairs, "src long, dst long")
+    ranks = dict(graph.pagerank(vertices, edges).collect())
+    out: dict[int, int] = {}
+    for a, _ in pairs:
+        out[a] = out.get(a, 0) + 1
+    d = 0.85
+    sink = sum(ranks[x] for x in ranks if x not in out)
+    incoming: dict[int, float] = {}
+    for a, b in pairs:
+        incoming[b] = incoming.get(b, 0.0) + ranks[a] / out[a]
+    for x in ranks:
+        assert abs(ranks[x] - ((1 - d) / n + d * (incoming.get(x, 0.0) + sink / n))) < 1e-10
+    assert abs(sum(ranks.values()) - 1.0) < 1e-9

@@ -5,7 +5,8 @@
     python -m logweave run event_type_counts --event-log /spark-events/
     python -m logweave run running_task_count --kafka-servers host:9092 --topic spark-listener-events
     python -m logweave stream stream_event_type_counts --folder /shared/streams/events \\
-        (--kafka-servers host:9092 --topic spark-listener-events | --files /landing/messages)
+        (--kafka-servers host:9092 --topic spark-listener-events | --files /landing/messages
+         | --log-files /spark-events)
 
 `--input` is a folder holding the raw tables as Parquet (visit_log,
 title_lines, link_lines, listener_messages); listener queries can also read
@@ -26,7 +27,7 @@ from logweave.plans import listener, model
 from logweave.sources.messages import read_event_log_files, read_kafka_messages
 from logweave.streaming import listener as live
 from logweave.streaming import visits as live_visits
-from logweave.streaming.sources import read_line_files, read_message_files
+from logweave.streaming.sources import read_line_files, read_log_text_files, read_message_files
 
 STREAMS = {
     "stream_application_count": live.stream_application_count,
@@ -67,6 +68,7 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--topic")
     stream.add_argument("--starting-offsets", default="latest")
     stream.add_argument("--files", help="folder where message (or visit-log) Parquet files arrive")
+    stream.add_argument("--log-files", help="folder where Spark event-log text files arrive")
     stream.add_argument("--trigger-seconds", type=int, default=10)
     stream.add_argument("--available-now", action="store_true", help="process what is there, then stop")
     for p in (run, stream):
@@ -100,6 +102,8 @@ def main(argv: list[str] | None = None) -> int:
     runner = STREAMS[args.query]
     if args.kafka_servers:
         source = read_kafka_messages(spark, args.kafka_servers, args.topic, args.starting_offsets)
+    elif args.log_files:
+        source = read_log_text_files(spark, args.log_files)
     elif args.query == "stream_top_visitees":
         source = read_line_files(spark, args.files)
     else:

@@ -8,7 +8,9 @@ its own snapshot and history partition, so nothing is lost or counted twice.
 """
 
 from logweave.streaming.snapshots import SnapshotFolder, StreamRun
-from logweave.streaming.sources import read_message_files, read_line_files, MESSAGE_SCHEMA, LINE_SCHEMA
+from logweave.streaming.sources import (read_message_files, read_line_files, read_log_text_files,
+                                        read_event_stream, MESSAGE_SCHEMA, LINE_SCHEMA)
 
-__all__ = ["SnapshotFolder", "StreamRun", "read_message_files", "read_line_files", "MESSAGE_SCHEMA",
+__all__ = ["SnapshotFolder", "StreamRun", "read_message_files", "read_line_files", "read_log_text_files",
+           "read_event_stream", "MESSAGE_SCHEMA",
            "LINE_SCHEMA"]

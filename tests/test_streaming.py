@@ -185,3 +185,16 @@ def test_top_visitees_stream(spark):
     run = live_visits.stream_top_visitees(lines, folder, k=1, trigger={"availableNow": True}).wait()
     snaps = SnapshotFolder(spark, folder)
     assert [[tuple(r) for r in snaps.read(v).collect()] for v in range(3)] == [[], [("X", "Y", 3)], [("Z", "W", 4)]]
+
+
+def test_event_log_text_stream(spark):
+    from logweave.streaming.sources import read_event_stream
+    landing = tempfile.mkdtemp(prefix="landing-text-")
+    folder = tempfile.mkdtemp(prefix="text-")
+    for i, batch in enumerate(BATCHES):
+        with open(os.path.join(landing, f"app-{i}.json"), "w") as f:
+            f.write("\n".join(batch) + "\n")
+        os.utime(os.path.join(landing, f"app-{i}.json"), (1_700_000_000 + i, 1_700_000_000 + i))
+    stream = read_event_stream(spark, "text", landing, max_files_per_trigger=1)
+    run = live.stream_average_task_duration(stream, folder, trigger={"availableNow": True}).wait()
+    assert [v[0][0] for v in versions(spark, folder, "avg_duration_ms")] == MEAN

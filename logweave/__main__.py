@@ -1,6 +1,7 @@
 """Command line: run any query as a standalone Spark job, or start a live stream runner.
 
     python -m logweave list
+    python -m logweave ingest visits --input /data/raw --output /data/parsed
     python -m logweave run top_visitors --input /data/raw [--output /data/out/top_visitors] [--show 20]
     python -m logweave run event_type_counts --event-log /spark-events/
     python -m logweave run running_task_count --kafka-servers host:9092 --topic spark-listener-events
@@ -23,7 +24,8 @@ import sys
 
 from logweave import jobs
 from logweave.session import build_session
-from logweave.plans import listener, model
+from logweave.plans import links, listener, model, visits
+from logweave.sources.tables import read_table
 from logweave.sources.messages import read_event_log_files, read_kafka_messages
 from logweave.streaming import listener as live
 from logweave.streaming import visits as live_visits
@@ -43,6 +45,26 @@ STREAMS = {
 }
 
 
+def _ingest_visits(spark, folder: str, out: str) -> None:
+    visits.write_visits(read_table(spark, folder, "visit_log"), f"{out}/visits", f"{out}/visit_quarantine")
+
+
+def _ingest_pages(spark, folder: str, out: str) -> None:
+    links.write_pages(read_table(spark, folder, "title_lines"), f"{out}/pages")
+
+
+def _ingest_links(spark, folder: str, out: str) -> None:
+    links.write_links(read_table(spark, folder, "link_lines"), f"{out}/links", f"{out}/link_quarantine")
+
+
+def _ingest_events(spark, folder: str, out: str) -> None:
+    listener.write_listener_events(read_table(spark, folder, "listener_messages"), f"{out}/events",
+                                   f"{out}/message_quarantine")
+
+
+INGEST = {"visits": _ingest_visits, "pages": _ingest_pages, "links": _ingest_links, "events": _ingest_events}
+
+
 def batch_queries() -> dict:
     return {name: fn for name, fn in inspect.getmembers(jobs, inspect.isfunction)
             if not name.startswith("_") and fn.__module__ == jobs.__name__}
@@ -61,6 +83,10 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--topic", help="topic for --kafka-servers")
     run.add_argument("--output", help="write the result here as Parquet")
     run.add_argument("--show", type=int, default=20, help="rows to show when no output is given")
+    ingest = sub.add_parser("ingest", help="write a parsed table and its quarantine")
+    ingest.add_argument("table", choices=sorted(INGEST))
+    ingest.add_argument("--input", required=True, help="folder with the raw tables as Parquet")
+    ingest.add_argument("--output", required=True, help="folder for the parsed table and its quarantine")
     stream = sub.add_parser("stream", help="start a live stream runner")
     stream.add_argument("query")
     stream.add_argument("--folder", required=True, help="shared folder for checkpoint, snapshots and history")
@@ -71,7 +97,7 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--log-files", help="folder where Spark event-log text files arrive")
     stream.add_argument("--trigger-seconds", type=int, default=10)
     stream.add_argument("--available-now", action="store_true", help="process what is there, then stop")
-    for p in (run, stream):
+    for p in (run, ingest, stream):
         p.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
     args = parser.parse_args(argv)
 
@@ -82,7 +108,11 @@ def main(argv: list[str] | None = None) -> int:
             print(name)
         return 0
 
-    spark = build_session(f"logweave {args.query}", master=args.master)
+    spark = build_session(f"logweave {getattr(args, 'query', None) or args.table}", master=args.master)
+    if args.command == "ingest":
+        INGEST[args.table](spark, args.input, args.output.rstrip("/"))
+        return 0
+
     if args.command == "run":
         if args.input:
             result = batch_queries()[args.query](spark, args.input)

@@ -58,10 +58,10 @@ def fill_missing_counts(counts: DataFrame, key: str, domain: Sequence[str], valu
     Runs on an aggregate (one row per key), so the union and the second
     grouping only touch as many rows as there are keys.
     """
-    spark = counts.sparkSession
     key_type = counts.schema[key].dataType
-    zeros = spark.createDataFrame([(d,) for d in domain], f"{key} string").select(
-        F.col(key).cast(key_type).alias(key), F.lit(0).cast("bigint").alias(value))
+    zeros = counts.sparkSession.range(1).select(
+        F.explode(F.array(*[F.lit(d).cast(key_type) for d in domain])).alias(key),
+        F.lit(0).cast("bigint").alias(value))
     return (counts.select(key, F.col(value).cast("bigint").alias(value)).unionByName(zeros)
             .groupBy(key).agg(F.sum(value).alias(value)))
 

@@ -125,3 +125,20 @@ def test_title_and_adjacency_readers(spark):
     assert rows_of(read_titles(spark, os.path.join(folder, "titles"))) == [
         (1, "Alpha"), (2, "Beta"), (3, "Gamma"), (4, "Delta"), (5, "Epsilon")]
     assert rows_of(read_adjacency(spark, os.path.join(folder, "links"))) == [(1, [3, 3]), (2, [])]
+
+
+def test_ingest_writers_split_rows_and_quarantine(spark, odd_dir):
+    from logweave.plans import listener
+    out = tempfile.mkdtemp(prefix="ingest-")
+    log = spark.read.parquet(f"{odd_dir}/visit_log.parquet")
+    visits.write_visits(log, f"{out}/visits", f"{out}/visit_quarantine")
+    assert (spark.read.parquet(f"{out}/visits").count() + spark.read.parquet(f"{out}/visit_quarantine").count()
+            == log.count())
+    lines = spark.read.parquet(f"{odd_dir}/link_lines.parquet")
+    links.write_links(lines, f"{out}/links", f"{out}/link_quarantine")
+    assert rows_of(spark.read.parquet(f"{out}/links")) == rows_of(links.links(lines))
+    messages = spark.read.parquet(f"{odd_dir}/listener_messages.parquet")
+    listener.write_listener_events(messages, f"{out}/events", f"{out}/message_quarantine")
+    assert spark.read.parquet(f"{out}/events").count() == messages.count()
+    assert (spark.read.parquet(f"{out}/message_quarantine").count()
+            == messages.filter("value is null").count() + 10)

@@ -8,10 +8,10 @@ task in a light one. The model explains log(1 + duration) additively:
 Each effect is fitted by backfitting: its value for a group is the shrunken
 mean of the partial residuals of the group's tasks, sum / (count + shrink), so
 groups with few tasks stay near zero. Every update is one grouped aggregation
-(one row per group, partial per task before the shuffle) joined back to the
-task table, which adaptive execution broadcasts when the effect table is
-small. The task table is checkpointed after each update so the plan stays
-short and a lost executor costs one step.
+(one row per group, partial per task before the shuffle) over the task table
+joined with the other effects. The narrow task table is written once and each
+effect table is checkpointed as it is fitted, so plans stay short and a lost
+executor costs one step.
 
 A task is flagged slow when its residual exceeds `threshold` robust standard
 deviations (1.4826 times the median absolute residual).
@@ -63,22 +63,32 @@ def prepare_tasks(messages: DataFrame) -> DataFrame:
 
 
 def fit(tasks: DataFrame, sweeps: int = 2, shrink: float = 5.0) -> TaskDurationModel:
-    """Backfit the additive model on prepared tasks (see prepare_tasks)."""
+    """Backfit the additive model on prepared tasks (see prepare_tasks).
+
+    The narrow task table (group keys and target) is written once; each
+    update scans it, joins the current other effects (one row per group, so
+    adaptive execution broadcasts the small ones), aggregates the partial
+    residuals per group, and writes only the new effect table.
+    """
     checkpoint_root(tasks.sparkSession)
-    mu = tasks.agg(F.avg("y")).first()[0] or 0.0
-    work = tasks.select("*", *[F.lit(0.0).alias(n) for n in EFFECTS]).checkpoint(eager=True)
+    key_cols = sorted({k for keys in EFFECTS.values() for k in keys})
+    base = tasks.select(*key_cols, "y").checkpoint(eager=True)
+    mu = base.agg(F.avg("y")).first()[0] or 0.0
     effects: dict[str, DataFrame] = {}
     for _ in range(sweeps):
         for name, keys in EFFECTS.items():
-            others = sum((F.col(n) for n in EFFECTS if n != name), F.lit(0.0))
+            rows = base
+            others = F.lit(0.0)
+            for other, other_keys in EFFECTS.items():
+                if other != name and other in effects:
+                    rows = rows.join(effects[other], other_keys, "left")
+                    others = others + F.coalesce(F.col(other), F.lit(0.0))
             partial = F.col("y") - F.lit(mu) - others
-            effect = (work.groupBy(*keys)
-                      .agg((F.sum(partial) / (F.count(F.lit(1)) + F.lit(shrink))).alias(name))
-                      .checkpoint(eager=True))
-            effects[name] = effect
-            work = work.drop(name).join(effect, keys, "left").checkpoint(eager=True)
+            effects[name] = (rows.groupBy(*keys)
+                             .agg((F.sum(partial) / (F.count(F.lit(1)) + F.lit(shrink))).alias(name))
+                             .checkpoint(eager=True))
     model = TaskDurationModel(mu, effects, 1.0)
-    resid = model.predict(tasks).select(F.abs(F.col("y") - F.col("pred")).alias("r"))
+    resid = model.predict(base).select(F.abs(F.col("y") - F.col("pred")).alias("r"))
     mad = resid.agg(F.percentile_approx("r", 0.5, 10000)).first()[0] or 0.0
     model.scale = max(1.4826 * mad, 1e-9)
     return model

@@ -198,3 +198,34 @@ def test_event_log_text_stream(spark):
     stream = read_event_stream(spark, "text", landing, max_files_per_trigger=1)
     run = live.stream_average_task_duration(stream, folder, trigger={"availableNow": True}).wait()
     assert [v[0][0] for v in versions(spark, folder, "avg_duration_ms")] == MEAN
+
+
+def _visit_file(spark, landing, i, lines):
+    rows = [(f"v{i}.csv", n + 1, line) for n, line in enumerate(lines)]
+    spark.createDataFrame(rows, "file_name string, line_no long, line string").coalesce(1) \
+        .write.parquet(f"{landing}/{i:04d}")
+
+
+def test_top_visitees_restart_without_double_counting(spark):
+    landing = tempfile.mkdtemp(prefix="landing-visits-restart-")
+    folder = tempfile.mkdtemp(prefix="visits-restart-")
+    blanks = "," * 16
+    _visit_file(spark, landing, 0, ["a,b,c" + blanks + ",X,Y"] * 3)
+    lines = read_line_files(spark, f"{landing}/*", max_files_per_trigger=1)
+    live_visits.stream_top_visitees(lines, folder, k=2, trigger={"availableNow": True}).wait()
+    _visit_file(spark, landing, 1, ["a,b,c" + blanks + ",X,Y"] * 2 + ["a,b,c" + blanks + ",Z,W"])
+    lines = read_line_files(spark, f"{landing}/*", max_files_per_trigger=1)
+    run = live_visits.stream_top_visitees(lines, folder, k=2, trigger={"availableNow": True}).wait()
+    assert [tuple(r) for r in run.latest().collect()] == [("X", "Y", 5), ("Z", "W", 1)]
+
+
+def test_per_key_state_restart_without_double_counting(spark):
+    landing = tempfile.mkdtemp(prefix="landing-keys-restart-")
+    folder = tempfile.mkdtemp(prefix="keys-restart-")
+    stage(spark, landing, BATCHES[:1])
+    live.stream_message_counts_per_application(read_message_files(spark, f"{landing}/*"), folder,
+                                               trigger={"availableNow": True}).wait()
+    stage(spark, landing, BATCHES[1:], start=1)
+    run = live.stream_message_counts_per_application(read_message_files(spark, f"{landing}/*"), folder,
+                                                     trigger={"availableNow": True}).wait()
+    assert [tuple(r) for r in run.latest().collect()] == [("app", sum(len(b) for b in BATCHES))]

@@ -25,7 +25,6 @@ from logweave.functions.events import (
     parse_events)
 from logweave.operators.relational import above_average, fill_missing_counts, truncated_mean
 
-MESSAGE_KEY = ["topic", "kafka_partition", "msg_offset"]
 QUANTILE_ACCURACY = 10000
 
 

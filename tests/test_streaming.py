@@ -229,3 +229,23 @@ def test_per_key_state_restart_without_double_counting(spark):
     run = live.stream_message_counts_per_application(read_message_files(spark, f"{landing}/*"), folder,
                                                      trigger={"availableNow": True}).wait()
     assert [tuple(r) for r in run.latest().collect()] == [("app", sum(len(b) for b in BATCHES))]
+
+
+def test_kafka_shaped_records_stream(spark):
+    from pyspark.sql import types as T
+    from logweave.sources.messages import kafka_to_messages
+    landing = tempfile.mkdtemp(prefix="landing-kafka-")
+    folder = tempfile.mkdtemp(prefix="kafka-")
+    schema = T.StructType([T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType()),
+                           T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+                           T.StructField("offset", T.LongType()), T.StructField("timestamp", T.TimestampType())])
+    offset = 0
+    for i, batch in enumerate(BATCHES):
+        rows = []
+        for value in batch:
+            rows.append((b"app", value.encode(), "t", 0, offset, dt.datetime(2024, 3, 1)))
+            offset += 1
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{landing}/{i:04d}")
+    records = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{landing}/*")
+    run = live.stream_running_task_count(kafka_to_messages(records), folder, trigger={"availableNow": True}).wait()
+    assert [v[0][0] for v in versions(spark, folder, "running_tasks")] == RUNNING

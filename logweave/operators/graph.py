@@ -9,6 +9,8 @@ Convergence is judged from one small action per round.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -130,25 +132,25 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 def hop_distances(vertices: DataFrame, edges: DataFrame, start: int) -> DataFrame:
     """Breadth-first hop counts (id, hops) from `start` along directed edges; unreachable ids absent.
 
-    Each round joins the frontier with the edges, keeps targets not yet
-    visited, and adds them at the next hop count; the rounds stop when the
-    frontier is empty, so their number is the start's eccentricity.
+    Each round joins the last level (the frontier) with the edges and keeps
+    the targets not yet visited as the next level; the rounds stop when a
+    level is empty, so their number is the start's eccentricity.
     """
     checkpoint_root(vertices.sparkSession)
     edges = edges.select("src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
-    frontier = vertices.filter(F.col("id") == F.lit(start)).select("id")
-    visited = _cut(frontier.select("id", F.lit(0).alias("hops")))
-    frontier = visited.select("id")
+    # Each level is checkpointed once and the visited set is the union of the
+    # levels, so every page is written once however many levels there are.
+    levels = [_cut(vertices.filter(F.col("id") == F.lit(start)).select("id", F.lit(0).alias("hops")))]
     hops = 0
     while True:
         hops += 1
-        reached = (edges.join(frontier.withColumnRenamed("id", "src"), "src")
-                   .select(F.col("dst").alias("id")).distinct()
-                   .join(visited.select("id"), "id", "left_anti"))
-        reached = _cut(reached)
+        visited = reduce(lambda a, b: a.unionByName(b), [level.select("id") for level in levels])
+        reached = _cut(edges.join(levels[-1].select(F.col("id").alias("src")), "src")
+                       .select(F.col("dst").alias("id")).distinct()
+                       .join(visited, "id", "left_anti")
+                       .select("id", F.lit(hops).alias("hops")))
         if reached.isEmpty():
             break
-        visited = _cut(visited.unionByName(reached.select("id", F.lit(hops).alias("hops"))))
-        frontier = reached
+        levels.append(reached)
     edges.unpersist()
-    return visited.select("id", F.col("hops").cast("int").alias("hops"))
+    return reduce(lambda a, b: a.unionByName(b), levels).select("id", F.col("hops").cast("int").alias("hops"))

@@ -93,7 +93,8 @@ def test_approx_top_visitees_reports_heavy_hitters(spark):
 SQL_QUERIES = ["top_visitors", "top_visitees", "top_visitor_visitee_pairs", "visitor_visit_counts",
                "visitee_visit_counts", "visitor_visitee_pair_counts", "ingest_visit_log",
                "malformed_visit_lines", "top_visitees_normalized", "top_visitors_normalized",
-               "top_visitors_of_top_visitees", "distinct_visitors_per_visitee", "duplicate_visit_lines"]
+               "top_visitors_of_top_visitees", "distinct_visitors_per_visitee", "duplicate_visit_lines",
+               "approx_top_visitees"]
 
 
 @pytest.mark.parametrize("name", SQL_QUERIES)

@@ -210,3 +210,14 @@ def test_pagerank_splits_a_hot_source(spark):
     for x in ranks:
         assert abs(ranks[x] - ((1 - d) / n + d * (incoming.get(x, 0.0) + sink / n))) < 1e-10
     assert abs(sum(ranks.values()) - 1.0) < 1e-9
+
+
+def test_components_on_a_long_permuted_chain(spark):
+    import random
+    n = 300
+    order = list(range(1, n + 1))
+    random.Random(7).shuffle(order)
+    vertices = spark.range(1, n + 1)
+    edges = spark.createDataFrame([(order[i], order[i + 1]) for i in range(n - 1)], "src long, dst long")
+    got = graph.connected_components(vertices, edges).select("component").distinct().collect()
+    assert [r[0] for r in got] == [1]

@@ -129,6 +129,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
             .select("id", F.coalesce("component", F.col("id")).alias("component")))
 
 
+MAX_LEVEL_TABLES = 16
+
+
 def hop_distances(vertices: DataFrame, edges: DataFrame, start: int) -> DataFrame:
     """Breadth-first hop counts (id, hops) from `start` along directed edges; unreachable ids absent.
 
@@ -139,18 +142,24 @@ def hop_distances(vertices: DataFrame, edges: DataFrame, start: int) -> DataFram
     checkpoint_root(vertices.sparkSession)
     edges = edges.select("src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
     # Each level is checkpointed once and the visited set is the union of the
-    # levels, so every page is written once however many levels there are.
+    # levels; only every MAX_LEVEL_TABLES levels are the earlier ones folded
+    # into one table, so a page is rewritten once per fold, not once per level.
     levels = [_cut(vertices.filter(F.col("id") == F.lit(start)).select("id", F.lit(0).alias("hops")))]
+    frontier = levels[0]
     hops = 0
     while True:
         hops += 1
         visited = reduce(lambda a, b: a.unionByName(b), [level.select("id") for level in levels])
-        reached = _cut(edges.join(levels[-1].select(F.col("id").alias("src")), "src")
+        reached = _cut(edges.join(frontier.select(F.col("id").alias("src")), "src")
                        .select(F.col("dst").alias("id")).distinct()
                        .join(visited, "id", "left_anti")
                        .select("id", F.lit(hops).alias("hops")))
         if reached.isEmpty():
             break
+        if len(levels) >= MAX_LEVEL_TABLES:
+            # Fold the earlier levels into one table, so the union stays narrow on deep graphs.
+            levels = [_cut(reduce(lambda a, b: a.unionByName(b), levels))]
         levels.append(reached)
+        frontier = reached
     edges.unpersist()
     return reduce(lambda a, b: a.unionByName(b), levels).select("id", F.col("hops").cast("int").alias("hops"))

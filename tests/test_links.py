@@ -221,3 +221,10 @@ def test_components_on_a_long_permuted_chain(spark):
     edges = spark.createDataFrame([(order[i], order[i + 1]) for i in range(n - 1)], "src long, dst long")
     got = graph.connected_components(vertices, edges).select("component").distinct().collect()
     assert [r[0] for r in got] == [1]
+
+
+def test_hops_on_a_deep_chain(spark):
+    n = 40
+    vertices = spark.range(1, n + 1)
+    edges = spark.createDataFrame([(i, i + 1) for i in range(1, n)] + [(5, 3)], "src long, dst long")
+    assert dict(graph.hop_distances(vertices, edges, start=1).collect()) == {i: i - 1 for i in range(1, n + 1)}

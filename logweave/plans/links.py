@@ -64,11 +64,16 @@ def line_sources(link_lines: DataFrame) -> DataFrame:
     return link_lines.filter(is_usable_link_line(line)).select(link_source(line).alias("id")).distinct()
 
 
+def explode_links(adjacency: DataFrame) -> DataFrame:
+    """adjacency(src, dsts) as one (src, dst) row per target; a source without targets keeps a null dst."""
+    return adjacency.select("src", F.explode_outer("dsts").alias("dst"))
+
+
 def links(link_lines: DataFrame) -> DataFrame:
     """One (src, dst) row per target occurrence of a usable line; dst null for a line without targets."""
     line = F.col("line")
     usable = link_lines.filter(is_usable_link_line(line))
-    return usable.select(link_source(line).alias("src"), F.explode_outer(link_targets(line)).alias("dst"))
+    return explode_links(usable.select(link_source(line).alias("src"), link_targets(line).alias("dsts")))
 
 
 def write_links(link_lines: DataFrame, links_path: str, quarantine_path: str) -> None:

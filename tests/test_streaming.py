@@ -8,7 +8,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from logweave.plans import listener
 from logweave.streaming import listener as live

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from logweave import jobs
 from logweave.plans import reference_sql, visits

@@ -324,6 +324,16 @@ def duplicate_messages(spark: SparkSession, folder: str) -> DataFrame:
     return listener.duplicate_messages(_messages(spark, folder))
 
 
+def task_end_counts_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Task ends per UTC minute of finish time."""
+    return listener.task_end_counts_per_minute(_messages(spark, folder))
+
+
+def message_counts_per_application(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages per producing application (message key)."""
+    return listener.message_counts_per_application(_messages(spark, folder))
+
+
 def task_duration_model(spark: SparkSession, folder: str) -> DataFrame:
     """Every ended task with its learned expected duration and a slow flag."""
     return model.task_duration_model(_messages(spark, folder))

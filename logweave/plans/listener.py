@@ -237,6 +237,19 @@ def application_runtimes(messages: DataFrame) -> DataFrame:
                     (F.col("end_ms") - F.col("s.ts")).alias("duration_ms")))
 
 
+def task_end_counts_per_minute(messages: DataFrame) -> DataFrame:
+    """Task ends per UTC minute of their finish time (ends without a finish time left out)."""
+    ends = task_ends(messages).filter(F.col("finish_time").isNotNull())
+    return (ends.groupBy(F.window(F.timestamp_millis("finish_time"), "1 minute").alias("w"))
+            .agg(F.count(F.lit(1)).alias("task_ends"))
+            .select(F.col("w.start").alias("window_start"), "task_ends"))
+
+
+def message_counts_per_application(messages: DataFrame) -> DataFrame:
+    """Messages per msg_key (null as one group), unparseable and replayed ones included."""
+    return messages.groupBy("msg_key").agg(F.count(F.lit(1)).alias("messages"))
+
+
 def duplicate_messages(messages: DataFrame) -> DataFrame:
     """Groups of two or more messages with equal key and value (nulls equal): copies, first append time."""
     return (messages.groupBy("msg_key", "value")

@@ -109,7 +109,8 @@ SQL_QUERIES = ["ingest_listener_events", "malformed_listener_messages", "applica
                "average_task_duration", "tasks_longer_than_average", "task_durations", "stage_task_summary",
                "tasks_longer_than_stage_average", "running_tasks_per_application",
                "event_type_counts_per_application", "application_runtimes", "unfinished_tasks",
-               "task_failure_reasons", "executor_host_task_summary", "duplicate_messages"]
+               "task_failure_reasons", "executor_host_task_summary", "duplicate_messages",
+               "task_end_counts_per_minute", "message_counts_per_application"]
 
 
 @pytest.mark.parametrize("name", SQL_QUERIES)

@@ -14,6 +14,7 @@ fold names only after pre-aggregating by exact name.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Iterator
 
 import pandas as pd
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.fields import field, field_count, has_fields
-from logweave.functions.names import fold_name
+from logweave.functions.names import fold_ascii_name, fold_name, is_ascii
 from logweave.operators.relational import count_by, top_k
 
 VISITOR_FIELDS = {"visitor_last_name": 0, "visitor_first_name": 1, "visitor_middle_name": 2}
@@ -105,9 +106,15 @@ def top_visitor_visitee_pairs(visit_log: DataFrame, k: int = 10) -> DataFrame:
 # ---- folded names -----------------------------------------------------------
 
 def _fold_counts(counts: DataFrame, names: list[str]) -> DataFrame:
-    """Re-group exact-name counts by folded names; folding runs once per distinct name."""
-    folded = counts.select(*[fold_name(n).alias(n) for n in names], "cnt")
-    return folded.groupBy(*names).agg(F.sum("cnt").alias("cnt"))
+    """Re-group exact-name counts by folded names; folding runs once per distinct name.
+
+    Names that are all ASCII fold on the JVM; only the rest go through the
+    Python NFC step.
+    """
+    plain = reduce(lambda a, b: a & b, [is_ascii(n) for n in names])
+    ascii_rows = counts.filter(plain).select(*[fold_ascii_name(n).alias(n) for n in names], "cnt")
+    other_rows = counts.filter(~plain).select(*[fold_name(n).alias(n) for n in names], "cnt")
+    return ascii_rows.unionByName(other_rows).groupBy(*names).agg(F.sum("cnt").alias("cnt"))
 
 
 def top_visitees_normalized(visit_log: DataFrame, k: int = 10) -> DataFrame:

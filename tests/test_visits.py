@@ -122,3 +122,9 @@ def test_approx_top_visitees_against_exact_counts(spark, sf_mid):
     got = {(r[0], r[1]): r[2] for r in jobs.approx_top_visitees(spark, sf_mid).collect()}
     assert {k for k, c in exact.items() if c >= 0.01 * n} <= got.keys()
     assert all(exact[k] >= 0.005 * n and abs(v - exact[k]) <= 0.05 * exact[k] for k, v in got.items())
+
+
+def test_fold_splits_ascii_and_other_names(spark):
+    from logweave.functions.names import is_ascii
+    df = spark.createDataFrame([("abc",), ("é",), (None,)], "n string")
+    assert [r[0] for r in df.select(is_ascii("n")).collect()] == [True, False, True]

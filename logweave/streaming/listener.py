@@ -28,25 +28,30 @@ def _one_row(spark, schema: str, values: tuple) -> DataFrame:
     return spark.createDataFrame([values], schema)
 
 
-def stream_application_count(messages: DataFrame, folder: str, trigger: dict | None = None) -> StreamRun:
+def stream_application_count(messages: DataFrame, folder: str, trigger: dict | None = None,
+        state_partitions: int | None = None) -> StreamRun:
     """Running num_apps: messages whose event is exactly the application start."""
     spark = messages.sparkSession
     counts = (parse_messages(messages, ["event"], only=(APPLICATION_START,))
               .agg(F.count(F.lit(1)).alias("num_apps")))
     return start_snapshots(counts, folder, lambda batch, _: batch.select(F.col("num_apps").cast("bigint")),
-                           initial=_one_row(spark, "num_apps long", (0,)), trigger=trigger)
+                           initial=_one_row(spark, "num_apps long", (0,)),
+                           trigger=trigger, state_partitions=state_partitions)
 
 
-def stream_event_type_counts(messages: DataFrame, folder: str, trigger: dict | None = None) -> StreamRun:
+def stream_event_type_counts(messages: DataFrame, folder: str, trigger: dict | None = None,
+        state_partitions: int | None = None) -> StreamRun:
     """Running counts per event type; the eleven standard types are shown at zero until seen."""
     spark = messages.sparkSession
     counts = running_counts(parse_messages(messages, ["event"]), ["event"])
     empty = spark.createDataFrame([], "event string, cnt long")
     return start_snapshots(counts, folder, lambda batch, _: fill_missing_counts(batch, "event", STANDARD_EVENT_TYPES),
-                           initial=fill_missing_counts(empty, "event", STANDARD_EVENT_TYPES), trigger=trigger)
+                           initial=fill_missing_counts(empty, "event", STANDARD_EVENT_TYPES),
+                           trigger=trigger, state_partitions=state_partitions)
 
 
-def stream_running_task_count(messages: DataFrame, folder: str, trigger: dict | None = None) -> StreamRun:
+def stream_running_task_count(messages: DataFrame, folder: str, trigger: dict | None = None,
+        state_partitions: int | None = None) -> StreamRun:
     """Running task starts minus task ends; both totals are kept in state."""
     spark = messages.sparkSession
     totals = (parse_messages(messages, ["event"], only=(TASK_START, TASK_END))
@@ -54,19 +59,23 @@ def stream_running_task_count(messages: DataFrame, folder: str, trigger: dict |
                    F.count_if(F.col("event") == TASK_END).alias("ends")))
     return start_snapshots(totals, folder,
                            lambda batch, _: batch.select((F.col("starts") - F.col("ends")).alias("running_tasks")),
-                           initial=_one_row(spark, "running_tasks long", (0,)), trigger=trigger)
+                           initial=_one_row(spark, "running_tasks long", (0,)),
+                           trigger=trigger, state_partitions=state_partitions)
 
 
-def stream_average_task_duration(messages: DataFrame, folder: str, trigger: dict | None = None) -> StreamRun:
+def stream_average_task_duration(messages: DataFrame, folder: str, trigger: dict | None = None,
+        state_partitions: int | None = None) -> StreamRun:
     """Running truncated mean task duration; sum and count are kept in state."""
     spark = messages.sparkSession
     totals = task_ends(messages).agg(F.sum("duration_ms").alias("total"), F.count("duration_ms").alias("n"))
     mean = truncated_mean(F.col("total"), F.col("n"), F.lit(0).cast("bigint")).alias("avg_duration_ms")
     return start_snapshots(totals, folder, lambda batch, _: batch.select(mean),
-                           initial=_one_row(spark, "avg_duration_ms long", (0,)), trigger=trigger)
+                           initial=_one_row(spark, "avg_duration_ms long", (0,)),
+                           trigger=trigger, state_partitions=state_partitions)
 
 
-def stream_task_end_counts_per_minute(messages: DataFrame, folder: str, trigger: dict | None = None) -> StreamRun:
+def stream_task_end_counts_per_minute(messages: DataFrame, folder: str, trigger: dict | None = None,
+        state_partitions: int | None = None) -> StreamRun:
     """Task ends per UTC minute of finish time; without a watermark, late ends always count."""
     spark = messages.sparkSession
     ends = task_ends(messages).filter(F.col("finish_time").isNotNull())
@@ -75,11 +84,11 @@ def stream_task_end_counts_per_minute(messages: DataFrame, folder: str, trigger:
     return start_snapshots(counts, folder,
                            lambda batch, _: batch.select(F.col("w.start").alias("window_start"), "task_ends"),
                            initial=spark.createDataFrame([], "window_start timestamp, task_ends long"),
-                           trigger=trigger)
+                           trigger=trigger, state_partitions=state_partitions)
 
 
-def stream_message_counts_per_application(messages: DataFrame, folder: str,
-                                          trigger: dict | None = None) -> StreamRun:
+def stream_message_counts_per_application(messages: DataFrame, folder: str, trigger: dict | None = None,
+                                          state_partitions: int | None = None) -> StreamRun:
     """Running message totals per msg_key, kept as custom per-key state.
 
     Messages are counted per key inside each task first, so the state
@@ -109,7 +118,8 @@ def stream_message_counts_per_application(messages: DataFrame, folder: str,
         return kept.unionByName(batch)
 
     return start_snapshots(folded, folder, merge, output_mode="update",
-                           initial=spark.createDataFrame([], "msg_key string, messages long"), trigger=trigger)
+                           initial=spark.createDataFrame([], "msg_key string, messages long"),
+                           trigger=trigger, state_partitions=state_partitions)
 
 
 # ---- history-backed queries -----------------------------------------------------
@@ -148,7 +158,8 @@ def stream_task_end_history(messages: DataFrame, folder: str, trigger: dict | No
     return writer.start()
 
 
-def stream_tasks_longer_than_average(messages: DataFrame, folder: str, trigger: dict | None = None) -> StreamRun:
+def stream_tasks_longer_than_average(messages: DataFrame, folder: str, trigger: dict | None = None,
+        state_partitions: int | None = None) -> StreamRun:
     """After each micro-batch, publish every archived task end slower than the current mean.
 
     Task ends are archived first (one history partition per micro-batch,
@@ -181,7 +192,8 @@ def stream_tasks_longer_than_average(messages: DataFrame, folder: str, trigger:
                 .filter(F.col("duration_ms") > F.lit(mean))
                 .select("stage_id", "task_id", "launch_time", "duration_ms"))
 
-    return start_snapshots(messages, root, snapshot, output_mode="append", initial=empty, trigger=trigger)
+    return start_snapshots(messages, root, snapshot, output_mode="append", initial=empty,
+    trigger=trigger, state_partitions=state_partitions)
 
 
 def stream_ingest_listener_events(messages: DataFrame, folder: str, trigger: dict | None = None):

@@ -14,7 +14,8 @@ DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 
 def start_snapshots(stream: DataFrame, folder: str, to_snapshot: Callable[[DataFrame, int], DataFrame],
                     output_mode: str = "complete", initial: DataFrame | None = None,
-                    trigger: dict | None = None, name: str | None = None) -> StreamRun:
+                    trigger: dict | None = None, name: str | None = None,
+                    state_partitions: int | None = None) -> StreamRun:
     """Run `stream` with its checkpoint in <folder>/checkpoint and snapshots in <folder>.
 
     `to_snapshot(batch, batch_id)` turns the sink's micro-batch (the whole
@@ -23,6 +24,9 @@ def start_snapshots(stream: DataFrame, folder: str, to_snapshot: Callable[[DataF
     time, so a reader finds the empty-input answer before any data arrives.
     `trigger` is passed to DataStreamWriter.trigger (default every 10 seconds;
     {"availableNow": True} processes what is there and stops).
+    `state_partitions` sets the number of state-store partitions, which a
+    query fixes at its first start (default: spark.sql.shuffle.partitions);
+    size it to the cluster's cores and the number of keys.
     """
     snapshots = SnapshotFolder(stream.sparkSession, folder)
     if initial is not None and snapshots.latest_version() is None:
@@ -37,7 +41,24 @@ def start_snapshots(stream: DataFrame, folder: str, to_snapshot: Callable[[DataF
               .trigger(**(trigger or DEFAULT_TRIGGER)))
     if name:
         writer = writer.queryName(name)
-    return StreamRun(writer.start(), snapshots)
+    return StreamRun(start_with_partitions(writer, stream.sparkSession, state_partitions), snapshots)
+
+
+def start_with_partitions(writer, spark, state_partitions: int | None):
+    """Start `writer`, with `state_partitions` shuffle partitions for the query if given.
+
+    A streaming query copies the session's settings when it starts, so the
+    setting is changed only around the start and then restored.
+    """
+    if not state_partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def running_counts(stream: DataFrame, keys: Sequence[str], name: str = "cnt") -> DataFrame:

@@ -248,3 +248,14 @@ def test_kafka_shaped_records_stream(spark):
     records = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{landing}/*")
     run = live.stream_running_task_count(kafka_to_messages(records), folder, trigger={"availableNow": True}).wait()
     assert [v[0][0] for v in versions(spark, folder, "running_tasks")] == RUNNING
+
+
+def test_state_partitions_apply_to_the_query_only(spark, landing):
+    folder = tempfile.mkdtemp(prefix="partitions-")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    stream = read_message_files(spark, f"{landing}/*", max_files_per_trigger=1)
+    run = live.stream_event_type_counts(stream, folder, trigger={"availableNow": True}, state_partitions=3).wait()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert len(run.latest().collect()) == EVENT_ROWS[-1]
+    partitions = [p for p in glob.glob(f"{folder}/checkpoint/state/0/*") if not p.endswith("_metadata")]
+    assert len(partitions) == 3

@@ -96,6 +96,8 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--files", help="folder where message (or visit-log) Parquet files arrive")
     stream.add_argument("--log-files", help="folder where Spark event-log text files arrive")
     stream.add_argument("--trigger-seconds", type=int, default=10)
+    stream.add_argument("--state-partitions", type=int,
+                        help="state-store partitions, fixed at the stream's first start")
     stream.add_argument("--available-now", action="store_true", help="process what is there, then stop")
     for p in (run, ingest, stream):
         p.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
@@ -139,7 +141,8 @@ def main(argv: list[str] | None = None) -> int:
     else:
         source = read_message_files(spark, args.files)
     trigger = {"availableNow": True} if args.available_now else {"processingTime": f"{args.trigger_seconds} seconds"}
-    started = runner(source, args.folder, trigger=trigger)
+    options = {"state_partitions": args.state_partitions} if args.state_partitions else {}
+    started = runner(source, args.folder, trigger=trigger, **options)
     query = getattr(started, "query", started)
     query.awaitTermination()
     return 0

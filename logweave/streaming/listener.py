@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from logweave.functions.events import APPLICATION_START, STANDARD_EVENT_TYPES, TASK_END, TASK_START
 from logweave.operators.relational import fill_missing_counts, truncated_mean
 from logweave.plans.listener import listener_events, malformed_listener_messages, parse_messages, task_ends
-from logweave.streaming.runner import running_counts, start_snapshots
+from logweave.streaming.runner import running_counts, start_snapshots, start_with_partitions
 from logweave.streaming.snapshots import SnapshotFolder, StreamRun
 from logweave.streaming.state import fold_state_by_key, partial_counts
 
@@ -149,13 +149,14 @@ def read_history(spark, folder: str, up_to: int | None = None) -> DataFrame:
     return history
 
 
-def stream_task_end_history(messages: DataFrame, folder: str, trigger: dict | None = None):
+def stream_task_end_history(messages: DataFrame, folder: str, trigger: dict | None = None,
+                            state_partitions: int | None = None):
     """Archive every task end into <folder>/history, one partition per micro-batch."""
     history = f"{folder.rstrip('/')}/history"
     writer = (messages.writeStream.option("checkpointLocation", f"{folder.rstrip('/')}/checkpoint")
               .foreachBatch(lambda batch, batch_id: _write_history(batch, batch_id, history))
               .trigger(**(trigger or {"processingTime": "10 seconds"})))
-    return writer.start()
+    return start_with_partitions(writer, messages.sparkSession, state_partitions)
 
 
 def stream_tasks_longer_than_average(messages: DataFrame, folder: str, trigger: dict | None = None,
@@ -196,7 +197,8 @@ def stream_tasks_longer_than_average(messages: DataFrame, folder: str, trigger:
     trigger=trigger, state_partitions=state_partitions)
 
 
-def stream_ingest_listener_events(messages: DataFrame, folder: str, trigger: dict | None = None):
+def stream_ingest_listener_events(messages: DataFrame, folder: str, trigger: dict | None = None,
+                                  state_partitions: int | None = None):
     """Write the flat events table and the quarantine, one partition per micro-batch (replay-safe)."""
     root = folder.rstrip("/")
 
@@ -204,5 +206,6 @@ def stream_ingest_listener_events(messages: DataFrame, folder: str, trigger: dic
         listener_events(batch).write.mode("overwrite").parquet(f"{root}/events/batch_id={batch_id}")
         malformed_listener_messages(batch).write.mode("overwrite").parquet(f"{root}/quarantine/batch_id={batch_id}")
 
-    return (messages.writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(write)
-            .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
+    writer = (messages.writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(write)
+              .trigger(**(trigger or {"processingTime": "10 seconds"})))
+    return start_with_partitions(writer, messages.sparkSession, state_partitions)

@@ -83,7 +83,8 @@ def test_durations(messages):
 
 
 def test_applications_and_tasks(messages):
-    assert rows_of(listener.application_runtimes(messages)) == [("a1", "SparkListenerTaskEnd-audit", "u", 1000, 5000, 4000)]
+    runtimes = rows_of(listener.application_runtimes(messages))
+    assert runtimes == [("a1", "SparkListenerTaskEnd-audit", "u", 1000, 5000, 4000)]
     assert rows_of(listener.unfinished_tasks(messages)) == [("a1", 0, 2, 1000)]
     assert rows_of(listener.running_tasks_per_application(messages)) == [("a1", -1)]
 

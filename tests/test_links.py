@@ -228,3 +228,14 @@ def test_hops_on_a_deep_chain(spark):
     vertices = spark.range(1, n + 1)
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, n)] + [(5, 3)], "src long, dst long")
     assert dict(graph.hop_distances(vertices, edges, start=1).collect()) == {i: i - 1 for i in range(1, n + 1)}
+
+
+def test_id_range_and_spacing_rules(spark):
+    # Made-up lines at the edges of the usable-line rules.
+    lines = ["9223372036854775807: 1", "9223372036854775808: 1", "2: 9223372036854775808",
+             "3:0000000000000000000000000000007", " 4 :  5   6 ", "5:\t6", "", "6: 7 x"]
+    df = spark.createDataFrame([("l", i + 1, line) for i, line in enumerate(lines)],
+                               "file_name string, line_no long, line string")
+    assert rows_of(links.links(df)) == sorted(
+        [(9223372036854775807, 1), (3, 7), (4, 5), (4, 6)], key=repr)
+    assert [r[1] for r in rows_of(links.malformed_link_lines(df))] == [2, 3, 6, 7, 8]

@@ -128,3 +128,12 @@ def test_fold_splits_ascii_and_other_names(spark):
     from logweave.functions.names import is_ascii
     df = spark.createDataFrame([("abc",), ("é",), (None,)], "n string")
     assert [r[0] for r in df.select(is_ascii("n")).collect()] == [True, False, True]
+
+
+def test_twenty_fields_are_too_few_for_a_visitee(spark):
+    twenty = ",".join(["v"] * 20)
+    twenty_one = ",".join(["v"] * 21)
+    df = spark.createDataFrame([("f", 1, twenty), ("f", 2, twenty_one)], "file_name string, line_no long, line string")
+    assert [r.line_no for r in visits.parse_visits(df).collect()] == [2]
+    assert rows_of(visits.malformed_visit_lines(df)) == [("f", 1, 20, twenty)]
+    assert rows_of(visits.visitor_visit_counts(df)) == [("v", "v", "v", 2)]

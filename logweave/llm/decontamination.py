@@ -9,6 +9,7 @@ word by word. A benchmark too large for one set is taken in several blocks.
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -31,11 +32,11 @@ def normal_words(text: str | None) -> list[bytes]:
     return WORD.findall((text or "").encode("utf-8", "surrogatepass").lower())
 
 
-def _rolled(ids: np.ndarray, length: int) -> np.ndarray:
-    """A hash of each run of `length` ids."""
-    total = np.zeros(max(0, len(ids) - length + 1), "u8")
+def _run_hashes(ids: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each run of `length` ids from `starts`."""
+    total = np.zeros(len(starts), "u8")
     for i in range(length):
-        total = (total + ids[i:i + len(total)]) * STEP
+        total = (total + ids[starts + i]) * STEP
     return total ^ (total >> np.uint64(32))
 
 
@@ -50,18 +51,22 @@ class WindowSet:
             length = min(window, len(ids))
             for i in range(len(ids) - length + 1 if ids else 0):
                 self.windows[length][tuple(ids[i:i + length])].add(item_id)
-        self.hashes = {n: np.unique(_rolled(np.array(list(known), "u8").ravel(), n)[::n])
+        self.hashes = {n: np.sort(_run_hashes(np.array(list(known), "u8").ravel(), np.arange(len(known)) * n, n))
                        for n, known in self.windows.items()}
 
     def scan(self, text: str | None, spans: list[int], items: list[str]) -> tuple[int, int, list[str], list[int]]:
         """Word count, hit words, items found and hit stretches [from, to, from, to ...), added to earlier ones."""
         words = normal_words(text)
-        ids = np.fromiter((self.vocabulary.get(w, 0) for w in words), "u8", len(words))
+        ids = np.fromiter(map(self.vocabulary.get, words, repeat(0)), "u8", len(words))
+        strange = np.append(0, np.cumsum(ids == 0))  # words that no item holds
         edges, found = np.zeros(len(words) + 1, "i8"), set(items)
         np.add.at(edges, np.array(spans[::2], "i8"), 1)
         np.add.at(edges, np.array(spans[1::2], "i8"), -1)
         for length, hashes in self.hashes.items():
-            for at in np.flatnonzero(np.isin(_rolled(ids, length), hashes)):
+            starts = np.flatnonzero(strange[length:] == strange[:-length])
+            hashed = _run_hashes(ids, starts, length)
+            near = hashes[np.minimum(np.searchsorted(hashes, hashed), len(hashes) - 1)] == hashed
+            for at in starts[near]:
                 holders = self.windows[length].get(tuple(ids[at:at + length].tolist()))
                 if holders is not None:
                     edges[at] += 1

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: A source's queue is cut into stretches of about this many documents, so that no task sums a whole source.
-STRETCH_ROWS = 50_000
+STRETCH_ROWS = 5_000
 
 
 def word_count(text: Column) -> Column:

@@ -223,7 +223,8 @@ def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80, id_co
                .filter("leader <> last").select("leader", "key").distinct()
                .join(classes, "key").checkpoint())
     parts = (members.groupBy("leader").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_CLASSES), F.ceil(F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("parts")))
+        F.ceil(F.count("*") / BLOCK_CLASSES), F.ceil(F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("parts"))
+             .checkpoint())  # stored, so that the join below can split a leader with many members
     blocks = (members.join(parts, "leader")
               .withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A usable adjacency line: digits, optional spaces, a colon, then digits and spaces only.
-LINE_SHAPE = r"^ *[0-9]+ *:[ 0-9]*$"
+LINE_SHAPE = r"^ *[0-9]+ *:[ 0-9]*\z"
 # Ids of at most 18 digits always fit in BIGINT; longer runs need an exact range check.
 LONG_DIGITS = r"[0-9]{19}"
 

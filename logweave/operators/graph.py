@@ -90,6 +90,11 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
     return ranks.select("id", "rank")
 
 
+def with_lowest(pairs: DataFrame, low: DataFrame) -> DataFrame:
+    """Add to every pair (u, v) the vertex `m` that the stored table `low` names for u."""
+    return pairs.join(low, "u")
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Weakly connected components: (id, component) with component = smallest id in it.
 
@@ -97,8 +102,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     ("Connected Components in MapReduce and Beyond", SoCC 2014), which turn
     every component into a star around its smallest vertex in O(log^2 n)
     rounds. Each rewrite is one grouping (each vertex's smallest neighbour)
-    and one join; a hub's neighbour list is aggregated map-side and its join
-    partition is split by adaptive skew handling. Vertices without edges are
+    and one join. The groupings are stored before they are joined: both sides of
+    the join are then plain shuffles, and Spark splits the partition of a vertex
+    with very many neighbours over several tasks. Vertices without edges are
     their own component.
     """
     checkpoint_root(vertices.sparkSession)
@@ -108,12 +114,12 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     for round_no in range(1, max_rounds + 1):
         # Large star: every neighbour above u re-attaches to u's smallest closed neighbour.
         both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = (both.filter(F.col("v") > F.col("u")).join(low, "u")
-                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        low = _cut(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
+        large = _cut(with_lowest(both.filter(F.col("v") > F.col("u")), low)
+                     .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
         # Small star: u and its lower neighbours all attach to the smallest of them.
-        low2 = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = (large.join(low2, "u").select(F.col("v").alias("u"), "m")
+        low2 = _cut(large.groupBy("u").agg(F.min("v").alias("m")))
+        small = (with_lowest(large, low2).select(F.col("v").alias("u"), "m")
                  .unionByName(low2.select("u", "m"))
                  .filter(F.col("u") != F.col("m"))
                  .select(F.greatest("u", "m").alias("u"), F.least("u", "m").alias("v")).distinct())

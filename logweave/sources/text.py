@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 
 def read_numbered_lines(spark: SparkSession, paths: str | list[str], line_sep: str = "\n",
-                        text_column: str = "line") -> DataFrame:
+                        text_column: str = "line", full_path: bool = False) -> DataFrame:
     """Read text files into (file_name, line_no, <text_column>) with 1-based line numbers per file.
 
+    With `full_path`, file_name is the whole path, which tells files of the same
+    name in several folders apart.
+
     Spark reads a large file as several splits, and packs small files together,
     in no particular order, so line positions are rebuilt from the splits:
     within one split (file, block start) rows keep their file order and their
@@ -34,7 +37,7 @@ def read_numbered_lines(spark: SparkSession, paths: str | list[str], line_sep: s
                                    F.lit(0)))
     return (raw.join(splits.select("file_path", "block_start", "first_row_id", "lines_before"),
                      ["file_path", "block_start"])
-            .select("file_name",
+            .select(F.col("file_path" if full_path else "file_name").alias("file_name"),
                     (F.col("lines_before") + F.col("row_id") - F.col("first_row_id") + 1).alias("line_no"),
                     text_column))
 
@@ -56,10 +59,10 @@ def read_delimited(spark: SparkSession, paths: str | list[str], fields: dict[str
     enough = has_fields(F.col("line"), max(fields.values()) + 1, sep)
     if on_malformed == "drop":
         lines = lines.filter(enough)
-    else:
-        lines = lines.withColumn("line", F.when(enough, F.col("line")).otherwise(
+    else:  # in a filter, where counting lines without reading their fields keeps the check
+        lines = lines.filter(F.when(enough, F.lit(True)).otherwise(
             F.raise_error(F.concat(F.lit("malformed line "), F.col("line_no").cast("string"),
-                                   F.lit(" in "), F.col("file_name")))))
+                                   F.lit(" in "), F.col("file_name"))).cast("boolean")))
     return lines.select("file_name", "line_no", *[field(F.col("line"), i, sep).alias(n) for n, i in fields.items()])
 
 
@@ -79,10 +82,11 @@ def read_visit_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 
 def read_titles(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Title text files as pages(id, title): ids number lines across files in file-name order."""
+    """Title text files as pages(id, title): ids number lines across files in order of their paths."""
     from logweave.operators.numbering import number_across_files
 
-    return number_across_files(read_title_lines(spark, paths)).select("id", "title")
+    lines = read_numbered_lines(spark, paths, text_column="title", full_path=True)
+    return number_across_files(lines).select("id", "title")
 
 
 def read_adjacency(spark: SparkSession, paths: str | list[str]) -> DataFrame:

@@ -8,6 +8,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from logweave.operators.numbering import number_across_files
+from logweave.sources.text import read_titles
+from logweave.functions.adjacency import is_usable_link_line
+from logweave.operators.graph import with_lowest
 from logweave import jobs
 from logweave.operators import relational as R
 from logweave.plans import links, visits
@@ -142,3 +146,58 @@ def test_ingest_writers_split_rows_and_quarantine(spark, odd_dir):
     assert spark.read.parquet(f"{out}/events").count() == messages.count()
     assert (spark.read.parquet(f"{out}/message_quarantine").count()
             == messages.filter("value is null").count() + 10)
+
+
+def _write(folder, files: dict[str, str]) -> None:
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(text)
+
+
+def test_title_files_added_during_a_session_are_numbered(spark, tmp_path):
+    table = str(tmp_path / "title_lines.parquet")
+    lines = lambda name, n: spark.createDataFrame([(name, i + 1, f"{name}{i}") for i in range(n)],
+                                                  "file_name string, line_no bigint, title string")
+    lines("b", 3).write.parquet(table)
+    assert number_across_files(spark.read.parquet(table)).count() == 3
+    lines("a", 2).write.mode("append").parquet(table)
+    lines("c", 1).write.mode("append").parquet(table)
+    got = {r["title"]: r["id"] for r in number_across_files(spark.read.parquet(table)).collect()}
+    assert got == {"a0": 1, "a1": 2, "b0": 3, "b1": 4, "b2": 5, "c0": 6}
+    plan = number_across_files(spark.read.parquet(table))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(file_name" not in plan
+
+
+def test_titles_of_files_with_one_name_in_two_folders(spark, tmp_path):
+    _write(tmp_path, {"x/part-0.txt": "A\nB\n", "y/part-0.txt": "C\nD\n"})
+    got = {r["title"]: r["id"] for r in read_titles(spark, [str(tmp_path / "x"), str(tmp_path / "y")]).collect()}
+    assert got == {"A": 1, "B": 2, "C": 3, "D": 4}
+
+
+def test_counting_delimited_lines_fails_on_a_short_one(spark, tmp_path):
+    _write(tmp_path, {"a.csv": "1,2,3\n4,5\n"})
+    with pytest.raises(Exception, match="malformed line 2"):
+        read_delimited(spark, str(tmp_path), {"third": 2}).count()
+
+
+def test_link_line_ending_in_a_carriage_return_is_unusable(spark):
+    lines = spark.createDataFrame([("1: 2\r",), ("1: 2\n",), ("1: 2 ",)], "line string")
+    assert [r[0] for r in lines.select(is_usable_link_line(F.col("line"))).collect()] == [False, False, True]
+
+
+def test_a_hub_is_joined_in_several_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        star = spark.range(1, 200_001, numPartitions=8).select(F.lit(0).cast("bigint").alias("u"), F.col("id").alias("v"))
+        low = star.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
+        tasks = with_lowest(star, low).select(F.spark_partition_id().alias("task")).distinct().count()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert tasks > 1

@@ -1,10 +1,9 @@
-"""Spark listener events carried as JSON text, parsed with a declared schema."""
+"""Spark listener events carried as JSON text, parsed into declared fields."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # The eleven standard listener event types that event counts always report.
 STANDARD_EVENT_TYPES = (
@@ -26,105 +25,62 @@ APPLICATION_END = "SparkListenerApplicationEnd"
 TASK_START = "SparkListenerTaskStart"
 TASK_END = "SparkListenerTaskEnd"
 
-_CORRUPT = "_corrupt_record"
-
-# Only the fields the queries read; the parser skips everything else.
-EVENT_SCHEMA = T.StructType([
-    T.StructField("Event", T.StringType()),
-    T.StructField("Stage ID", T.LongType()),
-    T.StructField("Task Info", T.StructType([
-        T.StructField("Task ID", T.LongType()),
-        T.StructField("Launch Time", T.LongType()),
-        T.StructField("Finish Time", T.LongType()),
-        T.StructField("Executor ID", T.StringType()),
-        T.StructField("Host", T.StringType()),
-        T.StructField("Failed", T.BooleanType()),
-    ])),
-    T.StructField("Task End Reason", T.StructType([T.StructField("Reason", T.StringType())])),
-    T.StructField("App ID", T.StringType()),
-    T.StructField("App Name", T.StringType()),
-    T.StructField("Timestamp", T.LongType()),
-    T.StructField("User", T.StringType()),
-    T.StructField(_CORRUPT, T.StringType()),
-])
-
-# Flat column name -> path in the parsed struct.
+# Flat column name -> (path in the JSON object, type). Everything else in a message is skipped.
 EVENT_FIELDS = {
-    "event": ("Event",),
-    "stage_id": ("Stage ID",),
-    "task_id": ("Task Info", "Task ID"),
-    "launch_time": ("Task Info", "Launch Time"),
-    "finish_time": ("Task Info", "Finish Time"),
-    "executor_id": ("Task Info", "Executor ID"),
-    "host": ("Task Info", "Host"),
-    "failed": ("Task Info", "Failed"),
-    "end_reason": ("Task End Reason", "Reason"),
-    "app_id": ("App ID",),
-    "app_name": ("App Name",),
-    "app_timestamp": ("Timestamp",),
-    "app_user": ("User",),
+    "event": ('["Event"]', "string"),
+    "stage_id": ('["Stage ID"]', "bigint"),
+    "task_id": ('["Task Info"]["Task ID"]', "bigint"),
+    "launch_time": ('["Task Info"]["Launch Time"]', "bigint"),
+    "finish_time": ('["Task Info"]["Finish Time"]', "bigint"),
+    "executor_id": ('["Task Info"]["Executor ID"]', "string"),
+    "host": ('["Task Info"]["Host"]', "string"),
+    "failed": ('["Task Info"]["Failed"]', "boolean"),
+    "end_reason": ('["Task End Reason"]["Reason"]', "string"),
+    "app_id": ('["App ID"]', "string"),
+    "app_name": ('["App Name"]', "string"),
+    "app_timestamp": ('["Timestamp"]', "bigint"),
+    "app_user": ('["User"]', "string"),
 }
 
 
-def _subschema(schema: T.StructType, paths: list[tuple[str, ...]]) -> T.StructType:
-    fields = []
-    for f in schema.fields:
-        inner = [p[1:] for p in paths if p[0] == f.name]
-        if not inner:
-            continue
-        if isinstance(f.dataType, T.StructType) and all(inner):
-            fields.append(T.StructField(f.name, _subschema(f.dataType, inner)))
-        else:
-            fields.append(f)
-    return T.StructType(fields)
+def event_record(value: Column | str) -> Column:
+    """The message's JSON as a variant, null unless it is valid JSON.
 
-
-def event_record(value: Column | str, columns: list[str] | None = None) -> Column:
-    """The parsed JSON struct holding only the fields behind `columns` (all of EVENT_FIELDS by default).
-
-    A value that is truncated or not a JSON object keeps its text in the
-    corrupt-record field and nulls elsewhere; numbers are read as BIGINT
-    exactly as written.
+    The parser stops after one complete value and ignores what follows, so the
+    text is read as the element of an array: text after the object then makes
+    the whole invalid or gives a second element, which event_fields rejects.
     """
     value = F.col(value) if isinstance(value, str) else value
-    names = list(EVENT_FIELDS) if columns is None else list(columns)
-    schema = _subschema(EVENT_SCHEMA, [EVENT_FIELDS[n] for n in names] + [(_CORRUPT,)])
-    return F.from_json(value, schema, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
 
 
 def event_fields(value: Column | str, record: Column | str, columns: list[str] | None = None) -> list[Column]:
     """Flat columns from a parsed `record` (see event_record), plus `parsed`.
 
-    parsed is false for a null, blank, truncated or non-object value, or one
-    with text after the object, and then every field is null.
+    parsed is false for a value that is null, blank or anything but one JSON
+    object, and then every field is null. A field that is missing or does not
+    fit its type is null on its own; the others keep their values.
     """
     value = F.col(value) if isinstance(value, str) else value
     record = F.col(record) if isinstance(record, str) else record
     names = list(EVENT_FIELDS) if columns is None else list(columns)
-    # The parser accepts text after a complete object ("{...} tail"); one JSON
-    # object must end with its closing brace, so that is checked on the raw text.
-    closed = F.btrim(value, F.lit(" \t\r\n")).endswith("}")
-    parsed = value.isNotNull() & closed & record[_CORRUPT].isNull()
-    out = []
-    for name in names:
-        c = record
-        for part in EVENT_FIELDS[name]:
-            c = c.getField(part)
-        out.append(F.when(parsed, c).alias(name))
-    out.append(parsed.alias("parsed"))
-    return out
+    text = F.btrim(value, F.lit(" \t\r\n"))
+    parsed = F.coalesce(record.isNotNull() & text.startswith("{") & text.endswith("}")
+                        & F.try_variant_get(record, "$[1]", "variant").isNull(), F.lit(False))
+    read = lambda path, kind: F.when(parsed, F.try_variant_get(record, f"$[0]{path}", kind))
+    return [*[read(*EVENT_FIELDS[name]).alias(name) for name in names], parsed.alias("parsed")]
 
 
 def parse_events(df: DataFrame, value: str = "value", columns: list[str] | None = None) -> DataFrame:
     """`df` with flat event columns (see EVENT_FIELDS) and `parsed` added, parsing each value once.
 
-    The parsed struct comes out of a one-element generator, so every field
+    The parsed record comes out of a one-element generator, so every field
     and every later filter on them (say, on the event name) reads that one
     parse: predicates on generated columns cannot be pushed below the
     generator, where they would repeat the JSON parse per condition.
     """
     tmp = "_event_record"
-    with_record = df.select("*", F.explode(F.array(event_record(value, columns))).alias(tmp))
+    with_record = df.select("*", F.explode(F.array(event_record(value))).alias(tmp))
     return with_record.select(*df.columns, *event_fields(value, tmp, columns))
 
 

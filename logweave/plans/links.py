@@ -271,7 +271,7 @@ def link_graph_summary(title_lines: DataFrame, link_lines: DataFrame) -> DataFra
         "pages_without_inlinks": F.count_if((kind == "id") & has(PAGE) & ~has(TARGET)),
         "dangling_targets": F.count_if((kind == "id") & has(TARGET) & ~has(PAGE)),
     }
-    return grouped.agg(*[c.cast("bigint").alias(n) for n, c in figures.items()])
+    return grouped.agg(*[F.coalesce(c, F.lit(0)).cast("bigint").alias(n) for n, c in figures.items()])
 
 
 # ---- the titled graph ---------------------------------------------------------

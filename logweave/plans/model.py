@@ -113,11 +113,12 @@ def task_duration_model(messages: DataFrame, threshold: float = 3.0) -> DataFram
 def holdout_errors(messages: DataFrame, test_share: int = 5) -> dict[str, float]:
     """Mean absolute error of log1p duration on held-out tasks: the model versus one global mean.
 
-    Tasks are split by a hash of their message position (one in `test_share`
-    held out); the model and the global mean are both fitted on the rest.
+    Tasks are split by a hash of application, stage and task id (one in
+    `test_share` held out), so that a replayed message stays on its task's side;
+    the model and the global mean are both fitted on the rest.
     """
     tasks = prepare_tasks(messages)
-    bucket = F.pmod(F.xxhash64("kafka_partition", "msg_offset"), F.lit(test_share))
+    bucket = F.pmod(F.xxhash64("app_id", "stage_id", "task_id"), F.lit(test_share))
     train, test = tasks.filter(bucket != 0), tasks.filter(bucket == 0)
     model = fit(train)
     scored = model.predict(test)

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from logweave.functions.events import parse_events
 from logweave import jobs
 from logweave.plans import listener, reference_sql
 from tests.conftest import duck, rows_of, same_rows
@@ -169,3 +170,18 @@ def test_queries_on_stored_parsed_messages(spark, sf_small):
     for name in PARSED_ONCE:
         fn = getattr(listener, name)
         assert rows_of(fn(stored)) == rows_of(fn(raw)), name
+
+
+def test_only_one_valid_json_object_is_an_event(spark):
+    """Texts made up for the test, each with the event and failed flag it should give."""
+    cases = {
+        '{"Event":"A"} {"Event":"B"}': None, '{"Event":"C"}}': None, "{'Event':'D'}": None, '{"Event":NaN}': None,
+        '{"Event":"A"},{"Event":"B"}': None, '[{"Event":"A"}]': None, "5": None, "": None, '{"Event":"G"': None,
+        '{"Event":"E","Stage ID":"x","Task Info":{"Task ID":7}}': "E", ' {"Event":"F"}\r\n': "F",
+    }
+    messages = spark.createDataFrame([(v,) for v in cases], "value string")
+    got = {r["value"]: r for r in parse_events(messages).collect()}
+    assert {v: r["event"] for v, r in got.items()} == cases
+    assert {v for v, r in got.items() if r["parsed"]} == {v for v, event in cases.items() if event}
+    mistyped = got['{"Event":"E","Stage ID":"x","Task Info":{"Task ID":7}}']
+    assert (mistyped["stage_id"], mistyped["task_id"]) == (None, 7)

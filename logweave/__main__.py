@@ -3,6 +3,7 @@
     python -m logweave list
     python -m logweave ingest visits --input /data/raw --output /data/parsed
     python -m logweave run top_visitors --input /data/raw [--output /data/out/top_visitors] [--show 20]
+    python -m logweave run top_visitors --text visit_log=/exports/*.csv
     python -m logweave run event_type_counts --event-log /spark-events/
     python -m logweave run running_task_count --kafka-servers host:9092 --topic spark-listener-events
     python -m logweave stream stream_event_type_counts --folder /shared/streams/events \\
@@ -10,7 +11,8 @@
          | --log-files /spark-events)
 
 `--input` is a folder holding the raw tables as Parquet (visit_log,
-title_lines, link_lines, listener_messages); listener queries can also read
+title_lines, link_lines, listener_messages); `--text` reads text files instead,
+several paths separated by commas; listener queries can also read
 Spark event-log files or a whole Kafka topic. Results are written as Parquet
 to `--output`, or shown. Stream runners keep their checkpoint, snapshots and
 history under `--folder`, which must be on storage every executor can reach.
@@ -21,11 +23,13 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+from functools import partial
 
 from logweave import jobs
-from logweave.session import build_session
+from logweave.session import build_session, run_folder
 from logweave.plans import links, listener, model, visits
-from logweave.sources.tables import read_table
+from logweave.sources.tables import read_table, table_path
+from logweave.sources.text import read_link_lines, read_numbered_lines, read_visit_lines
 from logweave.sources.messages import read_event_log_files, read_kafka_messages
 from logweave.streaming import listener as live
 from logweave.streaming import visits as live_visits
@@ -65,6 +69,28 @@ def _ingest_events(spark, folder: str, out: str) -> None:
 INGEST = {"visits": _ingest_visits, "pages": _ingest_pages, "links": _ingest_links, "events": _ingest_events}
 
 
+def message_query(name: str):
+    """The plan behind a listener query, as a function of the messages."""
+    if name == "ingest_listener_events":
+        return listener.listener_events
+    return getattr(listener, name, None) or getattr(model, name)
+
+
+TEXT_TABLES = {
+    "visit_log": read_visit_lines,
+    "title_lines": partial(read_numbered_lines, text_column="title", full_path=True),
+    "link_lines": read_link_lines,
+}
+
+
+def tables_from_text(spark, files: dict[str, str]) -> str:
+    """Write the text files of each table as that raw table in a new folder, and return the folder."""
+    folder = run_folder(spark, "raw")
+    for name, paths in files.items():
+        TEXT_TABLES[name](spark, paths.split(",")).write.parquet(table_path(folder, name))
+    return folder
+
+
 def batch_queries() -> dict:
     return {name: fn for name, fn in inspect.getmembers(jobs, inspect.isfunction)
             if not name.startswith("_") and fn.__module__ == jobs.__name__}
@@ -80,6 +106,8 @@ def main(argv: list[str] | None = None) -> int:
     source.add_argument("--input", help="folder with the raw tables as Parquet")
     source.add_argument("--event-log", help="Spark event-log files (listener queries)")
     source.add_argument("--kafka-servers", help="read the whole topic once (listener queries)")
+    source.add_argument("--text", action="append", metavar="TABLE=PATHS",
+                        help="text files of visit_log, title_lines or link_lines; repeat for each table")
     run.add_argument("--topic", help="topic for --kafka-servers")
     run.add_argument("--output", help="write the result here as Parquet")
     run.add_argument("--show", type=int, default=20, help="rows to show when no output is given")
@@ -92,7 +120,7 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--folder", required=True, help="shared folder for checkpoint, snapshots and history")
     stream.add_argument("--kafka-servers")
     stream.add_argument("--topic")
-    stream.add_argument("--starting-offsets", default="latest")
+    stream.add_argument("--starting-offsets", default="earliest", help="where a new stream starts in the topic")
     stream.add_argument("--files", help="folder where message (or visit-log) Parquet files arrive")
     stream.add_argument("--log-files", help="folder where Spark event-log text files arrive")
     stream.add_argument("--trigger-seconds", type=int, default=10)
@@ -116,15 +144,15 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     if args.command == "run":
-        if args.input:
-            result = batch_queries()[args.query](spark, args.input)
+        if args.input or args.text:
+            folder = args.input or tables_from_text(spark, dict(t.split("=", 1) for t in args.text))
+            result = batch_queries()[args.query](spark, folder)
         else:
             if args.event_log:
                 messages = read_event_log_files(spark, args.event_log)
             else:
                 messages = read_kafka_messages(spark, args.kafka_servers, args.topic, "earliest", stream=False)
-            plan = getattr(listener, args.query, None) or getattr(model, args.query)
-            result = plan(messages)
+            result = message_query(args.query)(messages)
         if args.output:
             result.write.mode("overwrite").parquet(args.output)
         else:

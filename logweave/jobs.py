@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logweave.operators import graph
 from logweave.plans import links, listener, model, visits
+from logweave.session import run_folder, stored
 from logweave.sources.tables import read_table
 
 
@@ -21,8 +22,13 @@ def _visit_log(spark: SparkSession, folder: str) -> DataFrame:
 # ---- visitor log ------------------------------------------------------------
 
 def ingest_visit_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Visitor-record lines with at least 21 fields, as named visitor and visitee columns."""
-    return visits.parse_visits(_visit_log(spark, folder))
+    """Write visitor-record lines as named columns, and those too short apart; return the written table.
+
+    Like all ingest jobs, it writes to a new folder under the checkpoint root.
+    """
+    out = run_folder(spark, "visits")
+    visits.write_visits(_visit_log(spark, folder), f"{out}/visits", f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/visits")
 
 
 def malformed_visit_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,13 +112,15 @@ def _link_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_titles(spark: SparkSession, folder: str) -> DataFrame:
-    """Pages (id, title) numbered across title files in file-name order."""
-    return links.number_pages(_titles(spark, folder))
+    """Write pages (id, title), numbered across title files in file-name order; return the written table."""
+    return stored(links.number_pages(_titles(spark, folder)), "pages")
 
 
 def ingest_links(spark: SparkSession, folder: str) -> DataFrame:
-    """One (src, dst) row per target of every usable adjacency line."""
-    return links.links(_link_lines(spark, folder))
+    """Write one (src, dst) row per target of every usable adjacency line, and unusable lines apart."""
+    out = run_folder(spark, "links")
+    links.write_links(_link_lines(spark, folder), f"{out}/links", f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/links")
 
 
 def malformed_link_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,8 +238,10 @@ def _messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_listener_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The flat events table: one row per message with its parsed event fields."""
-    return listener.listener_events(_messages(spark, folder))
+    """Write the flat events table, one row per message, and unparseable messages apart; return the events."""
+    out = run_folder(spark, "events")
+    listener.write_listener_events(_messages(spark, folder), f"{out}/events", f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/events")
 
 
 def malformed_listener_messages(spark: SparkSession, folder: str) -> DataFrame:

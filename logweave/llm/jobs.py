@@ -65,7 +65,7 @@ def site_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix takes whose sources weigh 1, 2, 3 in turn."""
-    return mixing.plan_mix(corpus_table(spark, folder, "documents")).select(
+    return mixing.plan_mix(corpus_table(spark, folder, "documents"), keep=["doc_id"]).select(
         F.col("row.doc_id").alias("doc_id"), "size", "source_size", "target",
         (F.col("size") * F.size("finishes")).alias("taken"))
 

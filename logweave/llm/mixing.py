@@ -45,16 +45,18 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...] = (1, 2, 3), mos
 
 
 def plan_mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_repeats: int = 3, seed: int = 0,
-             id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+             id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+             keep: list[str] | None = None) -> DataFrame:
     """Every row of `docs` as struct `row`, with size, source_size, target and the finish times of its copies.
 
+    `row` has the columns named in `keep`, or all; only these are shuffled.
     `finishes` holds a virtual time for each copy that the mix takes: none if
     the queue reaches its target earlier, up to `most_repeats` otherwise. The
     copy that crosses a target is taken if at least half of it lies before it.
     Null sources form a source of their own; texts without words are taken once.
     """
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 33)  # 31 bits
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(source_col).alias("source"),
+    rows = docs.select(F.struct(*(keep or docs.columns)).alias("row"), F.col(source_col).alias("source"),
                        word_count(F.col(text_col)).alias("size"), draw.alias("draw"), F.col(id_col).alias("id"))
     stretches = 1 + docs.count() // STRETCH_ROWS
     rows = rows.withColumn("stretch", F.shiftright(F.col("draw") * stretches, 31))

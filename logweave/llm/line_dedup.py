@@ -32,7 +32,7 @@ def host_of(url: Column) -> Column:
 def visible_lines(html: Column) -> Column:
     """The text lines of a page, trimmed and without empty ones. Character references stay as written."""
     text = reduce(lambda t, rule: F.regexp_replace(t, rule[0], rule[1]), MARKUP, F.coalesce(html, F.lit("")))
-    return F.filter(F.transform(F.split(text, r"[\r\n]+"), F.trim), lambda line: line != "")
+    return F.filter(F.transform(F.split(text, r"[\r\n]+"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def drop_site_boilerplate(pages: DataFrame, max_share: float = 0.3, min_pages: int = 3, id_col: str = "page_id",

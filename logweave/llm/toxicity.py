@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import BinaryType
 
 from logweave.llm.samples import labelled_texts
 
@@ -55,10 +55,10 @@ class FactorizationMachine:
 
 def informative_terms(rows: list[np.ndarray], labels: np.ndarray, most: int, min_rows: int = 5) -> np.ndarray:
     """The `most` hashes whose presence says most about the label, by the chi-squared statistic."""
-    flat = np.concatenate([*rows, np.zeros(0, "i4")])
-    size = 1 << HASH_BITS
-    seen = np.bincount(flat, minlength=size)
-    toxic = np.bincount(flat, np.repeat(labels, [len(r) for r in rows]), minlength=size)
+    seen, toxic = np.zeros(1 << HASH_BITS), np.zeros(1 << HASH_BITS)
+    for row, label in zip(rows, labels):
+        seen[row] += 1
+        toxic[row] += label
     n, rate = len(rows), labels.mean()
     gap = (toxic - seen * rate) ** 2 / np.maximum(seen * rate * (1 - rate) * (1 - seen / (n + 1)), 1e-9)
     gap[seen < min_rows] = 0
@@ -95,9 +95,10 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, terms: int = 1_000, rank: in
     return FactorizationMachine(known, float(bias), table[:, 0].astype("f8"), table[:, 1:].astype("f8"))
 
 
-@F.pandas_udf(ArrayType(IntegerType()))
+@F.pandas_udf(BinaryType())
 def _hashed(texts: pd.Series) -> pd.Series:
-    return pd.Series([term_hashes(t) for t in texts], dtype=object)
+    """Hashes as bytes, which the driver holds without an object for each number."""
+    return pd.Series([term_hashes(t).tobytes() for t in texts], dtype=object)
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", sample_rows: int = 10_000,
@@ -108,8 +109,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic",
     Without labels of both kinds, every text gets the labels' mean.
     """
     rows = (labelled_texts(docs, labels, label_col, sample_rows, id_col, text_col)
-            .select(_hashed("text").alias("terms"), "label").toPandas())
-    return fit([np.array(t, "i4") for t in rows["terms"]], rows["label"].to_numpy("f8"))
+            .select(_hashed("text").alias("terms"), "label").collect())
+    return fit([np.frombuffer(r["terms"], "i4") for r in rows], np.array([r["label"] for r in rows], "f8"))
 
 
 def toxicity_score(docs: DataFrame, model: FactorizationMachine, text_col: str = "text") -> Column:

@@ -49,7 +49,8 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
     n = vertices.count()
     if n == 0:
         return vertices.select("id", F.lit(None).cast("double").alias("rank"))
-    out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out")).checkpoint(eager=True)
+    edges = _cut(edges.select("src", "dst"))  # read twice below; deriving them is the caller's costly part
+    out_deg = _cut(edges.groupBy("src").agg(F.count(F.lit(1)).alias("out")))
     partitions = int(vertices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     total_edges = out_deg.agg(F.coalesce(F.sum("out"), F.lit(0))).first()[0]
     chunk = max(1, -(-total_edges // (partitions * chunks_per_partition)))

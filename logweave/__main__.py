@@ -42,6 +42,7 @@ STREAMS = {
     "stream_average_task_duration": live.stream_average_task_duration,
     "stream_tasks_longer_than_average": live.stream_tasks_longer_than_average,
     "stream_task_end_counts_per_minute": live.stream_task_end_counts_per_minute,
+    "stream_task_time_per_user": live.stream_task_time_per_user,
     "stream_message_counts_per_application": live.stream_message_counts_per_application,
     "stream_task_end_history": live.stream_task_end_history,
     "stream_ingest_listener_events": live.stream_ingest_listener_events,
@@ -126,6 +127,8 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--trigger-seconds", type=int, default=10)
     stream.add_argument("--state-partitions", type=int,
                         help="state-store partitions, fixed at the stream's first start")
+    stream.add_argument("--keep-snapshots", type=int,
+                        help="snapshots of this run to keep, at least 2 (queries that publish snapshots)")
     stream.add_argument("--available-now", action="store_true", help="process what is there, then stop")
     for p in (run, ingest, stream):
         p.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
@@ -170,6 +173,8 @@ def main(argv: list[str] | None = None) -> int:
         source = read_message_files(spark, args.files)
     trigger = {"availableNow": True} if args.available_now else {"processingTime": f"{args.trigger_seconds} seconds"}
     options = {"state_partitions": args.state_partitions} if args.state_partitions else {}
+    if args.keep_snapshots:
+        options["keep"] = args.keep_snapshots
     started = runner(source, args.folder, trigger=trigger, **options)
     query = getattr(started, "query", started)
     query.awaitTermination()

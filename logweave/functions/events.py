@@ -24,6 +24,10 @@ APPLICATION_START = "SparkListenerApplicationStart"
 APPLICATION_END = "SparkListenerApplicationEnd"
 TASK_START = "SparkListenerTaskStart"
 TASK_END = "SparkListenerTaskEnd"
+JOB_START = "SparkListenerJobStart"
+JOB_END = "SparkListenerJobEnd"
+EXECUTOR_ADDED = "SparkListenerExecutorAdded"
+EXECUTOR_REMOVED = "SparkListenerExecutorRemoved"
 
 # Flat column name -> (path in the JSON object, type). Everything else in a message is skipped.
 EVENT_FIELDS = {
@@ -40,6 +44,12 @@ EVENT_FIELDS = {
     "app_name": ('["App Name"]', "string"),
     "app_timestamp": ('["Timestamp"]', "bigint"),
     "app_user": ('["User"]', "string"),
+    "named_executor_id": ('["Executor ID"]', "string"),
+    "total_cores": ('["Executor Info"]["Total Cores"]', "bigint"),
+    "job_id": ('["Job ID"]', "bigint"),
+    "job_stage_ids": ('["Stage IDs"]', "array<bigint>"),
+    "submission_time": ('["Submission Time"]', "bigint"),
+    "completion_time": ('["Completion Time"]', "bigint"),
 }
 
 

@@ -96,6 +96,16 @@ def approx_top_visitees(spark: SparkSession, folder: str) -> DataFrame:
     return visits.approx_top_visitees(_visit_log(spark, folder))
 
 
+def visitee_daily_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits per visitee and arrival day."""
+    return visits.visitee_daily_visits(_visit_log(spark, folder))
+
+
+def peak_visitors_inside_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The most visitors inside at the same time on each day."""
+    return visits.peak_visitors_inside_per_day(_visit_log(spark, folder))
+
+
 def duplicate_visit_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Visitor-record lines that occur more than once, with their first occurrence."""
     return visits.duplicate_visit_lines(_visit_log(spark, folder))
@@ -225,6 +235,11 @@ def weakly_connected_components(spark: SparkSession, folder: str) -> DataFrame:
     return graph.connected_components(vertices, edges)
 
 
+def related_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """For every page, the ten pages most often linked together with it."""
+    return links.related_pages(_titles(spark, folder), _link_lines(spark, folder))
+
+
 def hop_distance_from_first_page(spark: SparkSession, folder: str) -> DataFrame:
     """Fewest link hops from page 1 to every page reachable from it."""
     vertices, edges = links.titled_graph(_titles(spark, folder), _link_lines(spark, folder))
@@ -324,6 +339,21 @@ def executor_host_task_summary(spark: SparkSession, folder: str) -> DataFrame:
     return listener.executor_host_task_summary(_messages(spark, folder))
 
 
+def task_time_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Task ends and total task time of the applications that each user started."""
+    return listener.task_time_per_user(_messages(spark, folder))
+
+
+def executor_utilization(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each executor's core time that was spent running tasks."""
+    return listener.executor_utilization(_messages(spark, folder))
+
+
+def job_task_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Run time of every job, and the tasks, failures and task time of its stages."""
+    return listener.job_task_summary(_messages(spark, folder))
+
+
 def approx_task_duration_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile task durations."""
     return listener.approx_task_duration_percentiles(_messages(spark, folder))

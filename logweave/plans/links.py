@@ -16,12 +16,13 @@ keys. Anti joins run against deduplicated id sets.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.adjacency import is_usable_link_line, link_source, link_targets
 from logweave.operators.numbering import number_across_files
 from logweave.operators.relational import top_k
+from logweave.session import stored
 
 # ---- pages ------------------------------------------------------------------
 
@@ -284,3 +285,30 @@ def titled_graph(title_lines: DataFrame, link_lines: DataFrame) -> tuple[DataFra
              .join(pages.select(F.col("id").alias("dst")), "dst", "left_semi")
              .select("src", "dst"))
     return pages, edges
+
+
+def related_pages(title_lines: DataFrame, link_lines: DataFrame, k: int = 10) -> DataFrame:
+    """For every page, the k others most alike in who links to them: id, related_id, rank, common_sources, similarity.
+
+    The similarity of two pages is the number of pages linking to both over the
+    number linking to either; ties go to the smaller id. Links are stored once
+    and joined with themselves on the linking page, each pair in one direction;
+    Spark can split the partition of a page with very many links. Pairs are
+    counted within tasks before they are shuffled.
+    """
+    _, edges = titled_graph(title_lines, link_lines)
+    edges = stored(edges, "links")
+    sources = edges.groupBy("dst").agg(F.count(F.lit(1)).alias("n"))
+    others = edges.select("src", F.col("dst").alias("b"))
+    pairs = (edges.select("src", F.col("dst").alias("a")).join(others, "src").filter(F.col("a") < F.col("b"))
+             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("common")))
+    either = F.col("of_a") + F.col("of_b") - F.col("common")
+    scored = (pairs.join(sources.select(F.col("dst").alias("a"), F.col("n").alias("of_a")), "a")
+              .join(sources.select(F.col("dst").alias("b"), F.col("n").alias("of_b")), "b")
+              .select("a", "b", "common", (F.col("common") / either).alias("similarity")))
+    both_ways = scored.select(F.inline(F.array(*[
+        F.struct(F.col(a).alias("id"), F.col(b).alias("related_id"), "common", "similarity")
+        for a, b in (("a", "b"), ("b", "a"))])))
+    best = Window.partitionBy("id").orderBy(F.col("similarity").desc(), "related_id")
+    return (both_ways.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+            .select("id", "related_id", "rank", F.col("common").alias("common_sources"), "similarity"))

@@ -17,12 +17,12 @@ figures use the aggregated (small) side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.events import (
-    APPLICATION_END, APPLICATION_START, STANDARD_EVENT_TYPES, TASK_END, TASK_START, mentions_any,
-    parse_events)
+    APPLICATION_END, APPLICATION_START, EXECUTOR_ADDED, EXECUTOR_REMOVED, JOB_END, JOB_START, STANDARD_EVENT_TYPES,
+    TASK_END, TASK_START, mentions_any, parse_events)
 from logweave.operators.relational import above_average, fill_missing_counts, truncated_mean
 
 QUANTILE_ACCURACY = 10000
@@ -237,6 +237,106 @@ def application_runtimes(messages: DataFrame) -> DataFrame:
                     (F.col("end_ms") - F.col("s.ts")).alias("duration_ms")))
 
 
+def task_time_by_application(messages: DataFrame) -> DataFrame:
+    """Per application: its task ends and their total time, and `first`, its earliest start with the user.
+
+    Starts are keyed by their App ID and task ends by their message key, so a
+    start claims its application's tasks wherever it stands among them. Works on
+    a batch or, as a running aggregation, on a stream.
+    """
+    events = parse_messages(messages, ["event", "app_id", "app_user", "app_timestamp", "launch_time", "finish_time"],
+                            only=(APPLICATION_START, TASK_END))
+    is_start = F.col("event") == APPLICATION_START
+    start = F.struct(F.col("app_timestamp").isNull().alias("undated"), F.col("app_timestamp").alias("ts"),
+                     F.col("app_user").isNull().alias("unnamed"), F.col("app_user").alias("user"))
+    return (events.filter(~is_start | F.col("app_id").isNotNull())
+            .groupBy(F.when(is_start, F.col("app_id")).otherwise(F.col("msg_key")).alias("app"))
+            .agg(F.min(F.when(is_start, start)).alias("first"), F.count_if(~is_start).alias("task_ends"),
+                 F.sum(F.when(~is_start, F.col("finish_time") - F.col("launch_time"))).alias("total_ms")))
+
+
+def charge_users(applications: DataFrame) -> DataFrame:
+    """Sum task_time_by_application by user; applications without a known user share a null one."""
+    return (applications.filter(F.col("task_ends") > 0).groupBy(F.col("first.user").alias("app_user"))
+            .agg(F.sum("task_ends").alias("task_ends"),
+                 F.coalesce(F.sum("total_ms"), F.lit(0)).cast("bigint").alias("total_duration_ms")))
+
+
+def task_time_per_user(messages: DataFrame) -> DataFrame:
+    """Task ends and total task time of the applications that each user started."""
+    return charge_users(task_time_by_application(messages))
+
+
+def executor_utilization(messages: DataFrame) -> DataFrame:
+    """Per announced executor: when it ran, its cores, and the share of its core time spent on tasks.
+
+    An executor runs until it is removed, else until its application ends, else
+    until the application's last task ends. One grouping per executor reads the
+    messages once; the application's own figures are then spread over its
+    executors' rows. The share is null unless the executor had core time.
+    """
+    events = (parse_messages(messages, ["event", "named_executor_id", "total_cores", "app_timestamp", "executor_id",
+                                        "launch_time", "finish_time"],
+                             only=(EXECUTOR_ADDED, EXECUTOR_REMOVED, APPLICATION_END, TASK_END))
+              .filter(F.col("msg_key").isNotNull()))
+    of = lambda event, column: F.when(F.col("event") == event, F.col(column))
+    busy = F.col("finish_time") - F.col("launch_time")
+    executor = F.coalesce(of(EXECUTOR_ADDED, "named_executor_id"), of(EXECUTOR_REMOVED, "named_executor_id"),
+                          of(TASK_END, "executor_id"))
+    per_executor = events.groupBy(F.col("msg_key").alias("app_id"), executor.alias("executor_id")).agg(
+        F.count_if(F.col("event") == EXECUTOR_ADDED).alias("added"),
+        F.min(of(EXECUTOR_ADDED, "app_timestamp")).alias("added_ms"),
+        F.max(of(EXECUTOR_ADDED, "total_cores")).alias("cores"),
+        F.min(of(EXECUTOR_REMOVED, "app_timestamp")).alias("removed_ms"),
+        F.max(of(APPLICATION_END, "app_timestamp")).alias("app_end_ms"),
+        F.max(of(TASK_END, "finish_time")).alias("last_finish_ms"),
+        F.coalesce(F.sum(F.when(F.col("event") == TASK_END, busy)), F.lit(0)).alias("busy_ms"))
+    app = Window.partitionBy("app_id")
+    timed = per_executor.withColumn("end_ms", F.coalesce(
+        "removed_ms", F.max("app_end_ms").over(app), F.max("last_finish_ms").over(app)))
+    core_ms = F.col("cores").cast("double") * (F.col("end_ms") - F.col("added_ms"))
+    return (timed.filter(F.col("executor_id").isNotNull() & (F.col("added") > 0))
+            .select("app_id", "executor_id", "added_ms", "end_ms", "cores", "busy_ms",
+                    F.when(core_ms > 0, F.col("busy_ms") / core_ms).alias("utilization")))
+
+
+def job_task_summary(messages: DataFrame) -> DataFrame:
+    """Per started job: its run time, and the tasks, failures and task time of all stages it lists.
+
+    Task ends are summed per stage before they meet the jobs, so the join pairs
+    one row per stage with each job that lists it.
+    """
+    jobs = (parse_messages(messages, ["event", "job_id", "job_stage_ids", "submission_time", "completion_time"],
+                           only=(JOB_START, JOB_END))
+            .filter(F.col("msg_key").isNotNull() & F.col("job_id").isNotNull()))
+    started = F.col("event") == JOB_START
+    listed = (jobs.select(F.col("msg_key").alias("app_id"), "job_id", started.alias("started"),
+                          F.when(started, F.col("submission_time")).alias("submitted"),
+                          F.when(~started, F.col("completion_time")).alias("completed"),
+                          F.explode_outer(F.when(started, F.col("job_stage_ids"))).alias("stage_id"))
+              .groupBy("app_id", "job_id", "stage_id")
+              .agg(F.max("started").alias("started"), F.min("submitted").alias("submitted"),
+                   F.max("completed").alias("completed")))
+    per_stage = stage_task_totals(messages)
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0)).cast("bigint").alias(column)
+    return (listed.join(per_stage, ["app_id", "stage_id"], "left").groupBy("app_id", "job_id")
+            .agg(F.max("started").alias("started"), F.min("submitted").alias("submitted_ms"),
+                 F.max("completed").alias("completed_ms"), F.count("stage_id").alias("stages"),
+                 total("task_ends"), total("failed_tasks"), total("task_time_ms"))
+            .filter("started")
+            .select("app_id", "job_id", "submitted_ms", "completed_ms",
+                    (F.col("completed_ms") - F.col("submitted_ms")).alias("duration_ms"),
+                    "stages", "task_ends", "failed_tasks", "task_time_ms"))
+
+
+def stage_task_totals(messages: DataFrame) -> DataFrame:
+    """Task ends, failures and total task time per (application, stage)."""
+    ends = task_ends(messages).filter(F.col("msg_key").isNotNull() & F.col("stage_id").isNotNull())
+    return ends.groupBy(F.col("msg_key").alias("app_id"), "stage_id").agg(
+        F.count(F.lit(1)).alias("task_ends"), F.count_if(F.col("failed")).alias("failed_tasks"),
+        F.sum("duration_ms").alias("task_time_ms"))
+
+
 def task_end_counts_per_minute(messages: DataFrame) -> DataFrame:
     """Task ends per UTC minute of their finish time (ends without a finish time left out)."""
     ends = task_ends(messages).filter(F.col("finish_time").isNotNull())

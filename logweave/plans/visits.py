@@ -18,7 +18,7 @@ from functools import reduce
 from typing import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.fields import field, field_count, has_fields
@@ -226,6 +226,74 @@ def approx_top_visitees(visit_log: DataFrame, share: float = 0.01, counters: int
                    .select(*VISITEE, F.col("cnt").cast("double").alias("est_cnt")), SHORT_VISITEE)
 
 
+# ---- visits over time ---------------------------------------------------------
+
+ARRIVAL, DEPARTURE = 6, 8
+
+#: M/D/YYYY H:MM with a time from 0:00 to 23:59; whether the date exists is checked separately.
+VISIT_TIME = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4} ([01]?[0-9]|2[0-3]):[0-5][0-9]\z"
+
+MINUTES_A_DAY = 24 * 60
+
+
+def visit_day(text: Column) -> Column:
+    """The date of a visit time, null unless the whole text reads M/D/YYYY H:MM and the date exists."""
+    part = lambda i: F.split_part(F.substring_index(text, " ", 1), F.lit("/"), F.lit(i))
+    return F.when(text.rlike(VISIT_TIME), F.concat_ws("-", part(3), part(1), part(2)).try_cast("date"))
+
+
+def visit_minute(text: Column) -> Column:
+    """Minutes from 1970-01-01 0:00 to a visit time, in local time without clock changes; null if unusable."""
+    clock = F.substring_index(text, " ", -1)
+    of_day = (F.substring_index(clock, ":", 1).try_cast("bigint") * 60 + F.substring_index(clock, ":", -1).try_cast("bigint"))
+    return F.unix_date(visit_day(text)).cast("bigint") * MINUTES_A_DAY + of_day
+
+
+def visitee_daily_visits(visit_log: DataFrame) -> DataFrame:
+    """Visits per exact visitee name and arrival day; lines without a usable arrival time share a null day."""
+    visits = pick_fields(visit_log, {**VISITEE_FIELDS, "arrival": ARRIVAL}, VISIT_MIN_FIELDS)
+    dated = visits.select(*VISITEE, visit_day(F.col("arrival")).alias("arrival_day"))
+    return _rename(count_by(dated, [*VISITEE, "arrival_day"], "visits"), SHORT_VISITEE)
+
+
+def peak_visitors_inside_per_day(visit_log: DataFrame) -> DataFrame:
+    """The most visitors inside in any one minute of each day that had anyone inside.
+
+    A visitor is inside from the minute of arrival until before the minute of
+    departure. Arrivals and departures are first summed per minute, so a day has
+    at most 1,440 rows however many visitors came, and days are swept side by
+    side. Only the number of visitors who stay over midnight passes from day to
+    day, over a table of one row for each calendar day.
+    """
+    stays = (pick_fields(visit_log, {"arrival": ARRIVAL, "departure": DEPARTURE}, DEPARTURE + 1)
+             .select(visit_minute(F.col("arrival")).alias("start"), visit_minute(F.col("departure")).alias("end"))
+             .filter(F.col("end") > F.col("start")))
+    changes = (stays.select(F.explode(F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("step")),
+                                              F.struct(F.col("end").alias("at"), F.lit(-1).alias("step")))).alias("c"))
+               .groupBy("c.at").agg(F.sum("c.step").alias("step"))
+               .withColumn("day", F.floor(F.col("at") / MINUTES_A_DAY).cast("int")))
+
+    so_far = Window.partitionBy("day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    days = (changes.withColumn("inside", F.sum("step").over(so_far)).groupBy("day")
+            .agg(F.sum("step").alias("net"), F.max("inside").alias("rise"),
+                 (F.min("at") % MINUTES_A_DAY == 0).alias("from_midnight")))
+    by_day = Window.orderBy("day")
+    days = days.withColumns({
+        "overnight": F.sum("net").over(by_day.rowsBetween(Window.unboundedPreceding, 0)),
+        "next_day": F.lead("day").over(by_day)})
+    before = F.col("overnight") - F.col("net")
+    peak = before + F.when(F.col("from_midnight"), F.col("rise")).otherwise(F.greatest("rise", F.lit(0)))
+    # Days on which nobody came or went still hold those who stayed.
+    quiet = F.when((F.col("overnight") > 0) & (F.col("next_day") > F.col("day") + 1),
+                   F.sequence(F.col("day") + 1, F.col("next_day") - 1))
+    found = (days.select("day", peak.alias("peak_visitors"))
+             .unionByName(days.select(F.explode(quiet).alias("day"), F.col("overnight").alias("peak_visitors"))))
+    return (found.filter(F.col("peak_visitors") > 0)
+            .select(F.date_from_unix_date("day").alias("day"), "peak_visitors"))
+
+
+# ---- repeated lines -------------------------------------------------------------
+
 def duplicate_visit_lines(visit_log: DataFrame) -> DataFrame:
     """Line texts occurring more than once, with copies and the first occurrence by (file, line)."""
     first = F.min(F.struct("file_name", "line_no"))

@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 
 from logweave.functions.events import APPLICATION_START, STANDARD_EVENT_TYPES, TASK_END, TASK_START
 from logweave.operators.relational import fill_missing_counts, truncated_mean
-from logweave.plans.listener import listener_events, malformed_listener_messages, parse_messages, task_ends
+from logweave.plans.listener import (
+    charge_users, listener_events, malformed_listener_messages, parse_messages, task_ends, task_time_by_application)
 from logweave.streaming.runner import running_counts, start_snapshots, start_with_partitions
 from logweave.streaming.snapshots import SnapshotFolder, StreamRun
 from logweave.streaming.state import fold_state_by_key, partial_counts
@@ -29,29 +30,29 @@ def _one_row(spark, schema: str, values: tuple) -> DataFrame:
 
 
 def stream_application_count(messages: DataFrame, folder: str, trigger: dict | None = None,
-                             state_partitions: int | None = None) -> StreamRun:
+                             state_partitions: int | None = None, keep: int | None = None) -> StreamRun:
     """Running num_apps: messages whose event is exactly the application start."""
     spark = messages.sparkSession
     counts = (parse_messages(messages, ["event"], only=(APPLICATION_START,))
               .agg(F.count(F.lit(1)).alias("num_apps")))
     return start_snapshots(counts, folder, lambda batch, _: batch.select(F.col("num_apps").cast("bigint")),
                            initial=_one_row(spark, "num_apps long", (0,)),
-                           trigger=trigger, state_partitions=state_partitions)
+                           trigger=trigger, state_partitions=state_partitions, keep=keep)
 
 
 def stream_event_type_counts(messages: DataFrame, folder: str, trigger: dict | None = None,
-                             state_partitions: int | None = None) -> StreamRun:
+                             state_partitions: int | None = None, keep: int | None = None) -> StreamRun:
     """Running counts per event type; the eleven standard types are shown at zero until seen."""
     spark = messages.sparkSession
     counts = running_counts(parse_messages(messages, ["event"]), ["event"])
     empty = spark.createDataFrame([], "event string, cnt long")
     return start_snapshots(counts, folder, lambda batch, _: fill_missing_counts(batch, "event", STANDARD_EVENT_TYPES),
                            initial=fill_missing_counts(empty, "event", STANDARD_EVENT_TYPES),
-                           trigger=trigger, state_partitions=state_partitions)
+                           trigger=trigger, state_partitions=state_partitions, keep=keep)
 
 
 def stream_running_task_count(messages: DataFrame, folder: str, trigger: dict | None = None,
-                              state_partitions: int | None = None) -> StreamRun:
+                              state_partitions: int | None = None, keep: int | None = None) -> StreamRun:
     """Running task starts minus task ends; both totals are kept in state."""
     spark = messages.sparkSession
     totals = (parse_messages(messages, ["event"], only=(TASK_START, TASK_END))
@@ -60,22 +61,22 @@ def stream_running_task_count(messages: DataFrame, folder: str, trigger: dict |
     return start_snapshots(totals, folder,
                            lambda batch, _: batch.select((F.col("starts") - F.col("ends")).alias("running_tasks")),
                            initial=_one_row(spark, "running_tasks long", (0,)),
-                           trigger=trigger, state_partitions=state_partitions)
+                           trigger=trigger, state_partitions=state_partitions, keep=keep)
 
 
 def stream_average_task_duration(messages: DataFrame, folder: str, trigger: dict | None = None,
-                                 state_partitions: int | None = None) -> StreamRun:
+                                 state_partitions: int | None = None, keep: int | None = None) -> StreamRun:
     """Running truncated mean task duration; sum and count are kept in state."""
     spark = messages.sparkSession
     totals = task_ends(messages).agg(F.sum("duration_ms").alias("total"), F.count("duration_ms").alias("n"))
     mean = truncated_mean(F.col("total"), F.col("n"), F.lit(0).cast("bigint")).alias("avg_duration_ms")
     return start_snapshots(totals, folder, lambda batch, _: batch.select(mean),
                            initial=_one_row(spark, "avg_duration_ms long", (0,)),
-                           trigger=trigger, state_partitions=state_partitions)
+                           trigger=trigger, state_partitions=state_partitions, keep=keep)
 
 
 def stream_task_end_counts_per_minute(messages: DataFrame, folder: str, trigger: dict | None = None,
-                                      state_partitions: int | None = None) -> StreamRun:
+                                      state_partitions: int | None = None, keep: int | None = None) -> StreamRun:
     """Task ends per UTC minute of finish time; without a watermark, late ends always count."""
     spark = messages.sparkSession
     ends = task_ends(messages).filter(F.col("finish_time").isNotNull())
@@ -84,11 +85,25 @@ def stream_task_end_counts_per_minute(messages: DataFrame, folder: str, trigger:
     return start_snapshots(counts, folder,
                            lambda batch, _: batch.select(F.col("w.start").alias("window_start"), "task_ends"),
                            initial=spark.createDataFrame([], "window_start timestamp, task_ends long"),
-                           trigger=trigger, state_partitions=state_partitions)
+                           trigger=trigger, state_partitions=state_partitions, keep=keep)
+
+
+def stream_task_time_per_user(messages: DataFrame, folder: str, trigger: dict | None = None,
+                              state_partitions: int | None = None, keep: int | None = 2) -> StreamRun:
+    """Task ends and task time charged to the users whose applications caused them.
+
+    State holds one row per application, with its earliest start and its totals,
+    so a start that arrives late moves all earlier task time to its user.
+    Superseded snapshots are removed unless `keep` is None.
+    """
+    return start_snapshots(task_time_by_application(messages), folder, lambda batch, _: charge_users(batch),
+                           initial=messages.sparkSession.createDataFrame(
+                               [], "app_user string, task_ends long, total_duration_ms long"),
+                           trigger=trigger, state_partitions=state_partitions, keep=keep)
 
 
 def stream_message_counts_per_application(messages: DataFrame, folder: str, trigger: dict | None = None,
-                                          state_partitions: int | None = None) -> StreamRun:
+                                          state_partitions: int | None = None, keep: int | None = None) -> StreamRun:
     """Running message totals per msg_key, kept as custom per-key state.
 
     Messages are counted per key inside each task first, so the state
@@ -119,7 +134,7 @@ def stream_message_counts_per_application(messages: DataFrame, folder: str, trig
 
     return start_snapshots(folded, folder, merge, output_mode="update",
                            initial=spark.createDataFrame([], "msg_key string, messages long"),
-                           trigger=trigger, state_partitions=state_partitions)
+                           trigger=trigger, state_partitions=state_partitions, keep=keep)
 
 
 # ---- history-backed queries -----------------------------------------------------
@@ -160,7 +175,7 @@ def stream_task_end_history(messages: DataFrame, folder: str, trigger: dict | No
 
 
 def stream_tasks_longer_than_average(messages: DataFrame, folder: str, trigger: dict | None = None,
-                                     state_partitions: int | None = None) -> StreamRun:
+                                     state_partitions: int | None = None, keep: int | None = None) -> StreamRun:
     """After each micro-batch, publish every archived task end slower than the current mean.
 
     Task ends are archived first (one history partition per micro-batch,
@@ -173,7 +188,7 @@ def stream_tasks_longer_than_average(messages: DataFrame, folder: str, trigger:
     """
     spark = messages.sparkSession
     root = folder.rstrip("/")
-    means = SnapshotFolder(spark, f"{root}/mean")
+    means = SnapshotFolder(spark, f"{root}/mean", keep)
     schema = "avg_duration_ms long, total_ms long, ended_tasks long"
     empty = spark.createDataFrame([], "stage_id long, task_id long, launch_time long, duration_ms long")
     if means.latest_version() is None:
@@ -194,7 +209,7 @@ def stream_tasks_longer_than_average(messages: DataFrame, folder: str, trigger:
                 .select("stage_id", "task_id", "launch_time", "duration_ms"))
 
     return start_snapshots(messages, root, snapshot, output_mode="append", initial=empty,
-    trigger=trigger, state_partitions=state_partitions)
+                           trigger=trigger, state_partitions=state_partitions, keep=keep)
 
 
 def stream_ingest_listener_events(messages: DataFrame, folder: str, trigger: dict | None = None,

@@ -15,7 +15,7 @@ DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 def start_snapshots(stream: DataFrame, folder: str, to_snapshot: Callable[[DataFrame, int], DataFrame],
                     output_mode: str = "complete", initial: DataFrame | None = None,
                     trigger: dict | None = None, name: str | None = None,
-                    state_partitions: int | None = None) -> StreamRun:
+                    state_partitions: int | None = None, keep: int | None = None) -> StreamRun:
     """Run `stream` with its checkpoint in <folder>/checkpoint and snapshots in <folder>.
 
     `to_snapshot(batch, batch_id)` turns the sink's micro-batch (the whole
@@ -26,9 +26,10 @@ def start_snapshots(stream: DataFrame, folder: str, to_snapshot: Callable[[DataF
     {"availableNow": True} processes what is there and stops).
     `state_partitions` sets the number of state-store partitions, which a
     query fixes at its first start (default: spark.sql.shuffle.partitions);
-    size it to the cluster's cores and the number of keys.
+    size it to the cluster's cores and the number of keys. `keep` limits how
+    many snapshots of this run stay on disk (default: all; see SnapshotFolder).
     """
-    snapshots = SnapshotFolder(stream.sparkSession, folder)
+    snapshots = SnapshotFolder(stream.sparkSession, folder, keep)
     if initial is not None and snapshots.latest_version() is None:
         snapshots.publish(initial, 0)
 

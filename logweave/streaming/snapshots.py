@@ -5,6 +5,10 @@ committed is <n> appended to the tiny <root>/published table. Readers take the
 largest published version, so they never see a half-written snapshot, and the
 last one stays readable while a stream is idle. Re-publishing a version (a
 replayed micro-batch) overwrites that version's folder with the same content.
+
+With `keep`, a run removes the versions that it published itself once `keep`
+newer ones exist, so the latest and the one before it always stay readable.
+Versions of earlier runs are left alone.
 """
 
 from __future__ import annotations
@@ -18,9 +22,13 @@ from pyspark.sql.utils import AnalysisException
 
 
 class SnapshotFolder:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keep: int | None = None):
+        if keep is not None and keep < 2:
+            raise ValueError("keep at least two snapshots: a reader or the next micro-batch may still use the older one")
         self.spark = spark
         self.root = root.rstrip("/")
+        self.keep = keep
+        self._own: list[int] = []  # versions that this run made and has not removed
 
     def _version_path(self, version: int) -> str:
         return f"{self.root}/snapshots/v={version}"
@@ -29,6 +37,14 @@ class SnapshotFolder:
         df.write.mode("overwrite").parquet(self._version_path(version))
         (self.spark.createDataFrame([(version,)], "v long")
          .write.mode("append").parquet(f"{self.root}/published"))
+        if self.keep:
+            self._own = [v for v in self._own if v != version] + [version]
+            while len(self._own) > self.keep:
+                self._remove(self._own.pop(0))
+
+    def _remove(self, version: int) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self._version_path(version))
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
     def latest_version(self) -> int | None:
         try:

@@ -12,7 +12,7 @@ from logweave.streaming.snapshots import StreamRun
 
 
 def stream_top_visitees(lines: DataFrame, folder: str, k: int = 10, trigger: dict | None = None,
-                        state_partitions: int | None = None) -> StreamRun:
+                        state_partitions: int | None = None, keep: int | None = None) -> StreamRun:
     """Running counts per exact visitee in streaming state; each snapshot is the current top k.
 
     The count is a streaming aggregation with a partial step per task, so the
@@ -28,4 +28,4 @@ def stream_top_visitees(lines: DataFrame, folder: str, k: int = 10, trigger: dic
 
     return start_snapshots(counts, folder, snapshot,
                            initial=spark.createDataFrame([], "last_name string, first_name string, cnt long"),
-                           trigger=trigger, state_partitions=state_partitions)
+                           trigger=trigger, state_partitions=state_partitions, keep=keep)

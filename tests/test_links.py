@@ -50,6 +50,14 @@ def test_anti_joins(title_lines, link_lines):
     assert rows_of(links.isolated_pages(title_lines, link_lines)) == [(6, "Zeta")]
 
 
+def test_related_pages(spark, title_lines):
+    lines = [("l.txt", i, line) for i, line in enumerate(["1: 2 3 4", "2: 3 2", "5: 3 4 4", "6: 99 3"])]
+    table = spark.createDataFrame(lines, "file_name string, line_no long, line string")
+    got = [r[:4] + (round(r[4], 3),) for r in rows_of(links.related_pages(title_lines, table, k=2))]
+    assert got == [(2, 3, 1, 2, 0.5), (2, 4, 2, 1, 0.333), (3, 2, 1, 2, 0.5), (3, 4, 2, 2, 0.5),
+                   (4, 2, 2, 1, 0.333), (4, 3, 1, 2, 0.5)]
+
+
 def test_degrees_and_pairs(title_lines, link_lines):
     assert rows_of(links.page_out_degrees(link_lines)) == sorted(
         [(1, 2, 1), (2, 1, 1), (4, 2, 2), (5, 2, 2), (7, 0, 0)], key=repr)
@@ -96,7 +104,8 @@ SQL_QUERIES = ["ingest_titles", "ingest_links", "malformed_link_lines", "pages_w
                "pages_without_inlinks", "count_pages_without_outlinks", "count_pages_without_inlinks",
                "isolated_pages", "distinct_link_targets", "titled_links", "page_out_degrees",
                "page_in_degrees", "top_linked_pages", "top_linking_pages", "dangling_link_targets",
-               "self_linked_pages", "reciprocal_links", "duplicate_titles", "link_graph_summary"]
+               "self_linked_pages", "reciprocal_links", "duplicate_titles", "link_graph_summary",
+               "related_pages"]
 
 
 @pytest.mark.parametrize("name", SQL_QUERIES)

@@ -112,7 +112,8 @@ SQL_QUERIES = ["ingest_listener_events", "malformed_listener_messages", "applica
                "tasks_longer_than_stage_average", "running_tasks_per_application",
                "event_type_counts_per_application", "application_runtimes", "unfinished_tasks",
                "task_failure_reasons", "executor_host_task_summary", "duplicate_messages",
-               "task_end_counts_per_minute", "message_counts_per_application"]
+               "task_end_counts_per_minute", "message_counts_per_application",
+               "executor_utilization", "job_task_summary", "task_time_per_user"]
 
 
 @pytest.mark.parametrize("name", SQL_QUERIES)
@@ -185,3 +186,47 @@ def test_only_one_valid_json_object_is_an_event(spark):
     assert {v for v, r in got.items() if r["parsed"]} == {v for v, event in cases.items() if event}
     mistyped = got['{"Event":"E","Stage ID":"x","Task Info":{"Task ID":7}}']
     assert (mistyped["stage_id"], mistyped["task_id"]) == (None, 7)
+
+
+def keyed(spark, values):
+    """Made-up messages from (key, value) pairs."""
+    rows = [("t", 0, i, k, T0, v) for i, (k, v) in enumerate(values)]
+    return spark.createDataFrame(rows, "topic string, kafka_partition int, msg_offset long, msg_key string, "
+                                       "append_time timestamp, value string")
+
+
+def on_executor(executor, launch, finish, stage=0):
+    return task_end(stage, 1, launch, finish).replace('"Task ID"', f'"Executor ID":"{executor}","Task ID"')
+
+
+def test_executor_utilization(spark):
+    added = '{{"Event":"SparkListenerExecutorAdded","Timestamp":{},"Executor ID":"{}","Executor Info":{{"Total Cores":{}}}}}'
+    got = rows_of(listener.executor_utilization(keyed(spark, [
+        ("a", added.format(1000, "1", 2)), ("a", added.format(1000, "2", 1)), ("b", added.format(500, "1", 4)),
+        ("c", added.format(500, "1", 4)), ("a", on_executor("1", 1000, 1500)), ("a", on_executor("1", 1000, 1500)),
+        ("a", '{"Event":"SparkListenerExecutorRemoved","Timestamp":2000,"Executor ID":"1"}'),
+        ("a", '{"Event":"SparkListenerApplicationEnd","Timestamp":3000}'),
+        ("b", on_executor("9", 600, 700)), (None, added.format(1, "1", 1))])))
+    assert got == [("a", "1", 1000, 2000, 2, 1000, 0.5), ("a", "2", 1000, 3000, 1, 0, 0.0),
+                   ("b", "1", 500, 700, 4, 0, 0.0), ("c", "1", 500, None, 4, 0, None)]
+
+
+def test_job_task_summary(spark):
+    job = '{{"Event":"SparkListenerJobStart","Job ID":{},"Submission Time":{},"Stage IDs":{}}}'
+    got = rows_of(listener.job_task_summary(keyed(spark, [
+        ("a", job.format(0, 100, [0, 1])), ("a", job.format(1, 200, [1, 2])), ("a", job.format(2, 300, [])),
+        ("a", '{"Event":"SparkListenerJobEnd","Job ID":0,"Completion Time":900}'),
+        ("a", '{"Event":"SparkListenerJobEnd","Job ID":7,"Completion Time":900}'),
+        ("a", task_end(0, 1, 100, 150)), ("a", task_end(1, 2, 100, 110, failed=True)), ("a", task_end(1, 3, 100, None)),
+        ("b", task_end(0, 1, 100, 150))])))
+    assert got == [("a", 0, 100, 900, 800, 2, 3, 1, 60), ("a", 1, 200, None, None, 2, 2, 1, 10),
+                   ("a", 2, 300, None, None, 0, 0, 0, 0)]
+
+
+def test_task_time_goes_to_the_earliest_user(spark):
+    start = '{{"Event":"SparkListenerApplicationStart","App ID":"{}","Timestamp":{},"User":"{}"}}'
+    got = rows_of(listener.task_time_per_user(keyed(spark, [
+        ("a", task_end(0, 1, 100, 150)), ("b", task_end(0, 1, 100, None)), (None, task_end(0, 1, 0, 5)),
+        ("x", start.format("a", 20, "late")), ("x", start.format("a", 10, "zoe")), ("x", start.format("a", 10, "ann")),
+        ("x", start.format("idle", 10, "bob"))])))
+    assert got == sorted([("ann", 1, 50), (None, 2, 5)], key=repr)

@@ -259,3 +259,22 @@ def test_state_partitions_apply_to_the_query_only(spark, landing):
     assert len(run.latest().collect()) == EVENT_ROWS[-1]
     partitions = [p for p in glob.glob(f"{folder}/checkpoint/state/0/*") if not p.endswith("_metadata")]
     assert len(partitions) == 3
+
+
+def test_late_start_claims_task_time_and_old_snapshots_go(spark):
+    path, folder = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="users-")
+    # Made-up events: the start arrives in the last of four micro-batches.
+    start = '{"Event":"SparkListenerApplicationStart","App ID":"app","Timestamp":1,"User":"ann"}'
+    stage(spark, path, [[end(0, 0, 1000, 1100)], [end(0, 1, 1000, 1010)]])
+    run_all(spark, live.stream_task_time_per_user, path, folder)
+    assert [tuple(r) for r in SnapshotFolder(spark, folder).read().collect()] == [(None, 2, 110)]
+    stage(spark, path, [[end(0, 2, 0, 1)], [start]], start=2)
+    run = run_all(spark, live.stream_task_time_per_user, path, folder)
+    assert [tuple(r) for r in run.latest().collect()] == [("ann", 3, 111)]
+    left = sorted(os.path.basename(p) for p in glob.glob(f"{folder}/snapshots/*"))
+    assert left == ["v=1", "v=2", "v=3", "v=4"]  # each run keeps its last two
+
+
+def test_fewer_than_two_snapshots_are_refused(spark):
+    with pytest.raises(ValueError):
+        SnapshotFolder(spark, tempfile.mkdtemp(prefix="snapshots-"), keep=1)

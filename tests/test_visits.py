@@ -93,7 +93,7 @@ SQL_QUERIES = ["top_visitors", "top_visitees", "top_visitor_visitee_pairs", "vis
                "visitee_visit_counts", "visitor_visitee_pair_counts", "ingest_visit_log",
                "malformed_visit_lines", "top_visitees_normalized", "top_visitors_normalized",
                "top_visitors_of_top_visitees", "distinct_visitors_per_visitee", "duplicate_visit_lines",
-               "approx_top_visitees"]
+               "approx_top_visitees", "visitee_daily_visits", "peak_visitors_inside_per_day"]
 
 
 @pytest.mark.parametrize("name", SQL_QUERIES)
@@ -137,3 +137,26 @@ def test_twenty_fields_are_too_few_for_a_visitee(spark):
     assert [r.line_no for r in visits.parse_visits(df).collect()] == [2]
     assert rows_of(visits.malformed_visit_lines(df)) == [("f", 1, 20, twenty)]
     assert rows_of(visits.visitor_visit_counts(df)) == [("v", "v", "v", 2)]
+
+
+def timed_lines(spark, stays):
+    """Made-up export lines that hold an arrival, a departure and the visitee Desk Front."""
+    lines = [f"Ash,Ann,B,,,,{arrival},,{departure}" + "," * 11 + "Desk,Front" for arrival, departure in stays]
+    return spark.createDataFrame([("v.csv", i, line) for i, line in enumerate(lines)],
+                                 "file_name string, line_no long, line string")
+
+
+def test_daily_visits_take_only_real_times(spark):
+    arrivals = ["3/1/2024 9:05", "03/01/2024 23:59", "2/30/2024 9:00", "3/1/2024 24:00", "3/1/24 9:00", " 3/2/2024 9:00",
+                "2/29/2024 0:00", ""]
+    got = rows_of(visits.visitee_daily_visits(timed_lines(spark, [(a, "") for a in arrivals])))
+    assert {str(day): n for _, _, day, n in got} == {"2024-02-29": 1, "2024-03-01": 2, "None": 5}
+
+
+def test_peak_counts_overlaps_and_nights(spark):
+    stays = [("3/1/2024 9:00", "3/1/2024 10:00"), ("3/1/2024 9:30", "3/1/2024 9:31"), ("3/1/2024 10:00", "3/1/2024 11:00"),
+             ("3/1/2024 23:00", "3/4/2024 0:00"), ("3/3/2024 8:00", "3/3/2024 9:00"),
+             ("3/6/2024 9:00", "3/6/2024 9:00"), ("3/7/2024 9:00", "3/6/2024 9:00"), ("3/8/2024 9:00", "soon")]
+    got = rows_of(visits.peak_visitors_inside_per_day(timed_lines(spark, stays)))
+    assert [(str(day), n) for day, n in got] == [("2024-03-01", 2), ("2024-03-02", 1), ("2024-03-03", 2)]
+    assert rows_of(visits.peak_visitors_inside_per_day(timed_lines(spark, stays[5:]))) == []

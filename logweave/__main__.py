@@ -30,7 +30,7 @@ from logweave.session import build_session, run_folder
 from logweave.plans import links, listener, model, visits
 from logweave.sources.tables import read_table, table_path
 from logweave.sources.text import read_link_lines, read_numbered_lines, read_visit_lines
-from logweave.sources.messages import read_event_log_files, read_kafka_messages
+from logweave.sources.messages import read_event_log_files, read_event_logs, read_kafka_messages
 from logweave.streaming import listener as live
 from logweave.streaming import visits as live_visits
 from logweave.streaming.sources import read_line_files, read_log_text_files, read_message_files
@@ -67,7 +67,12 @@ def _ingest_events(spark, folder: str, out: str) -> None:
                                    f"{out}/message_quarantine")
 
 
-INGEST = {"visits": _ingest_visits, "pages": _ingest_pages, "links": _ingest_links, "events": _ingest_events}
+def _ingest_event_logs(spark, folder: str, out: str) -> None:
+    listener.write_event_logs(read_event_logs(spark, folder), f"{out}/events", f"{out}/line_quarantine")
+
+
+INGEST = {"visits": _ingest_visits, "pages": _ingest_pages, "links": _ingest_links, "events": _ingest_events,
+          "event-logs": _ingest_event_logs}
 
 
 def message_query(name: str):
@@ -114,7 +119,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--show", type=int, default=20, help="rows to show when no output is given")
     ingest = sub.add_parser("ingest", help="write a parsed table and its quarantine")
     ingest.add_argument("table", choices=sorted(INGEST))
-    ingest.add_argument("--input", required=True, help="folder with the raw tables as Parquet")
+    ingest.add_argument("--input", required=True,
+                        help="folder with the raw tables as Parquet, or of stored event logs")
     ingest.add_argument("--output", required=True, help="folder for the parsed table and its quarantine")
     stream = sub.add_parser("stream", help="start a live stream runner")
     stream.add_argument("query")

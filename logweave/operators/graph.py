@@ -9,12 +9,11 @@ Convergence is judged from one small action per round.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweave.operators.relational import except_rows, union_rows
 from logweave.session import checkpoint_root
 
 
@@ -125,7 +124,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
                  .filter(F.col("u") != F.col("m"))
                  .select(F.greatest("u", "m").alias("u"), F.least("u", "m").alias("v")).distinct())
         small = _cut(small)
-        changed = small.count() != pairs.count() or not small.exceptAll(pairs).isEmpty()
+        changed = small.count() != pairs.count() or not except_rows(small, pairs).isEmpty()
         pairs = small
         if not changed:
             break
@@ -156,7 +155,7 @@ def hop_distances(vertices: DataFrame, edges: DataFrame, start: int) -> DataFram
     hops = 0
     while True:
         hops += 1
-        visited = reduce(lambda a, b: a.unionByName(b), [level.select("id") for level in levels])
+        visited = union_rows(*[level.select("id") for level in levels])
         reached = _cut(edges.join(frontier.select(F.col("id").alias("src")), "src")
                        .select(F.col("dst").alias("id")).distinct()
                        .join(visited, "id", "left_anti")
@@ -165,8 +164,8 @@ def hop_distances(vertices: DataFrame, edges: DataFrame, start: int) -> DataFram
             break
         if len(levels) >= MAX_LEVEL_TABLES:
             # Fold the earlier levels into one table, so the union stays narrow on deep graphs.
-            levels = [_cut(reduce(lambda a, b: a.unionByName(b), levels))]
+            levels = [_cut(union_rows(*levels))]
         levels.append(reached)
         frontier = reached
     edges.unpersist()
-    return reduce(lambda a, b: a.unionByName(b), levels).select("id", F.col("hops").cast("int").alias("hops"))
+    return union_rows(*levels).select("id", F.col("hops").cast("int").alias("hops"))

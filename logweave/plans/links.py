@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.adjacency import is_usable_link_line, link_source, link_targets
 from logweave.operators.numbering import number_across_files
-from logweave.operators.relational import top_k
+from logweave.operators.relational import distinct_keys, missing_keys, row_count, top_k
 from logweave.session import stored
 
 # ---- pages ------------------------------------------------------------------
@@ -85,7 +85,7 @@ def write_links(link_lines: DataFrame, links_path: str, quarantine_path: str) ->
 
 def target_ids(link_lines: DataFrame) -> DataFrame:
     """Distinct non-null link targets, as column `dst`."""
-    return links(link_lines).filter(F.col("dst").isNotNull()).select("dst").distinct()
+    return distinct_keys(links(link_lines).filter(F.col("dst").isNotNull()), ["dst"])
 
 
 def distinct_links(link_lines: DataFrame) -> DataFrame:
@@ -97,21 +97,21 @@ def distinct_links(link_lines: DataFrame) -> DataFrame:
 
 def pages_without_outlinks(title_lines: DataFrame, link_lines: DataFrame) -> DataFrame:
     """Pages whose id starts no usable line (a line without targets counts as a line)."""
-    return number_pages(title_lines).join(line_sources(link_lines), "id", "left_anti")
+    return missing_keys(number_pages(title_lines), line_sources(link_lines), "id")
 
 
 def pages_without_inlinks(title_lines: DataFrame, link_lines: DataFrame) -> DataFrame:
     """Pages that no link points to; a self-link counts as an inlink."""
     targets = target_ids(link_lines).withColumnRenamed("dst", "id")
-    return number_pages(title_lines).join(targets, "id", "left_anti")
+    return missing_keys(number_pages(title_lines), targets, "id")
 
 
 def count_pages_without_outlinks(title_lines: DataFrame, link_lines: DataFrame) -> DataFrame:
-    return pages_without_outlinks(title_lines, link_lines).agg(F.count(F.lit(1)).alias("num_pages"))
+    return row_count(pages_without_outlinks(title_lines, link_lines), "num_pages")
 
 
 def count_pages_without_inlinks(title_lines: DataFrame, link_lines: DataFrame) -> DataFrame:
-    return pages_without_inlinks(title_lines, link_lines).agg(F.count(F.lit(1)).alias("num_pages"))
+    return row_count(pages_without_inlinks(title_lines, link_lines), "num_pages")
 
 
 def isolated_pages(title_lines: DataFrame, link_lines: DataFrame) -> DataFrame:
@@ -119,7 +119,7 @@ def isolated_pages(title_lines: DataFrame, link_lines: DataFrame) -> DataFrame:
     touched = (links(link_lines)
                .select(F.explode(F.array_compact(F.array("src", "dst"))).alias("id"))
                .distinct())
-    return number_pages(title_lines).join(touched, "id", "left_anti")
+    return missing_keys(number_pages(title_lines), touched, "id")
 
 
 def distinct_link_targets(link_lines: DataFrame) -> DataFrame:
@@ -181,7 +181,7 @@ def top_linking_pages(title_lines: DataFrame, link_lines: DataFrame, k: int = 10
 def dangling_link_targets(title_lines: DataFrame, link_lines: DataFrame) -> DataFrame:
     """Targets without a page, with link_count and distinct_sources; aggregated before the anti join."""
     pages = number_pages(title_lines).select(F.col("id").alias("dst"))
-    return page_in_degrees(link_lines).join(pages, "dst", "left_anti")
+    return missing_keys(page_in_degrees(link_lines), pages, "dst")
 
 
 def self_linked_pages(link_lines: DataFrame) -> DataFrame:

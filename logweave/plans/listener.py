@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from logweave.functions.events import (
     APPLICATION_END, APPLICATION_START, EXECUTOR_ADDED, EXECUTOR_REMOVED, JOB_END, JOB_START, STANDARD_EVENT_TYPES,
     TASK_END, TASK_START, mentions_any, parse_events)
-from logweave.operators.relational import above_average, fill_missing_counts, truncated_mean
+from logweave.operators.relational import (
+    above_average, count_difference, fill_missing_counts, filter_contains, row_count, truncated_mean)
+from logweave.session import stored
 
 QUANTILE_ACCURACY = 10000
 
@@ -75,21 +77,37 @@ def malformed_listener_messages(messages: DataFrame) -> DataFrame:
 
 def write_listener_events(messages: DataFrame, events_path: str, quarantine_path: str) -> None:
     """Write the flat events table and the quarantine of unparseable messages (both Parquet)."""
-    listener_events(messages).write.mode("overwrite").parquet(events_path)
-    malformed_listener_messages(messages).write.mode("overwrite").parquet(quarantine_path)
+    _write_apart(messages, ["topic", "kafka_partition", "msg_offset", "msg_key", "append_time", *EVENT_COLUMNS],
+                 ["kafka_partition", "msg_offset", "msg_key", "value"], events_path, quarantine_path)
+
+
+def write_event_logs(lines: DataFrame, events_path: str, quarantine_path: str) -> None:
+    """Write event-log lines (app_id, value) as events, one row per line, and unparseable lines apart.
+
+    A line that is not one JSON object keeps its row, with only app_id, and is
+    also in the quarantine with its text.
+    """
+    _write_apart(lines, ["app_id", *EVENT_COLUMNS], ["app_id", "value"], events_path, quarantine_path)
+
+
+def _write_apart(rows: DataFrame, columns: list[str], rejected: list[str], events_path: str, quarantine_path: str) -> None:
+    """Parse each row once into a table that keeps only unparseable texts, and write both results from it."""
+    parsed = parse_messages(rows, EVENT_COLUMNS).withColumn("value", F.when(~F.col("parsed"), F.col("value")))
+    parsed = stored(parsed.select(*dict.fromkeys([*columns, *rejected]), "parsed"), "parsed")
+    parsed.select(*columns).write.mode("overwrite").parquet(events_path)
+    parsed.filter(~F.col("parsed")).select(*rejected).write.mode("overwrite").parquet(quarantine_path)
 
 
 # ---- counts -----------------------------------------------------------------
 
 def application_count(messages: DataFrame) -> DataFrame:
     """num_apps: messages whose event is exactly the application-start event."""
-    starts = parse_messages(messages, ["event"], only=(APPLICATION_START,))
-    return starts.agg(F.count(F.lit(1)).alias("num_apps"))
+    return row_count(parse_messages(messages, ["event"], only=(APPLICATION_START,)), "num_apps")
 
 
 def application_count_substring(messages: DataFrame) -> DataFrame:
     """num_apps: messages whose raw text mentions the application-start event name anywhere."""
-    return messages.agg(F.count_if(F.col("value").contains(APPLICATION_START)).alias("num_apps"))
+    return row_count(filter_contains(messages, "value", [APPLICATION_START]), "num_apps")
 
 
 def event_type_counts(messages: DataFrame) -> DataFrame:
@@ -101,8 +119,7 @@ def event_type_counts(messages: DataFrame) -> DataFrame:
 def running_task_count(messages: DataFrame) -> DataFrame:
     """running_tasks: task starts minus task ends (not paired by id, so possibly negative)."""
     tasks = parse_messages(messages, ["event"], only=(TASK_START, TASK_END))
-    return tasks.agg((F.count_if(F.col("event") == TASK_START)
-                      - F.count_if(F.col("event") == TASK_END)).alias("running_tasks"))
+    return count_difference(tasks, F.col("event") == TASK_START, F.col("event") == TASK_END, "running_tasks")
 
 
 def running_tasks_per_application(messages: DataFrame) -> DataFrame:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 
 import pytest
 
 from logweave.functions.events import parse_events
 from logweave import jobs
 from logweave.plans import listener, reference_sql
+from logweave.sources.messages import read_event_logs
 from tests.conftest import duck, rows_of, same_rows
 
 T0 = dt.datetime(2024, 3, 1, 0, 0, 0)
@@ -230,3 +232,21 @@ def test_task_time_goes_to_the_earliest_user(spark):
         ("x", start.format("a", 20, "late")), ("x", start.format("a", 10, "zoe")), ("x", start.format("a", 10, "ann")),
         ("x", start.format("idle", 10, "bob"))])))
     assert got == sorted([("ann", 1, 50), (None, 2, 5)], key=repr)
+
+
+def test_event_logs_keep_their_application(spark, tmp_path):
+    # Made-up logs: one rolled over a plain and a gzipped file, one compressed file, one partition of a table.
+    rolled, part = tmp_path / "eventlog_v2_app 1+x", tmp_path / "log=eventlog_v2_b%3Ac"
+    rolled.mkdir(), part.mkdir()
+    (rolled / "events_1_app").write_text(task_start(0, 1, 5) + "\n{broken\n")
+    with gzip.open(rolled / "events_2_app.gz", "wt") as out:
+        out.write(task_end(0, 1, 5, 9) + "\n")
+    with gzip.open(tmp_path / "app-2.gz", "wt") as out:
+        out.write('{"Event":"E","Stage ID":"x","Task Info":{"Task ID":3}}\n')
+    (part / "part-0.txt").write_text("[]\n")
+    listener.write_event_logs(read_event_logs(spark, str(tmp_path)), f"{tmp_path}-events", f"{tmp_path}-quarantine")
+    assert rows_of(spark.read.parquet(f"{tmp_path}-events")) == sorted([
+        ("app 1+x", "SparkListenerTaskStart", 0, 1, 5, 0), ("app 1+x", None, None, None, None, None),
+        ("app 1+x", "SparkListenerTaskEnd", 0, 1, 5, 9), ("app-2", "E", None, 3, None, None),
+        ("b:c", None, None, None, None, None)], key=repr)
+    assert rows_of(spark.read.parquet(f"{tmp_path}-quarantine")) == [("app 1+x", "{broken"), ("b:c", "[]")]

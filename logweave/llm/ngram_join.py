@@ -16,7 +16,8 @@ expanded into pairs:
 4. A block returns a spanning set of links, fewer than it has members.
 
 Sets are compared by 64-bit hashes of their shingles, and classes are named by
-64-bit hashes of their sets.
+64-bit hashes of their sets. Rows are named by a 64-bit hash of their id and text,
+since an id alone may stand on several texts.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.operators.graph import connected_components
@@ -114,7 +115,8 @@ def _fingerprints(width: int):
                 sizes.append(len(shingles))
                 keys.append(set_key(shingles) if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())], ["id", "size", "key"])
+                [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())],
+                ["id", "name", "size", "key"])
     return run
 
 
@@ -193,58 +195,90 @@ def _union(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _block_links(width: int, percent: int):
     def run(block: pd.DataFrame) -> pd.DataFrame:
         sets = [shingle_hashes(text, width) for text in block["text"]]
-        # A repeated id may bring in a text of another class; only the class asked for counts.
+        # Should two rows share a name, only the text of the class asked for counts.
         kept = [i for i, (s, key) in enumerate(zip(sets, block["key"])) if len(s) and set_key(s) == key]
         sides = None if block["low"].iat[0] == block["high"].iat[0] else block["part"].to_numpy()[kept]
-        ids = block["id"].to_numpy()[kept]
+        keys = block["key"].to_numpy()[kept]
         links = similar_pairs([sets[i] for i in kept], percent, sides)
-        return pd.DataFrame({"src": [ids[a] for a, _ in links], "dst": [ids[b] for _, b in links]}, dtype="int64")
+        return pd.DataFrame({"src": [keys[a] for a, _ in links], "dst": [keys[b] for _, b in links]}, dtype="int64")
     return run
 
 
-def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id",
-                       text_col: str = "text") -> DataFrame:
-    """Per row of `docs`: its id, n_shingles, and component_id, the smallest id it reaches by links.
+def _row_name(id_: Column, text: Column) -> Column:
+    return F.xxhash64(id_.cast("bigint"), text)
 
-    Ids are integers. A null, empty or blank text has no shingles, links with
-    nothing and is its own component. Repeated rows are returned as often as
-    they occur; an empty table gives an empty result. Other columns are not read,
-    so their names do not matter.
+
+def _grouped_rows(docs: DataFrame, width: int, percent: int, id_col: str, text_col: str) -> DataFrame:
+    """Per row of `docs`: id, name, size, and `first`, the id and name of the row with its component's smallest id.
+
+    `first` is null for a row without shingles.
     """
     checkpoint_root(docs.sparkSession)
-    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    prints = texts.mapInArrow(_fingerprints(width), "id bigint, size bigint, key bigint").checkpoint()
+    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"),
+                        _row_name(F.col(id_col), F.col(text_col)).alias("name"))
+    prints = texts.mapInArrow(_fingerprints(width), "id bigint, name bigint, size bigint, key bigint").checkpoint()
+    row = F.struct(F.isnull("id").alias("unnamed"), "id", "name")  # rows without an id come last
     classes = (prints.filter("key is not null").groupBy("key")
-               .agg(F.min("id").alias("id"), F.min("size").alias("size")).checkpoint())
+               .agg(F.min(row).alias("row"), F.min("size").alias("size")).checkpoint())
 
     alike = Window.partitionBy("tile")
     members = (texts.select("text").mapInArrow(_tile_rows(width, percent), "tile bigint, key bigint")
                .withColumns({"leader": F.min("key").over(alike), "last": F.max("key").over(alike)})
                .filter("leader <> last").select("leader", "key").distinct()
-               .join(classes, "key").checkpoint())
+               .join(classes.select("key", "size", "row.name"), "key").checkpoint())
     parts = (members.groupBy("leader").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_CLASSES), F.ceil(F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("parts"))
              .checkpoint())  # stored, so that the join below can split a leader with many members
     blocks = (members.join(parts, "leader")
               .withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-              .select("id", "key", "leader", "part", F.least("part", "other").alias("low"),
+              .select("name", "key", "leader", "part", F.least("part", "other").alias("low"),
                       F.greatest("part", "other").alias("high")))
-    links = (blocks.join(texts, "id").groupBy("leader", "low", "high")
+    links = (blocks.join(texts.select("name", "text"), "name").groupBy("leader", "low", "high")
              .applyInPandas(_block_links(width, percent), "src bigint, dst bigint").distinct().checkpoint())
 
     linked = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    groups = connected_components(linked, links)
-    named = (classes.join(groups, "id", "left")
-             .select("key", F.coalesce("component", "id").alias("component")).checkpoint())
-    return prints.join(named, "key", "left").select(
+    groups = connected_components(linked, links).withColumnRenamed("id", "key")
+    grouped = classes.join(groups, "key").select("key", "component", "row").checkpoint()
+    lowest = grouped.groupBy("component").agg(F.min("row").alias("lowest")).checkpoint()
+    lowest = grouped.join(lowest, "component").select("key", "lowest")
+    named = classes.join(lowest, "key", "left").select("key", F.coalesce("lowest", "row").alias("first")).checkpoint()
+    return prints.join(named, "key", "left").select("id", "name", "size", "first")
+
+
+def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id",
+                       text_col: str = "text") -> DataFrame:
+    """Per row of `docs`: its id, n_shingles, and component_id, the smallest id it reaches by links.
+
+    Ids are integers. A null, empty or blank text has no shingles, links with
+    nothing and is its own component. Repeated rows are returned as often as
+    they occur, and different texts under one id link each for itself; an empty
+    table gives an empty result. Other columns are not read, so their names do
+    not matter.
+    """
+    return _grouped_rows(docs, width, percent, id_col, text_col).select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"),
-        F.coalesce("component", "id").alias("component_id"))
+        F.coalesce("first.id", "id").alias("component_id"))
 
 
 def keep_one_per_component(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id",
                            text_col: str = "text") -> DataFrame:
-    """`docs` without those that link, directly or through others, to a document with a smaller id."""
-    found = shingle_components(docs, width, percent, id_col, text_col)
-    dropped = found.filter(F.col("component_id") != F.col(id_col)).select(F.col(id_col).alias("_dropped_id"))
-    return docs.join(dropped, docs[id_col] == dropped["_dropped_id"], "left_anti")
+    """One row of `docs` for each group linked directly or through others, that of the smallest id.
+
+    Rows without shingles all stay. Of rows that agree in id and text, one stays.
+    """
+    rows = (_grouped_rows(docs, width, percent, id_col, text_col).filter("first is not null")
+            .select("name", F.col("first.name").alias("first")).checkpoint())
+    name = _row_name(docs[id_col], docs[text_col])
+    left_out = rows.filter("name <> first").select("name")
+    repeated = rows.filter("name = first").groupBy("name").count().filter("count > 1").select("name").checkpoint()
+    if repeated.isEmpty():
+        return docs.join(left_out, name == left_out["name"], "left_anti")
+
+    # Only stored tags tell copies of a row apart.
+    copies = docs.join(repeated, name == repeated["name"], "left_semi").select(
+        F.struct("*").alias("row"), name.alias("name"), F.monotonically_increasing_id().alias("tag")).checkpoint()
+    tags = copies.groupBy("name").agg(F.min("tag").alias("tag")).select("tag")
+    left_out = left_out.union(repeated)
+    return docs.join(left_out, name == left_out["name"], "left_anti").union(
+        copies.join(tags, "tag", "left_semi").select("row.*"))

@@ -107,6 +107,18 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [3, 7, 8, 9]
 
 
+def test_one_row_stays_of_repeated_rows_and_ids(spark):
+    text, clean = (" ".join(f"{w}{i}" for i in range(100)) for w in "wc")
+    rows = [(3, text, "a"), (3, text, "a"), (5, text + " more", "b"), (5, clean, "c"), (6, None, "d"), (6, None, "d"),
+            (None, clean, "e"), (None, "no id", "f"), (8, "other text", "g"), (8, "third text", "h")]
+    df = spark.createDataFrame(rows, SCHEMA)
+    kept = keep_one_per_component(df)
+    assert kept.columns == df.columns
+    assert sorted(r.component_id for r in kept.collect()) == ["a", "c", "d", "d", "f", "g", "h"]
+    found = sorted((r.component_id, r.n_shingles) for r in shingle_components(df.filter("doc_id in (3, 5)")).collect())
+    assert found == [(3, 96), (3, 96), (3, 97), (5, 96)]
+
+
 def test_empty_table_and_repeated_rows(spark):
     assert shingle_components(spark.createDataFrame([], SCHEMA)).collect() == []
     twice = spark.createDataFrame([(1, "a b c", None), (1, "a b c", None), (2, "A b  C", None)], SCHEMA)

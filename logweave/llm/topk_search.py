@@ -67,31 +67,35 @@ def top_k_by_inner_product(vectors: DataFrame, queries: DataFrame, k: int = 5, i
     Both tables hold an id and an array of whole numbers, without nulls (see
     `is_finite_vector`). A vector with the query's own id is no candidate; ties go
     to the smaller id, and a query with fewer candidates gets fewer rows. Rows
-    that repeat an id are candidates of their own. Missing components of shorter
-    vectors are zero. Sums stay exact up to 2**53.
+    that repeat an id are candidates of their own. A repeated query row is one
+    query; different query vectors under one id each get their own `k` rows.
+    Missing components of shorter vectors are zero. Sums stay exact up to 2**53.
     """
+    values = F.col(vector_col).cast("array<double>").alias("vector")
+    queries = queries.select(id_col, values).distinct()
     shards, blocks = 1 + vectors.count() // SHARD_ROWS, 1 + queries.count() // BLOCK_QUERIES
     part = lambda n: F.pmod(F.xxhash64(id_col), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    values = F.col(vector_col).cast("array<double>").alias("vector")
     left = vectors.select(F.col(id_col).alias("id"), values, part(shards).alias("shard"), every(blocks).alias("block"))
-    right = queries.select(F.col(id_col).alias("id"), values, part(blocks).alias("block"), every(shards).alias("shard"))
+    right = queries.select(F.col(id_col).alias("id"), "vector", F.xxhash64("vector").alias("query"),
+                           part(blocks).alias("block"), every(shards).alias("shard"))
 
     def search(shard: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(shard) and len(block):
             width = max(shard["vector"].map(len).max(), block["vector"].map(len).max())
             ids, postings = shard["id"].to_numpy(), _matrix(shard["vector"], width)
-            for query_id, query in zip(block["id"], _matrix(block["vector"], width).T):
+            for query_id, name, query in zip(block["id"], block["query"], _matrix(block["vector"], width).T):
                 # One more for each row of the query's own id, which is dropped afterwards.
                 spare = int((ids == query_id).sum())
                 near, scores = best_of_shard(postings, ids, query, k + spare)
                 other = near != query_id
-                found.append(pd.DataFrame({"query_id": query_id, "id": near[other][:k], "score": scores[other][:k]}))
-        return pd.concat(found).astype("int64") if found else pd.DataFrame(columns=["query_id", "id", "score"])
+                found.append(pd.DataFrame({"query_id": query_id, "query": name, "id": near[other][:k],
+                                           "score": scores[other][:k]}))
+        return pd.concat(found).astype("int64") if found else pd.DataFrame(columns=["query_id", "query", "id", "score"])
 
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    best = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "id")
     return (left.groupBy("shard", "block").cogroup(right.groupBy("shard", "block"))
-            .applyInPandas(search, "query_id bigint, id bigint, score bigint")
+            .applyInPandas(search, "query_id bigint, query bigint, id bigint, score bigint")
             .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(id_col), "score"))

@@ -38,6 +38,15 @@ def test_few_candidates_repeated_ids_and_empty_tables(spark):
     assert top_k_by_inner_product(df, df.limit(0), k=5).count() == 0
 
 
+def test_repeated_queries_keep_all_their_matches(spark):
+    vectors = [(i, [i, 1]) for i in range(10)]
+    df = spark.createDataFrame([(i, v, None) for i, v in vectors], SCHEMA)
+    queries = [(1, [1, 1]), (2, [1, 0]), (2, [-1, 0])]
+    twice = spark.createDataFrame([(i, v, None) for i, v in queries + queries[:1]], SCHEMA)
+    got = top_k_by_inner_product(df, twice, k=5)
+    assert sorted(map(tuple, got.collect())) == brute_force(vectors, queries, 5)
+
+
 def test_pruned_shard_scores_are_exact():
     rng = np.random.default_rng(1)
     postings, ids = np.floor(rng.normal(0, 40, (64, 3000))), rng.permutation(3000)

@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import (decontamination, language_id, line_dedup, mixing, ngram_join, quality, sharding, topk_search,
-                          toxicity)
+from logweave.llm import (decontamination, filter_audit, language_id, line_dedup, mixing, ngram_join, personal_data, quality,
+                          sharding, topk_search, toxicity)
 
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -95,3 +95,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", (_fold(4) == 2).alias("held_out"),
                        language_id.predict_language(docs, model).alias("found")).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.share").alias("score"))
+
+
+def document_filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes from the documents of each language, in every order."""
+    return filter_audit.audit_filters(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "labels"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's addresses and numbers, counted by kind, and all spans that identify a person."""
+    found = personal_data.find_personal_data(corpus_table(spark, folder, "documents"), keep=["doc_id"])
+    of_kind = lambda *kinds: F.filter("personal_data", lambda span: span["kind"].isin(*kinds))
+    patterned = personal_data.KINDS[:-1]
+    return found.select(
+        "doc_id", *[F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in patterned],
+        F.sha2(personal_data.written_spans(of_kind(*patterned)).cast("binary"), 256).alias("base_sha256"),
+        personal_data.written_spans(F.col("personal_data")).alias("spans"))

@@ -14,90 +14,112 @@ shuffled to be numbered, not the words of every document.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import permutations
+from functools import reduce
+from itertools import count, permutations
 from math import factorial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweave.operators.numbering import number_across_files
 from logweave.session import checkpoint_root, stored
 
 #: A shard ends with the document that brings it to so many words.
-SHARD_WORDS = 1_000_000
+SHARD_WORDS = 4_000_000
+
+#: The shards' words are numbered in buckets of about this many.
+BUCKET_WORDS = 100_000
 
 FILTERS = "ABCDE"
 
 
-def _encoded(docs: list[pa.Array], words: list[list[bytes]], number: int) -> pa.RecordBatch:
-    """One shard: its documents, their rows by the shard's own word numbers, and these words."""
-    lengths = np.array([len(found) for found in words])
-    flat = np.empty(lengths.sum(), dtype=object)
-    flat[:] = [word for found in words for word in found]
-    codes, vocabulary = pd.factorize(flat)
-    width = max(1, len(vocabulary))
-    entries, counts = np.unique(np.repeat(np.arange(len(words)), lengths) * width + codes, return_counts=True)
-    indptr = np.searchsorted(entries, np.arange(len(words) + 1) * width)
-    one = lambda values, kind: pa.array([values], pa.list_(kind))
-    return pa.RecordBatch.from_arrays(
-        [pa.array([number], pa.int64()), pa.ListArray.from_arrays([0, len(words)], pa.concat_arrays(docs)),
-         one(indptr, pa.int64()), one(entries % width, pa.int32()), one(counts, pa.int32()), one(vocabulary, pa.binary())],
-        ["shard", "docs", "indptr", "codes", "counts", "words"])
+def _packed(values: np.ndarray, kind: str) -> pa.Array:
+    return pa.array([values.astype(kind).tobytes()], pa.binary())
+
+
+class _Shard:
+    """Documents by the numbers of the shard's own words."""
+
+    def __init__(self):
+        self.numbers, self.codes, self.docs, self.n_words = defaultdict(count().__next__), [], [], 0
+
+    def add(self, text: bytes | None) -> None:
+        words = (text or b"").split()  # bytes split at ASCII white space only
+        self.codes.append(np.fromiter(map(self.numbers.__getitem__, words), "i4", len(words)))
+        self.n_words += len(words)
+
+    def rows(self, number: int) -> pa.RecordBatch:
+        width = max(1, len(self.numbers))
+        place = np.repeat(np.arange(len(self.codes)) * width, [len(c) for c in self.codes]) + np.concatenate(self.codes)
+        entries, counts = np.unique(place, return_counts=True)
+        indptr = np.searchsorted(entries, np.arange(len(self.codes) + 1) * width)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([number], pa.int64()), pa.ListArray.from_arrays([0, len(self.codes)], pa.concat_arrays(self.docs)),
+             _packed(indptr, "<i8"), _packed(entries % width, "<i4"), _packed(counts, "<i4"),
+             pa.array([list(self.numbers)], pa.list_(pa.binary()))], ["shard", "docs", "indptr", "codes", "counts", "words"])
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    number, docs, words, waiting = TaskContext.get().partitionId() << 32, [], [], 0
+    number, shard = TaskContext.get().partitionId() << 32, _Shard()
     for batch in batches:
         start = 0
         for at, text in enumerate(batch["text"]):
-            words.append((text.as_py() or b"").split())  # bytes split at ASCII white space only
-            waiting += len(words[-1])
-            if waiting >= SHARD_WORDS:
-                yield _encoded([*docs, batch["doc"].slice(start, at + 1 - start)], words, number)
-                number, docs, words, waiting, start = number + 1, [], [], 0, at + 1
-        docs.append(batch["doc"].slice(start))
-    if words:
-        yield _encoded(docs, words, number)
+            shard.add(text.as_py())
+            if shard.n_words >= SHARD_WORDS:
+                shard.docs.append(batch["doc"].slice(start, at + 1 - start))
+                yield shard.rows(number)
+                number, shard, start = number + 1, _Shard(), at + 1
+        shard.docs.append(batch["doc"].slice(start))
+    if shard.codes:
+        yield shard.rows(number)
+
+
+def _columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shards with the dictionary's ids in place of the numbers of the shard's own words."""
+    for batch in batches:
+        for i, (codes, ids) in enumerate(zip(batch["codes"], batch["ids"])):
+            columns = ids.values.to_numpy()[np.frombuffer(codes.as_py(), "<i4")] if ids.is_valid else np.zeros(0)
+            yield pa.RecordBatch.from_arrays([*(batch[c].slice(i, 1) for c in ("shard", "docs", "indptr")), _packed(columns, "<i8"),
+                                              batch["counts"].slice(i, 1)], ["shard", "docs", "indptr", "columns", "counts"])
 
 
 def document_term_matrix(docs: DataFrame, keep: list[str], text_col: str = "text") -> tuple[DataFrame, DataFrame]:
-    """The dictionary (id from 1, word) of all texts, and their document-term matrix.
-
-    A matrix row is a shard of documents: docs, their columns `keep` as structs; indptr; columns, the ids of the words of each document, those of document i from
-    indptr[i] up to indptr[i + 1]; and counts, how often each occurs. Words lie
-    between ASCII white space and are compared exactly, as bytes. A null text has no
-    words. Both tables are written under the checkpoint folder.
+    """The dictionary (id, word) of all texts, and their document-term matrix.
+
+    A matrix row is a shard of documents: docs, their columns `keep` as structs; indptr;
+    columns, the ids of the words of each document, those of document i from
+    indptr[i] up to indptr[i + 1]; and counts, how often each occurs. The last three are
+    packed little-endian integers of 8, 8 and 4 bytes, as numpy.frombuffer reads them.
+    Words lie between ASCII white space and are compared exactly, as bytes. A null text
+    has no words. Ids start at 0 and have few gaps.
     """
     checkpoint_root(docs.sparkSession)
     row = docs.select(F.struct(*keep).alias("doc"), F.col(text_col).cast("binary").alias("text"))
     kind = row.schema["doc"].dataType.simpleString()
-    shards = stored(row.mapInArrow(_shards, f"shard bigint, docs array<{kind}>, indptr array<bigint>, codes array<int>, "
-                                            "counts array<int>, words array<binary>"), "word-shards")
-
-    place = F.monotonically_increasing_id()  # partition and place within it
-    words = stored(shards.select(F.explode("words").alias("word")).distinct().withColumn("place", place), "words")
-    dictionary = stored(number_across_files(words.select(
-        F.format_string("%010d", F.shiftright("place", 33)).alias("file_name"),
-        (F.col("place").bitwiseAND(F.lit((1 << 33) - 1)) + 1).alias("line_no"), "word")).select("id", "word"), "dictionary")
+    shards = stored(row.mapInArrow(_shards, f"shard bigint, docs array<{kind}>, indptr binary, codes binary, counts binary, "
+                                            "words array<binary>"), "word-shards")
 
-    ids = (shards.select("shard", F.posexplode("words").alias("code", "word")).join(dictionary, "word").groupBy("shard")
-           .agg(F.sort_array(F.collect_list(F.struct("code", "id")))["id"].alias("ids")))
-    matrix = shards.drop("words").join(ids, "shard", "left").select(
-        "shard", "docs", "indptr", F.transform("codes", lambda code: F.get("ids", code)).alias("columns"), "counts")
-    return dictionary, stored(matrix, "document-term-matrix")
+    # Equal words lie in one bucket, and their rank there, taken in turn over all buckets, is their number.
+    buckets = 1 + (shards.agg(F.sum(F.size("words"))).first()[0] or 0) // BUCKET_WORDS
+    rank = F.dense_rank().over(Window.partitionBy("bucket").orderBy("word")).cast("bigint") - 1
+    numbered = (shards.select("shard", F.posexplode("words").alias("code", "word"))
+                .withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(buckets))).withColumn("id", rank * buckets + F.col("bucket")))
+    ids = numbered.groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("code", "id")))["id"].alias("ids"))
+    matrix = shards.drop("words").join(ids, "shard", "left").mapInArrow(
+        _columns, f"shard bigint, docs array<{kind}>, indptr binary, columns binary, counts binary")
+    return numbered.select("id", "word").distinct(), matrix
 
 
 def _row_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for docs, indptr, columns, counts in zip(*(batch[c] for c in ("docs", "indptr", "columns", "counts"))):
-            ends = indptr.values.to_numpy()
-            entries = np.diff(ends)
-            sums = np.diff(np.append(0, np.cumsum(counts.values.to_numpy(), dtype="i8"))[ends])
+        for docs, *packed in zip(*(batch[c] for c in ("docs", "indptr", "columns", "counts"))):
+            indptr, columns, counts = (np.frombuffer(p.as_py(), kind) for p, kind in zip(packed, ("<i8", "<i8", "<i4")))
+            entries = np.diff(np.minimum(indptr, len(columns)))
+            sums = np.diff(np.append(0, np.cumsum(counts, dtype="i8"))[indptr])
             yield pa.RecordBatch.from_arrays([docs.values, pa.array(sums), pa.array(entries)], ["doc", "n_words", "n_distinct"])
 
 
@@ -120,10 +142,11 @@ def failed_filters(docs: DataFrame, labels: DataFrame) -> DataFrame:
     without an id have none and come last for E. Null texts are empty.
     """
     text = F.coalesce("text", F.lit(""))
-    capitals = F.length(text) - F.length(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))
+    capitals = F.length(F.regexp_replace(text, "[^A-Z]+", ""))
+    symbols = reduce(Column.__or__, [text.contains(symbol) for symbol in "#$%&*|"])
     read = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("part"), text.alias("text"),
-                       F.unhex(F.sha2(text.cast("binary"), 256)).alias("text_key"),
-                       (100 * capitals > 10 * F.length(text)).alias("c"), text.rlike(r"[#$%&*|]").alias("d"))
+                       F.unhex(F.md5(text.cast("binary"))).alias("text_key"),
+                       (100 * capitals > 10 * F.length(text)).alias("c"), symbols.alias("d"))
     _, matrix = document_term_matrix(read, keep=["doc_id", "part", "text_key", "c", "d"])
     tests = [F.col("n_words") < 100, 100 * F.col("n_distinct") < 80 * F.col("n_words"), F.col("c"), F.col("d")]
     fails = sum((F.when(failed, 1 << bit).otherwise(0) for bit, failed in enumerate(tests)), F.lit(0))
@@ -153,19 +176,18 @@ def audit_orders(failed: DataFrame, filters: str = FILTERS) -> DataFrame:
     unique_fails, which fail no other filter; good_lost and toxic_lost, removed and
     labelled so; shapley, removed by this filter over all orders and steps.
     """
-    steps = []
-    for order in permutations(range(len(filters))):
-        earlier = 0
-        for step, bit in enumerate(order, 1):
-            steps.append(F.struct(F.lit("".join(filters[i] for i in order)).alias("filter_order"), F.lit(step).alias("step"),
-                                  F.lit(1 << bit).alias("own"), F.lit(earlier).alias("earlier")))
-            earlier |= 1 << bit
+    orders = F.split(F.lit(",".join(map("".join, permutations(filters)))), ",")
+    places = [F.instr(F.col("filter_order"), name) for name in filters]
+    bits = lambda chosen: sum((F.when(chosen(place), 1 << bit).otherwise(0) for bit, place in enumerate(places)), F.lit(0))
+    steps = (failed.select("*", F.explode(orders).alias("filter_order"))
+             .select("*", F.explode(F.sequence(F.lit(1), F.lit(len(filters)))).alias("step"))
+             .withColumns({"own": bits(lambda place: place == F.col("step")), "earlier": bits(lambda place: place < F.col("step"))}))
     fails, n = F.col("fails"), F.col("docs")
     own, earlier = fails.bitwiseAND(F.col("own")) != 0, fails.bitwiseAND(F.col("earlier")) != 0
     total = lambda chosen, what=n: F.sum(F.when(chosen, what).otherwise(0)).cast("bigint")
     # A document that fails k filters is removed by each of them in one k-th of all orders.
     share = F.lit(factorial(len(filters))) / F.greatest(F.bit_count("fails"), F.lit(1))
-    return (failed.select("*", F.inline(F.array(*steps))).groupBy("part", "filter_order", "step").agg(
+    return (steps.groupBy("part", "filter_order", "step").agg(
         total(~own & ~earlier).alias("kept"), total(own & ~earlier).alias("removed"), total(own & earlier).alias("redundant"),
         total(fails == F.col("own")).alias("unique_fails"), total(own & ~earlier, F.col("good")).alias("good_lost"),
         total(own & ~earlier, F.col("toxic")).alias("toxic_lost"), total(own, n * share.cast("bigint")).alias("shapley")))

@@ -21,6 +21,7 @@ from itertools import count, permutations
 from math import factorial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
@@ -32,7 +33,7 @@ from logweave.session import checkpoint_root, stored
 SHARD_WORDS = 4_000_000
 
 #: The shards' words are numbered in buckets of about this many.
-BUCKET_WORDS = 100_000
+BUCKET_WORDS = 1_000_000
 
 FILTERS = "ABCDE"
 
@@ -60,7 +61,8 @@ class _Shard:
         return pa.RecordBatch.from_arrays(
             [pa.array([number], pa.int64()), pa.ListArray.from_arrays([0, len(self.codes)], pa.concat_arrays(self.docs)),
              _packed(indptr, "<i8"), _packed(entries % width, "<i4"), _packed(counts, "<i4"),
-             pa.array([list(self.numbers)], pa.list_(pa.binary()))], ["shard", "docs", "indptr", "codes", "counts", "words"])
+             pa.array([b" ".join(self.numbers)], pa.binary()), pa.array([len(self.numbers)], pa.int64())],
+            ["shard", "docs", "indptr", "codes", "counts", "words", "n_words"])
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,56 +80,95 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield shard.rows(number)
 
 
-def _columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shards with the dictionary's ids in place of the numbers of the shard's own words."""
+def _buckets_of(words: bytes, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """64-bit hashes of a shard's words in order of their buckets, that order, and where each bucket ends in it."""
+    hashes = pd.util.hash_array(np.array(words.split() + [b""], dtype=object)[:-1], categorize=False)
+    bucket = hashes % np.uint64(buckets)
+    order = np.argsort(bucket, kind="stable")
+    return hashes[order], order, np.searchsorted(bucket[order], np.arange(1, buckets + 1, dtype="u8"))
+
+
+def _vocabularies(buckets: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, words in zip(batch["shard"], batch["words"]):
+                hashes, _, ends = _buckets_of(words.as_py(), buckets)
+                parts = [(b, part.tobytes()) for b, part in enumerate(np.split(hashes, ends[:-1])) if len(part)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([b for b, _ in parts], pa.int64()), pa.array([shard.as_py()] * len(parts), pa.int64()),
+                     pa.array([part for _, part in parts], pa.binary())], ["bucket", "shard", "hashes"])
+    return run
+
+
+def _number_words(buckets: int):
+    """Ids for one bucket of words: the rank of a word's hash in it, taken in turn over all buckets."""
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        parts = [np.frombuffer(part, "u8") for part in rows["hashes"]]
+        _, ranks = np.unique(np.concatenate(parts), return_inverse=True)
+        ids = (ranks * buckets + rows["bucket"].iat[0]).astype("<i8")
+        cuts = np.cumsum([len(part) for part in parts])[:-1]
+        return pd.DataFrame({"shard": rows["shard"], "bucket": rows["bucket"], "ids": [part.tobytes() for part in np.split(ids, cuts)]})
+    return run
+
+
+def _rows(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Per shard: docs, indptr, the dictionary's ids of its entries, their counts, and its words with their ids."""
     for batch in batches:
-        for i, (codes, ids) in enumerate(zip(batch["codes"], batch["ids"])):
-            columns = ids.values.to_numpy()[np.frombuffer(codes.as_py(), "<i4")] if ids.is_valid else np.zeros(0)
-            yield pa.RecordBatch.from_arrays([*(batch[c].slice(i, 1) for c in ("shard", "docs", "indptr")), _packed(columns, "<i8"),
-                                              batch["counts"].slice(i, 1)], ["shard", "docs", "indptr", "columns", "counts"])
+        for docs, indptr, codes, counts, words, parts in zip(*(batch[c] for c in ("docs", "indptr", "codes", "counts", "words", "ids"))):
+            _, order, _ = _buckets_of(words.as_py(), buckets)
+            ids = np.empty(len(order), "<i8")
+            ids[order] = np.frombuffer(b"".join(part["ids"] for part in parts.as_py() or ()), "<i8")
+            yield (docs.values, np.frombuffer(indptr.as_py(), "<i8"), ids[np.frombuffer(codes.as_py(), "<i4")],
+                   np.frombuffer(counts.as_py(), "<i4"), words.as_py().split(), ids)
 
 
-def document_term_matrix(docs: DataFrame, keep: list[str], text_col: str = "text") -> tuple[DataFrame, DataFrame]:
-    """The dictionary (id, word) of all texts, and their document-term matrix.
+class DocumentTermMatrix:
+    """The texts of `docs` as a sparse matrix of word counts, with the columns `keep` of every document.
 
-    A matrix row is a shard of documents: docs, their columns `keep` as structs; indptr;
-    columns, the ids of the words of each document, those of document i from
-    indptr[i] up to indptr[i + 1]; and counts, how often each occurs. The last three are
-    packed little-endian integers of 8, 8 and 4 bytes, as numpy.frombuffer reads them.
     Words lie between ASCII white space and are compared exactly, as bytes. A null text
-    has no words. Ids start at 0 and have few gaps.
+    has no words. A word's id comes from its 64-bit hash; ids start at 0 and have few gaps.
     """
-    checkpoint_root(docs.sparkSession)
-    row = docs.select(F.struct(*keep).alias("doc"), F.col(text_col).cast("binary").alias("text"))
-    kind = row.schema["doc"].dataType.simpleString()
-    shards = stored(row.mapInArrow(_shards, f"shard bigint, docs array<{kind}>, indptr binary, codes binary, counts binary, "
-                                            "words array<binary>"), "word-shards")
-
-    # Equal words lie in one bucket, and their rank there, taken in turn over all buckets, is their number.
-    buckets = 1 + (shards.agg(F.sum(F.size("words"))).first()[0] or 0) // BUCKET_WORDS
-    rank = F.dense_rank().over(Window.partitionBy("bucket").orderBy("word")).cast("bigint") - 1
-    numbered = (shards.select("shard", F.posexplode("words").alias("code", "word"))
-                .withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(buckets))).withColumn("id", rank * buckets + F.col("bucket")))
-    ids = numbered.groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("code", "id")))["id"].alias("ids"))
-    matrix = shards.drop("words").join(ids, "shard", "left").mapInArrow(
-        _columns, f"shard bigint, docs array<{kind}>, indptr binary, columns binary, counts binary")
-    return numbered.select("id", "word").distinct(), matrix
-
-
-def _row_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for docs, *packed in zip(*(batch[c] for c in ("docs", "indptr", "columns", "counts"))):
-            indptr, columns, counts = (np.frombuffer(p.as_py(), kind) for p, kind in zip(packed, ("<i8", "<i8", "<i4")))
-            entries = np.diff(np.minimum(indptr, len(columns)))
-            sums = np.diff(np.append(0, np.cumsum(counts, dtype="i8"))[indptr])
-            yield pa.RecordBatch.from_arrays([docs.values, pa.array(sums), pa.array(entries)], ["doc", "n_words", "n_distinct"])
-
 
-def row_sums(matrix: DataFrame) -> DataFrame:
-    """The documents of a matrix with their numbers of words and of distinct words."""
-    kind = matrix.schema["docs"].dataType.elementType.simpleString()
-    return (matrix.select("docs", "indptr", "columns", "counts")
-            .mapInArrow(_row_sums, f"doc {kind}, n_words bigint, n_distinct bigint").select("doc.*", "n_words", "n_distinct"))
+    def __init__(self, docs: DataFrame, keep: list[str], text_col: str = "text"):
+        checkpoint_root(docs.sparkSession)
+        row = docs.select(F.struct(*keep).alias("doc"), F.col(text_col).cast("binary").alias("text"))
+        self.doc_type = row.schema["doc"].dataType.simpleString()
+        shards = stored(row.mapInArrow(_shards, f"shard bigint, docs array<{self.doc_type}>, indptr binary, codes binary, "
+                                                "counts binary, words binary, n_words bigint"), "word-shards")
+        self.buckets = int(1 + (shards.agg(F.sum("n_words")).first()[0] or 0) // BUCKET_WORDS)
+        ids = (shards.select("shard", "words").mapInArrow(_vocabularies(self.buckets), "bucket bigint, shard bigint, hashes binary")
+               .groupBy("bucket").applyInPandas(_number_words(self.buckets), "shard bigint, bucket bigint, ids binary")
+               .groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("bucket", "ids"))).alias("ids")))
+        self.shards = shards.join(ids, "shard", "left")
+
+    def _read(self, run, schema: str) -> DataFrame:
+        buckets = self.buckets
+        return self.shards.mapInArrow(lambda batches: run(_rows(buckets, batches)), schema)
+
+    def dictionary(self) -> DataFrame:
+        """Every word (as bytes) with its id."""
+        def run(rows):
+            for *_, words, ids in rows:
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(words, pa.binary())], ["id", "word"])
+        return self._read(run, "id bigint, word binary").distinct()
+
+    def compressed_rows(self) -> DataFrame:
+        """Shards of documents: docs; indptr; columns, the ids of the words of each document, those of document i from
+        indptr[i] up to indptr[i + 1]; and counts, how often each occurs."""
+        def run(rows):
+            for docs, indptr, columns, counts, *_ in rows:
+                yield pa.RecordBatch.from_arrays([pa.array([part.tolist()]) for part in (docs, indptr, columns, counts)],
+                                                 ["docs", "indptr", "columns", "counts"])
+        return self._read(run, f"docs array<{self.doc_type}>, indptr array<bigint>, columns array<bigint>, counts array<bigint>")
+
+    def row_sums(self) -> DataFrame:
+        """Every document's kept columns, with n_words, the sum of its row, and n_distinct, the number of its entries."""
+        def run(rows):
+            for docs, indptr, columns, counts, *_ in rows:
+                sums = np.diff(np.append(0, np.cumsum(counts, dtype="i8"))[indptr])
+                entries = np.diff(np.minimum(indptr, len(columns)))
+                yield pa.RecordBatch.from_arrays([docs, pa.array(sums), pa.array(entries)], ["doc", "n_words", "n_distinct"])
+        return self._read(run, f"doc {self.doc_type}, n_words bigint, n_distinct bigint").select("doc.*", "n_words", "n_distinct")
 
 
 def failed_filters(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -147,12 +188,12 @@ def failed_filters(docs: DataFrame, labels: DataFrame) -> DataFrame:
     read = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("part"), text.alias("text"),
                        F.unhex(F.md5(text.cast("binary"))).alias("text_key"),
                        (100 * capitals > 10 * F.length(text)).alias("c"), symbols.alias("d"))
-    _, matrix = document_term_matrix(read, keep=["doc_id", "part", "text_key", "c", "d"])
+    matrix = DocumentTermMatrix(read, keep=["doc_id", "part", "text_key", "c", "d"])
     tests = [F.col("n_words") < 100, 100 * F.col("n_distinct") < 80 * F.col("n_words"), F.col("c"), F.col("d")]
     fails = sum((F.when(failed, 1 << bit).otherwise(0) for bit, failed in enumerate(tests)), F.lit(0))
     known = labels.groupBy("doc_id").agg((F.max("quality") == 1).alias("good"), (F.max("toxic") == 1).alias("toxic"))
     kinds = ["part", "fails", "good", "toxic"]
-    same = (row_sums(matrix).join(known, "doc_id", "left")
+    same = (matrix.row_sums().join(known, "doc_id", "left")
             .withColumns({"fails": fails, "good": F.coalesce("good", F.lit(False)), "toxic": F.coalesce("toxic", F.lit(False))})
             .groupBy("text_key", *kinds).agg(F.count(F.lit(1)).alias("docs"), F.min("doc_id").alias("first")))
     # Of all rows with one text, only the first passes E. They are counted by kind already, so few are compared.

@@ -7,10 +7,8 @@ import re
 from collections import Counter
 from itertools import permutations
 
-import numpy as np
-
 from logweave.llm import filter_audit as module
-from logweave.llm.filter_audit import audit_filters, document_term_matrix
+from logweave.llm.filter_audit import DocumentTermMatrix, audit_filters
 
 DOCS, LABELS = "doc_id bigint, text string, lang string, docs string, words string", "doc_id bigint, quality int, toxic int"
 
@@ -65,14 +63,13 @@ def test_the_matrix_gives_back_every_word(spark, monkeypatch):
     monkeypatch.setattr(module, "SHARD_WORDS", 500)
     monkeypatch.setattr(module, "BUCKET_WORDS", 5_000)
     docs = [(i, text) for i, text, _ in made_up()[0] if len(text or "") < 5_000]
-    dictionary, matrix = document_term_matrix(spark.createDataFrame(docs, "doc_id bigint, text string"), keep=["doc_id"])
-    words = {r["id"]: bytes(r["word"]).decode() for r in dictionary.collect()}
+    matrix = DocumentTermMatrix(spark.createDataFrame(docs, "doc_id bigint, text string"), keep=["doc_id"])
+    words = {r["id"]: bytes(r["word"]).decode() for r in matrix.dictionary().collect()}
     assert len(set(words.values())) == len(words)
     found = {}
-    for shard in matrix.collect():
-        indptr, columns, counts = (np.frombuffer(shard[c], k).tolist() for c, k in (("indptr", "i8"), ("columns", "i8"), ("counts", "i4")))
-        for doc, first, end in zip(shard["docs"], indptr, indptr[1:]):
-            found[doc["doc_id"]] = Counter(dict(zip([words[i] for i in columns[first:end]], counts[first:end])))
+    for shard in matrix.compressed_rows().collect():
+        for doc, first, end in zip(shard["docs"], shard["indptr"], shard["indptr"][1:]):
+            found[doc["doc_id"]] = Counter(dict(zip([words[i] for i in shard["columns"][first:end]], shard["counts"][first:end])))
     assert found == {i: Counter(re.findall(r"[^\x20\x09-\x0D]+", text or "")) for i, text in docs}
 
 

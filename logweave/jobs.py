@@ -235,6 +235,16 @@ def weakly_connected_components(spark: SparkSession, folder: str) -> DataFrame:
     return graph.connected_components(vertices, edges)
 
 
+def strongly_connected_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of pages that all reach each other by links, and whether links lead in or out."""
+    return links.strongly_connected_components(_titles(spark, folder), _link_lines(spark, folder))
+
+
+def pages_reachable_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """About how many pages can be reached from every page."""
+    return links.pages_reachable_counts(_titles(spark, folder), _link_lines(spark, folder))
+
+
 def related_pages(spark: SparkSession, folder: str) -> DataFrame:
     """For every page, the ten pages most often linked together with it."""
     return links.related_pages(_titles(spark, folder), _link_lines(spark, folder))

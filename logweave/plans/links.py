@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.adjacency import is_usable_link_line, link_source, link_targets
+from logweave.operators import reachability
 from logweave.operators.numbering import number_across_files
 from logweave.operators.relational import distinct_keys, missing_keys, row_count, top_k
 from logweave.session import stored
@@ -312,3 +313,32 @@ def related_pages(title_lines: DataFrame, link_lines: DataFrame, k: int = 10) ->
     best = Window.partitionBy("id").orderBy(F.col("similarity").desc(), "related_id")
     return (both_ways.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
             .select("id", "related_id", "rank", F.col("common").alias("common_sources"), "similarity"))
+
+
+def strongly_connected_components(title_lines: DataFrame, link_lines: DataFrame) -> DataFrame:
+    """Pages that all reach each other by links: id, component (the smallest id among them), has_exit, has_entry.
+
+    has_exit and has_entry say whether any link leads out of the component or into it.
+    """
+    pages, edges = titled_graph(title_lines, link_lines)
+    edges = stored(edges, "links")
+    components = stored(reachability.strongly_connected_components(pages, edges), "components")
+    name = lambda end: components.select(F.col("id").alias(end), F.col("component").alias(f"{end}_component"))
+    between = edges.join(name("src"), "src").join(name("dst"), "dst").filter("src_component <> dst_component")
+    sides = between.select(F.inline(F.array(
+        F.struct(F.col("src_component").alias("component"), F.lit(True).alias("exit"), F.lit(False).alias("entry")),
+        F.struct(F.col("dst_component").alias("component"), F.lit(False).alias("exit"), F.lit(True).alias("entry")))))
+    open_sides = sides.groupBy("component").agg(F.max("exit").alias("has_exit"), F.max("entry").alias("has_entry"))
+    return components.join(open_sides, "component", "left").select(
+        "id", "component", *[F.coalesce(side, F.lit(False)).alias(side) for side in ("has_exit", "has_entry")])
+
+
+def pages_reachable_counts(title_lines: DataFrame, link_lines: DataFrame) -> DataFrame:
+    """About how many pages a reader can reach from every page, itself included: id, reachable_pages.
+
+    The standard error is 1.6 %, and small numbers are exact.
+    """
+    pages, edges = titled_graph(title_lines, link_lines)
+    edges = stored(edges, "links")
+    components = reachability.strongly_connected_components(pages, edges)
+    return reachability.reachable_counts(pages, edges, components).withColumnRenamed("reachable", "reachable_pages")

@@ -53,45 +53,45 @@ EVENT_FIELDS = {
 }
 
 
-def event_record(value: Column | str) -> Column:
-    """The message's JSON as a variant, null unless it is valid JSON.
+#: How the variant type names a value that fits each column type. Numbers never fit text, nor text numbers.
+STORED_TYPES = {"string": ["STRING"], "bigint": ["BIGINT"], "boolean": ["BOOLEAN"],
+                "array<bigint>": ["ARRAY<BIGINT>", "ARRAY<VOID>"]}
 
-    The parser stops after one complete value and ignores what follows, so the
-    text is read as the element of an array: text after the object then makes
-    the whole invalid or gives a second element, which event_fields rejects.
-    """
-    value = F.col(value) if isinstance(value, str) else value
-    return F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+
+def _field(record: Column, path: str, kind: str) -> Column:
+    """The value at `path` if it is stored as `kind`, else null."""
+    stored = F.schema_of_variant(F.try_variant_get(record, path, "variant"))
+    return F.when(stored.isin(STORED_TYPES[kind]), F.try_variant_get(record, path, kind))
 
 
-def event_fields(value: Column | str, record: Column | str, columns: list[str] | None = None) -> list[Column]:
-    """Flat columns from a parsed `record` (see event_record), plus `parsed`.
+def parse_events(df: DataFrame, value: str = "value", columns: list[str] | None = None) -> DataFrame:
+    """`df` with flat event columns (see EVENT_FIELDS) and `parsed` added, parsing each value once.
 
     parsed is false for a value that is null, blank or anything but one JSON
-    object, and then every field is null. A field that is missing or does not
-    fit its type is null on its own; the others keep their values.
+    object, and then every field is null. A field that is missing or of another
+    type is null on its own; the others keep their values. Of a repeated key the
+    last value counts; for that, the session's setting for repeated keys in
+    variants is switched on.
+
+    The fields come out of a one-element generator. Filters on them (say, on the
+    event name) cannot be pushed below it, where they would parse the text again.
     """
-    value = F.col(value) if isinstance(value, str) else value
-    record = F.col(record) if isinstance(record, str) else record
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     names = list(EVENT_FIELDS) if columns is None else list(columns)
-    text = F.btrim(value, F.lit(" \t\r\n"))
-    parsed = F.coalesce(record.isNotNull() & text.startswith("{") & text.endswith("}")
-                        & F.try_variant_get(record, "$[1]", "variant").isNull(), F.lit(False))
-    read = lambda path, kind: F.when(parsed, F.try_variant_get(record, f"$[0]{path}", kind))
-    return [*[read(*EVENT_FIELDS[name]).alias(name) for name in names], parsed.alias("parsed")]
+    text = F.btrim(F.col(value), F.lit(" \t\r\n"))
 
+    def fields(record: Column) -> Column:
+        # The parser stops after one complete value. Read as an array, what follows it is invalid or a second element.
+        parsed = F.coalesce(record.isNotNull() & text.startswith("{") & text.endswith("}")
+                            & F.try_variant_get(record, "$[1]", "variant").isNull(), F.lit(False))
+        read = [_field(record, f"$[0]{path}", kind).alias(name) for name, (path, kind) in EVENT_FIELDS.items() if name in names]
+        return F.struct(F.when(parsed, F.struct(F.lit(True).alias("found"), *read)).alias("event"), parsed.alias("parsed"))
 
-def parse_events(df: DataFrame, value: str = "value", columns: list[str] | None = None) -> DataFrame:
-    """`df` with flat event columns (see EVENT_FIELDS) and `parsed` added, parsing each value once.
-
-    The parsed record comes out of a one-element generator, so every field
-    and every later filter on them (say, on the event name) reads that one
-    parse: predicates on generated columns cannot be pushed below the
-    generator, where they would repeat the JSON parse per condition.
-    """
+    record = F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit("]")))
     tmp = "_event_record"
-    with_record = df.select("*", F.explode(F.array(event_record(value))).alias(tmp))
-    return with_record.select(*df.columns, *event_fields(value, tmp, columns))
+    with_fields = df.select("*", F.explode(F.transform(F.array(record), fields)).alias(tmp))
+    return with_fields.select(*df.columns, *[F.col(f"{tmp}.event.{name}").alias(name) for name in names],
+                              F.col(f"{tmp}.parsed").alias("parsed"))
 
 
 def mentions_any(value: Column | str, names: list[str] | tuple[str, ...]) -> Column:

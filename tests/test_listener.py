@@ -250,3 +250,18 @@ def test_event_logs_keep_their_application(spark, tmp_path):
         ("app 1+x", "SparkListenerTaskEnd", 0, 1, 5, 9), ("app-2", "E", None, 3, None, None),
         ("b:c", None, None, None, None, None)], key=repr)
     assert rows_of(spark.read.parquet(f"{tmp_path}-quarantine")) == [("app 1+x", "{broken"), ("b:c", "[]")]
+
+
+def test_fields_keep_their_stored_type_and_keys_may_repeat(spark):
+    cases = {
+        '{"Event":"A","x":{"k":1,"k":2}}': ("A", None, True),
+        '{"Event":"A","Event":"B"}': ("B", None, True),
+        '{"Event":42,"Stage ID":7}': (None, 7, True),
+        '{"Event":"A","Stage ID":"5"}': ("A", None, True),
+        '{"Event":"A","Stage ID":3.7}': ("A", None, True),
+        '{"Event":"A","Stage ID":true}': ("A", None, True),
+        '{"Event":"A","Stage ID":99999999999999999999}': ("A", None, True),
+        '{"Event":"A"} {"Event":"B"}': (None, None, False),
+    }
+    parsed = parse_events(spark.createDataFrame([(v,) for v in cases], "value string"), "value", ["event", "stage_id"])
+    assert {r["value"]: tuple(r)[1:] for r in parsed.collect()} == cases

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweave.operators import graph
-from logweave.plans import links, listener, model, visits
+from logweave.operators import communities, graph
+from logweave.plans import aliases, links, listener, model, visits
 from logweave.session import run_folder, stored
 from logweave.sources.tables import read_table
 
@@ -245,6 +245,11 @@ def pages_reachable_counts(spark: SparkSession, folder: str) -> DataFrame:
     return links.pages_reachable_counts(_titles(spark, folder), _link_lines(spark, folder))
 
 
+def page_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages grouped into communities that link mostly among themselves."""
+    return communities.communities(*links.titled_graph(_titles(spark, folder), _link_lines(spark, folder)))
+
+
 def related_pages(spark: SparkSession, folder: str) -> DataFrame:
     """For every page, the ten pages most often linked together with it."""
     return links.related_pages(_titles(spark, folder), _link_lines(spark, folder))
@@ -387,3 +392,8 @@ def message_counts_per_application(spark: SparkSession, folder: str) -> DataFram
 def task_duration_model(spark: SparkSession, folder: str) -> DataFrame:
     """Every ended task with its learned expected duration and a slow flag."""
     return model.task_duration_model(_messages(spark, folder))
+
+
+def visitee_alias_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every visitee name with the person it means, and that person's visits under all names."""
+    return aliases.visitee_alias_groups(_visit_log(spark, folder))

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweave.llm.samples import bounded_sample
+from logweave.session import checkpoint_root
 
 UNKNOWN = "und"
 WORD = re.compile(r"[^\W\d_]+")
@@ -213,12 +213,26 @@ def fit(texts: list[str], languages: list[str], passes: int = 3, rate: float = 0
     return model
 
 
-def train_language_field(docs: DataFrame, sample_rows: int = 1_500, max_chars: int = 20_000, text_col: str = "text",
-                         lang_col: str = "lang") -> LanguageField:
-    """Learn from about `sample_rows` rows with a language and a text of at most `max_chars` characters."""
-    known = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).filter(
-        F.col("lang").isNotNull() & F.col("text").isNotNull() & (F.length("text") <= max_chars))
-    rows = bounded_sample(known, sample_rows).collect()
+def train_language_field(docs: DataFrame, sample_passages: int = 1_500, least_passages: int = 30, passage_chars: int = 20_000,
+                         text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id") -> LanguageField:
+    """Learn from passages of texts with a known language.
+
+    Texts count by their passages of at most `passage_chars` characters. Every
+    language gives an equal number, about `sample_passages` in all and at least about
+    `least_passages` each, or all that it has. So a language is learned however rare
+    it is, and long texts take part in full.
+    """
+    checkpoint_root(docs.sparkSession)
+    known = docs.filter(F.col(lang_col).isNotNull() & (F.length(text_col) > 0)).select(
+        F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"),
+        F.ceil(F.length(text_col) / passage_chars).cast("int").alias("passages"))
+    passages = known.groupBy("lang").agg(F.sum("passages").alias("in_all")).checkpoint()
+    wanted = max(least_passages, sample_passages // max(1, passages.count()))
+    # The draw takes in the id, so that copies of one text are not drawn together.
+    draw = F.shiftrightunsigned(F.xxhash64("id", F.col("first"), "passages"), 33) / F.lit(float(1 << 31))
+    rows = (known.join(passages, "lang").withColumn("first", F.explode(F.sequence(F.lit(0), F.col("passages") - 1)))
+            .filter(draw < wanted / F.col("in_all"))
+            .select("lang", F.substring("text", F.col("first") * passage_chars + 1, F.lit(passage_chars)).alias("text"))).collect()
     return fit([r["text"] for r in rows], [r["lang"] for r in rows])
 
 

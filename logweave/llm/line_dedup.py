@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweave.session import checkpoint_root
+from logweave.session import checkpoint_root, stored
 
 #: Elements that are not text, tags that end a line, and all other tags, with what replaces them.
 MARKUP = [
@@ -35,19 +35,20 @@ def visible_lines(html: Column) -> Column:
     return F.filter(F.transform(F.split(text, r"[\r\n]+"), lambda line: F.trim(line)), lambda line: line != "")
 
 
-def drop_site_boilerplate(pages: DataFrame, max_share: float = 0.3, min_pages: int = 3, id_col: str = "page_id",
+def drop_site_boilerplate(pages: DataFrame, max_share: float = 0.3, min_pages: int = 2, id_col: str = "page_id",
                           url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Per row of `pages`: its id, host, `text` of the lines that stay, n_lines and n_dropped.
 
-    A line is dropped if at least `min_pages` pages of its host, and more than
-    `max_share` of them, contain it. Pages without a host keep all lines, and a
-    null page is an empty text. Repeated rows count as pages of their own; an
-    empty table gives an empty result; other columns are not read.
+    A line is dropped if more than `max_share` of its host's pages contain it, and at
+    least `min_pages` of them: a line on one page only is not repeated. Pages without a
+    host keep all lines, and a null page is an empty text. Repeated rows count as pages
+    of their own; an empty table gives an empty result; other columns are not read.
 
     Lines are counted by 64-bit hashes, in each task before the shuffle. A host
     has at most (lines of an average page / max_share) boilerplate lines, so they
-    travel as one array; both joins are by host against a stored table of one row
-    a host, which lets Spark split a host that holds much of the crawl.
+    travel as one array. That table is written, so Spark knows its size: it sends a small
+    one to the pages, and splits the partition of a host that holds much of the crawl
+    where it has to shuffle them.
     """
     checkpoint_root(pages.sparkSession)
     read = pages.select(F.col(id_col).alias("id"), host_of(F.col(url_col)).alias("host"),
@@ -56,8 +57,8 @@ def drop_site_boilerplate(pages: DataFrame, max_share: float = 0.3, min_pages: i
     totals = hosted.groupBy("host").agg(F.count("*").alias("pages")).checkpoint()
     counts = (hosted.select("host", F.explode(F.array_distinct(F.transform("lines", lambda x: F.xxhash64(x)))).alias("line"))
               .groupBy("host", "line").count().filter(F.col("count") >= min_pages))
-    common = (counts.join(totals, "host").filter(F.col("count") > max_share * F.col("pages"))
-              .groupBy("host").agg(F.collect_list("line").alias("common")).checkpoint())
+    common = stored(counts.join(totals, "host").filter(F.col("count") > max_share * F.col("pages"))
+                    .groupBy("host").agg(F.collect_list("line").alias("common")), "boilerplate")
     stays = lambda line: ~F.array_contains("common", F.xxhash64(line))
     kept = F.when(F.col("common").isNull(), F.col("lines")).otherwise(F.filter("lines", stays))
     return (read.join(common, "host", "left").withColumn("kept", kept)

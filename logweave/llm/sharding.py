@@ -3,7 +3,8 @@
 Pass one scatters records by a seeded hash of their id into as many buckets as
 keep each one small enough for a task's memory. Pass two draws a Fisher-Yates
 shuffle of each bucket. Buckets laid end to end are then one random order of all
-rows, which is cut into shards whose row counts differ by at most one.
+rows, which is dealt to the shards in turn: their row counts differ by at most one,
+and copies of a row, which share a bucket, are scattered over the shards like others.
 """
 
 from __future__ import annotations
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 
 BUCKET_BYTES = 16 << 20
 
+#: Buckets beyond this many share tasks, one after another.
+MOST_TASKS = 20_000
+
 
 def record_size(text: Column) -> Column:
     """UTF-8 bytes of a text (null: none) and one for its end."""
@@ -28,9 +32,10 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
     result. Columns of `docs` named shard or slot are replaced. The same rows,
     seed and settings give the same shards.
     """
-    totals = docs.agg(F.count("*"), F.sum(record_size(F.col(text_col)))).first()
-    rows, buckets = totals[0], max(1, -(-(totals[1] or 0) // bucket_bytes))
-    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(buckets)).cast("int")
+    size = docs.agg(F.sum(record_size(F.col(text_col)))).first()[0]
+    buckets = max(1, -(-(size or 0) // bucket_bytes))
+    name = F.when(F.col(id_col).isNull(), F.xxhash64(text_col)).otherwise(F.xxhash64(id_col))
+    bucket = F.pmod(F.xxhash64(F.lit(seed), name), F.lit(buckets)).cast("int")
 
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)  # one row for each bucket
     starts = (docs.select(bucket.alias("bucket")).groupBy("bucket").count()
@@ -38,20 +43,15 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
 
     order = F.xxhash64(F.lit(seed + 1), F.col(id_col), F.col(text_col))
     shuffled = (docs.select(bucket.alias("bucket"), order.alias("order"), F.struct(*docs.columns).alias("row"))
-                .repartition(buckets, "bucket").sortWithinPartitions("bucket", "order")
+                .repartitionById(min(buckets, MOST_TASKS), F.col("bucket")).sortWithinPartitions("bucket", "order")
                 .groupBy("bucket").agg(F.collect_list("row").alias("rows"))
                 .select("bucket", F.shuffle("rows", seed).alias("rows"))
                 .join(starts, "bucket")
                 .select("start", F.posexplode("rows").alias("pos", "row")))
 
-    place, small = F.col("start") + F.col("pos"), rows // shards
-    large, longer = small + 1, rows % shards  # so many shards take one row more than the others
-    in_long = place < longer * large
-    rest = place - longer * large
-    shard = F.when(in_long, F.floor(place / large)).otherwise(longer + F.floor(rest / max(1, small)))
-    slot = F.when(in_long, place % large).otherwise(rest % max(1, small))
+    place = F.col("start") + F.col("pos")
     return shuffled.select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in ("shard", "slot")],
-                           shard.cast("int").alias("shard"), slot.cast("bigint").alias("slot"))
+                           (place % shards).cast("int").alias("shard"), F.floor(place / shards).cast("bigint").alias("slot"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

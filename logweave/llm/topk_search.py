@@ -65,12 +65,13 @@ def top_k_by_inner_product(vectors: DataFrame, queries: DataFrame, k: int = 5, i
     """Each query's `k` best vectors: query_id, rank from 1, the vector's id and its long score.
 
     Both tables hold an id and an array of whole numbers, without nulls (see
-    `is_finite_vector`). A vector with the query's own id is no candidate; ties go
+    `is_finite_vector`); rows without an id take no part. A vector with the query's own id is no candidate; ties go
     to the smaller id, and a query with fewer candidates gets fewer rows. Rows
     that repeat an id are candidates of their own. A repeated query row is one
     query; different query vectors under one id each get their own `k` rows.
     Missing components of shorter vectors are zero. Sums stay exact up to 2**53.
     """
+    vectors, queries = (table.filter(F.col(id_col).isNotNull()) for table in (vectors, queries))
     values = F.col(vector_col).cast("array<double>").alias("vector")
     queries = queries.select(id_col, values).distinct()
     shards, blocks = 1 + vectors.count() // SHARD_ROWS, 1 + queries.count() // BLOCK_QUERIES

@@ -18,7 +18,7 @@ def test_lines_common_on_a_host_are_dropped(spark):
         spark.createDataFrame([(*r, "x", "y") for r in rows], SCHEMA)).collect()}
     assert got[1] == ("a.example", "text 1\nnote", 3, 1)  # 3 of 11 pages hold the note
     assert got[5] == ("a.example", "text 5", 3, 2)
-    assert got[20] == ("b.example", "Home\nnote", 2, 0)  # too few pages to tell
+    assert got[20] == ("b.example", "Home", 2, 1)  # both pages hold the note, one the menu
     assert got[30] == (None, "Home\nalone", 2, 0)
     assert got[31] == ("a.example", "", 0, 0)
     assert drop_site_boilerplate(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -76,6 +76,15 @@ def made_up_text(rng, lang, n):
     return " ".join("".join(rng.choices(LETTERS[lang], k=rng.randrange(1, 4))) for _ in range(n))
 
 
+def test_a_rare_language_of_long_texts_is_learned(spark):
+    """Texts made up of invented words, one language with a single long text among thousands."""
+    common = [(i, f"the thing was on the table number {i % 9}", "aa") for i in range(4000)]
+    docs = spark.createDataFrame([*common, (9000, "zork blimt frond vask glorp " * 2_000, "bb")], "doc_id bigint, text string, lang string")
+    model = language_id.train_language_field(docs, sample_passages=200)
+    asked = spark.createDataFrame([("glorp frond blimt zork",), ("the table was on",)], "text string")
+    assert [r["l"]["lang"] for r in asked.select(language_id.predict_language(asked, model).alias("l")).collect()] == ["bb", "aa"]
+
+
 def test_languages_of_held_out_and_mixed_texts(spark):
     rng, rows = random.Random(3), []
     for i in range(600):

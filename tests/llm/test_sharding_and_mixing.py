@@ -38,6 +38,14 @@ def test_shuffle_leaves_no_order(spark):
     assert 850 < rising < 1150
 
 
+def test_copies_of_a_row_are_scattered(spark):
+    docs = documents(spark, 3000)
+    shards = defaultdict(set)
+    for r in shuffle_into_shards(docs.union(docs).union(docs), shards=8, bucket_bytes=5000).collect():
+        shards[r["doc_id"]].add(r["shard"])
+    assert 15 < sum(len(found) == 1 for found in shards.values()) < 90  # 1 in 64
+
+
 def test_written_shards_read_back(spark, tmp_path):
     write_shards(shuffle_into_shards(documents(spark, 50), shards=4), str(tmp_path / "out"))
     back = spark.read.parquet(str(tmp_path / "out"))

@@ -61,3 +61,8 @@ def test_vectors_that_take_no_part(spark):
     rows = [(1, [1.0, 2.0]), (2, None), (3, [1.0, None]), (4, [float("nan")]), (5, [float("-inf")]), (6, [])]
     df = spark.createDataFrame(rows, "id bigint, v array<float>")
     assert [r["id"] for r in df.filter(is_finite_vector(F.col("v"))).orderBy("id").collect()] == [1, 6]
+
+
+def test_rows_without_an_id_take_no_part(spark):
+    rows = spark.createDataFrame([(None, [9]), (1, [1]), (2, [2])], "vec_id bigint, vector array<bigint>")
+    assert sorted(map(tuple, top_k_by_inner_product(rows, rows).collect())) == [(1, 1, 2, 2), (2, 1, 1, 2)]

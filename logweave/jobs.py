@@ -250,6 +250,11 @@ def page_communities(spark: SparkSession, folder: str) -> DataFrame:
     return communities.communities(*links.titled_graph(_titles(spark, folder), _link_lines(spark, folder)))
 
 
+def page_triangle_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Triangles of linked pages around every page, and how closely its neighbours are linked."""
+    return graph.triangle_counts(*links.titled_graph(_titles(spark, folder), _link_lines(spark, folder)))
+
+
 def related_pages(spark: SparkSession, folder: str) -> DataFrame:
     """For every page, the ten pages most often linked together with it."""
     return links.related_pages(_titles(spark, folder), _link_lines(spark, folder))
@@ -397,3 +402,13 @@ def task_duration_model(spark: SparkSession, folder: str) -> DataFrame:
 def visitee_alias_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every visitee name with the person it means, and that person's visits under all names."""
     return aliases.visitee_alias_groups(_visit_log(spark, folder))
+
+
+def visitor_companions(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of visitors who were with the same visitee at the same time on several days."""
+    return visits.visitor_companions(_visit_log(spark, folder))
+
+
+def application_idle_time(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each application held the cluster without running any task."""
+    return listener.application_idle_time(_messages(spark, folder))

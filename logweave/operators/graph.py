@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.operators.relational import except_rows, union_rows
-from logweave.session import checkpoint_root
+from logweave.session import checkpoint_root, stored
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -169,3 +169,28 @@ def hop_distances(vertices: DataFrame, edges: DataFrame, start: int) -> DataFram
         frontier = reached
     edges.unpersist()
     return union_rows(*levels).select("id", F.col("hops").cast("int").alias("hops"))
+
+
+def triangle_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Per vertex: id, neighbours, triangles of it and two neighbours that are neighbours too, and clustering.
+
+    clustering is the share of the pairs of its neighbours that are neighbours, null
+    below two. Directions, repeated edges and self-links do not matter. Every edge is
+    read from its end with fewer neighbours, so a hub pairs only those of its
+    neighbours that are hubs themselves: of E edges, no vertex starts more than
+    sqrt(2 E) of them.
+    """
+    pairs = stored(edges.filter("src <> dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct(),
+                   "neighbours")
+    degrees = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n")), "degrees")
+    of = lambda end: degrees.select(F.col("id").alias(end), F.struct("n", "id").alias(f"{end}_rank"))
+    ends = pairs.join(of("a"), "a").join(of("b"), "b")
+    lower = F.col("a_rank") < F.col("b_rank")
+    read = stored(ends.select(F.when(lower, F.col("a")).otherwise(F.col("b")).alias("start"),
+                              F.when(lower, F.col("b")).otherwise(F.col("a")).alias("end")), "directed")
+    corners = (read.withColumnRenamed("end", "a").join(read.withColumnRenamed("end", "b"), "start").filter("a < b")
+               .join(pairs, ["a", "b"]))
+    triangles = corners.select(F.explode(F.array("start", "a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("closed"))
+    n, closed = F.coalesce("n", F.lit(0)), F.coalesce("closed", F.lit(0))
+    return vertices.join(degrees, "id", "left").join(triangles, "id", "left").select(
+        "id", n.alias("neighbours"), closed.alias("triangles"), F.when(n > 1, closed / (n * (n - 1) / 2)).alias("clustering"))

@@ -284,6 +284,50 @@ def task_time_per_user(messages: DataFrame) -> DataFrame:
     return charge_users(task_time_by_application(messages))
 
 
+def merge_spans(spans: DataFrame, keys: list[str]) -> DataFrame:
+    """Spans (begin, end) of each key joined where they touch or overlap."""
+    earlier = Window.partitionBy(*keys).orderBy("begin", "end").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy(*keys).orderBy("begin", "end").rowsBetween(Window.unboundedPreceding, 0)
+    starts = F.coalesce(F.col("begin") > F.max("end").over(earlier), F.lit(True)).cast("int")
+    return (spans.withColumn("starts", starts).withColumn("number", F.sum("starts").over(so_far))
+            .groupBy(*keys, "number").agg(F.min("begin").alias("begin"), F.max("end").alias("end")).drop("number"))
+
+
+SPAN_HOUR_MS = 3_600_000
+
+
+def application_idle_time(messages: DataFrame) -> DataFrame:
+    """Per application (message key): first_ms, last_ms, busy_ms, idle_ms and longest_idle_ms.
+
+    An application is busy while any task runs. Its time reaches from its first known
+    time to its last: those of its tasks, its start and its end. Tasks are merged hour
+    by hour of their launch first, so an application that ran most of all tasks is
+    spread over many, and only what is left of every hour is merged again.
+    """
+    events = parse_messages(messages, ["event", "launch_time", "finish_time", "app_timestamp"],
+                            only=(APPLICATION_START, APPLICATION_END, TASK_END)).filter(F.col("msg_key").isNotNull())
+    tasks = (events.filter((F.col("event") == TASK_END) & (F.col("finish_time") > F.col("launch_time")))
+             .select(F.col("msg_key").alias("app_id"), F.floor(F.col("launch_time") / SPAN_HOUR_MS).alias("hour"),
+                     F.col("launch_time").alias("begin"), F.col("finish_time").alias("end")))
+    busy = merge_spans(merge_spans(tasks, ["app_id", "hour"]).drop("hour"), ["app_id"])
+    before = F.lag("end").over(Window.partitionBy("app_id").orderBy("begin"))
+    named = events.filter(F.col("event").isin(APPLICATION_START, APPLICATION_END) & F.col("app_timestamp").isNotNull())
+    # A start or end is a span without length, and no gap is known before it.
+    known = busy.withColumn("gap", F.col("begin") - before).withColumn("busy", F.lit(True)).unionByName(
+        named.select(F.col("msg_key").alias("app_id"), F.col("app_timestamp").alias("begin"), F.col("app_timestamp").alias("end"),
+                     F.lit(None).cast("bigint").alias("gap"), F.lit(False).alias("busy")))
+    at_work = lambda column: F.when(F.col("busy"), column)
+    times = known.groupBy("app_id").agg(
+        F.min("begin").alias("first_ms"), F.max("end").alias("last_ms"),
+        F.coalesce(F.sum(at_work(F.col("end") - F.col("begin"))), F.lit(0)).alias("busy_ms"), F.max("gap").alias("gap"),
+        F.min(at_work(F.col("begin"))).alias("first_task"), F.max(at_work(F.col("end"))).alias("last_task"))
+    whole = F.col("last_ms") - F.col("first_ms")
+    longest = F.when(F.col("first_task").isNull(), whole).otherwise(
+        F.greatest(F.col("first_task") - F.col("first_ms"), F.col("last_ms") - F.col("last_task"), F.coalesce("gap", F.lit(0))))
+    return times.select("app_id", "first_ms", "last_ms", "busy_ms", (whole - F.col("busy_ms")).alias("idle_ms"),
+                        longest.alias("longest_idle_ms"))
+
+
 def executor_utilization(messages: DataFrame) -> DataFrame:
     """Per announced executor: when it ran, its cores, and the share of its core time spent on tasks.
 

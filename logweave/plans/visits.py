@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from logweave.functions.fields import field, field_count, has_fields
 from logweave.functions.names import fold_ascii_name, fold_name, is_ascii
 from logweave.operators.relational import count_by, top_k
+from logweave.session import stored
 
 VISITOR_FIELDS = {"visitor_last_name": 0, "visitor_first_name": 1, "visitor_middle_name": 2}
 VISITEE_FIELDS = {"visitee_last_name": 19, "visitee_first_name": 20}
@@ -302,3 +303,33 @@ def duplicate_visit_lines(visit_log: DataFrame) -> DataFrame:
             .filter(F.col("copies") > 1)
             .select("line", "copies", F.col("_first.file_name").alias("first_file_name"),
                     F.col("_first.line_no").alias("first_line_no")))
+
+
+def visitor_companions(visit_log: DataFrame, least_days: int = 2) -> DataFrame:
+    """Pairs of visitors who were inside with the same visitee in the same minute on at least `least_days` days.
+
+    Columns: both names of the visitee, the names of visitors a and b (a before b) and
+    days. A stay is filed under every hour that it touches, and only stays that share
+    a visitee and an hour are compared. Visitors who saw a visitee on fewer days can
+    have no companion there; they are left out first, which takes nearly everyone out
+    of the largest crowds, those of public tours.
+    """
+    read = pick_fields(visit_log, {**VISITOR_FIELDS, **VISITEE_FIELDS, "arrival": ARRIVAL, "departure": DEPARTURE}, VISIT_MIN_FIELDS)
+    stays = (read.select(*VISITEE, F.struct(*VISITOR).alias("visitor"), visit_minute(F.col("arrival")).alias("begin"),
+                         visit_minute(F.col("departure")).alias("end")).filter(F.col("end") > F.col("begin")).distinct())
+    by_day = stays.select("*", F.explode(F.sequence(F.floor(F.col("begin") / MINUTES_A_DAY),
+                                                    F.floor((F.col("end") - 1) / MINUTES_A_DAY))).alias("day"))
+    by_day = by_day.select(*VISITEE, "visitor", "day", F.greatest("begin", F.col("day") * MINUTES_A_DAY).alias("begin"),
+                           F.least("end", (F.col("day") + 1) * MINUTES_A_DAY).alias("end"))
+    days = by_day.groupBy(*VISITEE, "visitor").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    regular = days.filter("first < last").select(*VISITEE, "visitor") if least_days > 1 else days.select(*VISITEE, "visitor")
+    filed = stored(by_day.join(regular, [*VISITEE, "visitor"], "left_semi").withColumn(
+        "hour", F.explode(F.sequence(F.floor(F.col("begin") / 60), F.floor((F.col("end") - 1) / 60)))), "stays")
+
+    side = lambda name: filed.select(*VISITEE, "day", "hour", *[F.col(c).alias(f"{name}_{c}") for c in ("visitor", "begin", "end")])
+    together = (side("a").join(side("b"), [*VISITEE, "day", "hour"])
+                .filter("a_visitor < b_visitor AND a_begin < b_end AND b_begin < a_end"))
+    names = [F.col(f"{side}_visitor.{field}").alias(f"{side}_{short}") for side in "ab" for field, short in SHORT_VISITOR.items()]
+    return (together.select(*VISITEE, "a_visitor", "b_visitor", "day").distinct()
+            .groupBy(*VISITEE, "a_visitor", "b_visitor").agg(F.count(F.lit(1)).alias("days")).filter(F.col("days") >= least_days)
+            .select(*VISITEE, *names, "days"))

@@ -27,7 +27,7 @@ from functools import partial
 
 from logweave import jobs
 from logweave.session import build_session, run_folder
-from logweave.plans import links, listener, model, visits
+from logweave.plans import archive, links, listener, model, visits
 from logweave.sources.tables import read_table, table_path
 from logweave.sources.text import read_link_lines, read_numbered_lines, read_visit_lines
 from logweave.sources.messages import read_event_log_files, read_event_logs, read_kafka_messages
@@ -71,8 +71,12 @@ def _ingest_event_logs(spark, folder: str, out: str) -> None:
     listener.write_event_logs(read_event_logs(spark, folder), f"{out}/events", f"{out}/line_quarantine")
 
 
-INGEST = {"visits": _ingest_visits, "pages": _ingest_pages, "links": _ingest_links, "events": _ingest_events,
-          "event-logs": _ingest_event_logs}
+def _ingest_visit_archive(spark, folder: str, out: str) -> None:
+    archive.take_in_releases(read_table(spark, folder, "visit_log"), out)
+
+
+INGEST = {"visits": _ingest_visits, "visit-archive": _ingest_visit_archive, "pages": _ingest_pages,
+          "links": _ingest_links, "events": _ingest_events, "event-logs": _ingest_event_logs}
 
 
 def message_query(name: str):

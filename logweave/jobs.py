@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logweave.operators import communities, graph
-from logweave.plans import aliases, links, listener, model, visits
+from logweave.plans import aliases, archive, links, listener, model, visits
 from logweave.session import run_folder, stored
 from logweave.sources.tables import read_table
 
@@ -31,6 +31,13 @@ def ingest_visit_log(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/visits")
 
 
+def visit_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Take all release files into a new archive, which holds every record once; return what it holds."""
+    path = run_folder(spark, "visit_archive")
+    archive.take_in_releases(_visit_log(spark, folder), path)
+    return archive.read_visit_archive(spark, path)
+
+
 def malformed_visit_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Visitor-record lines too short to name a visitee, with their field count."""
     return visits.malformed_visit_lines(_visit_log(spark, folder))

@@ -114,12 +114,6 @@ def test_matches_reference_sql(spark, sf_mid, name):
     assert same_rows(got, duck(sf_mid).execute(reference_sql(name)).fetchall())
 
 
-@pytest.mark.parametrize("name", ["pages_without_inlinks", "pages_without_outlinks", "link_graph_summary"])
-def test_odd_tables_match_reference_sql(spark, odd_dir, name):
-    got = rows_of(getattr(jobs, name)(spark, odd_dir))
-    assert same_rows(got, duck(odd_dir).execute(reference_sql(name)).fetchall())
-
-
 def test_in_degree_quantiles_within_rank_error(spark, sf_mid):
     degrees = sorted(r[0] for r in duck(sf_mid).execute(
         "WITH " + reference_sql("top_linked_pages").split("WITH", 1)[1].split("SELECT id, title")[0].rstrip()

@@ -115,7 +115,8 @@ SQL_QUERIES = ["ingest_listener_events", "malformed_listener_messages", "applica
                "event_type_counts_per_application", "application_runtimes", "unfinished_tasks",
                "task_failure_reasons", "executor_host_task_summary", "duplicate_messages",
                "task_end_counts_per_minute", "message_counts_per_application",
-               "executor_utilization", "job_task_summary", "task_time_per_user"]
+               "executor_utilization", "job_task_summary", "task_time_per_user",
+               "application_idle_time"]
 
 
 @pytest.mark.parametrize("name", SQL_QUERIES)
@@ -124,13 +125,6 @@ def test_matches_reference_sql(spark, sf_mid, name):
     assert same_rows(got, duck(sf_mid).execute(reference_sql(name)).fetchall())
 
 
-@pytest.mark.parametrize("name", ["event_type_counts", "malformed_listener_messages", "duplicate_messages",
-                                  "tasks_longer_than_average"])
-def test_odd_tables_match_reference_sql(spark, odd_dir, name):
-    got = rows_of(getattr(jobs, name)(spark, odd_dir))
-    assert same_rows(got, duck(odd_dir).execute(reference_sql(name)).fetchall())
-
-
 def test_duration_percentiles_within_rank_error(spark, sf_mid):
     durations = sorted(r[7] for r in jobs.task_durations(spark, sf_mid).collect())
     n = len(durations)

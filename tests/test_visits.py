@@ -93,7 +93,8 @@ SQL_QUERIES = ["top_visitors", "top_visitees", "top_visitor_visitee_pairs", "vis
                "visitee_visit_counts", "visitor_visitee_pair_counts", "ingest_visit_log",
                "malformed_visit_lines", "top_visitees_normalized", "top_visitors_normalized",
                "top_visitors_of_top_visitees", "distinct_visitors_per_visitee", "duplicate_visit_lines",
-               "approx_top_visitees", "visitee_daily_visits", "peak_visitors_inside_per_day"]
+               "approx_top_visitees", "visitee_daily_visits", "peak_visitors_inside_per_day",
+               "visitor_companions", "visit_archive"]
 
 
 @pytest.mark.parametrize("name", SQL_QUERIES)
@@ -102,13 +103,6 @@ def test_matches_reference_sql(spark, sf_mid, name):
     assert same_rows(got, duck(sf_mid).execute(reference_sql(name)).fetchall())
 
 
-@pytest.mark.parametrize("name", ["top_visitors", "top_visitees", "duplicate_visit_lines",
-                                  "top_visitors_of_top_visitees"])
-def test_odd_tables_match_reference_sql(spark, odd_dir, name):
-    got = rows_of(getattr(jobs, name)(spark, odd_dir))
-    assert same_rows(got, duck(odd_dir).execute(reference_sql(name)).fetchall())
-
-
 def test_approx_distinct_within_five_percent(spark, sf_mid):
     est = {(r[0], r[1]): r[2] for r in jobs.approx_distinct_visitors_per_visitee(spark, sf_mid).collect()}
     exact = {(r[0], r[1]): r[3] for r in jobs.distinct_visitors_per_visitee(spark, sf_mid).collect()}

@@ -43,6 +43,7 @@ STREAMS = {
     "stream_tasks_longer_than_average": live.stream_tasks_longer_than_average,
     "stream_task_end_counts_per_minute": live.stream_task_end_counts_per_minute,
     "stream_task_time_per_user": live.stream_task_time_per_user,
+    "stream_overdue_tasks": live.stream_overdue_tasks,
     "stream_message_counts_per_application": live.stream_message_counts_per_application,
     "stream_task_end_history": live.stream_task_end_history,
     "stream_ingest_listener_events": live.stream_ingest_listener_events,

@@ -419,3 +419,8 @@ def visitor_companions(spark: SparkSession, folder: str) -> DataFrame:
 def application_idle_time(spark: SparkSession, folder: str) -> DataFrame:
     """How long each application held the cluster without running any task."""
     return listener.application_idle_time(_messages(spark, folder))
+
+
+def overdue_tasks(spark: SparkSession, folder: str) -> DataFrame:
+    """Tasks that still run beyond their stage's mean duration, as of the latest message."""
+    return listener.overdue_tasks(_messages(spark, folder))

@@ -24,7 +24,7 @@ from logweave.functions.events import (
     APPLICATION_END, APPLICATION_START, EXECUTOR_ADDED, EXECUTOR_REMOVED, JOB_END, JOB_START, STANDARD_EVENT_TYPES,
     TASK_END, TASK_START, mentions_any, parse_events)
 from logweave.operators.relational import (
-    above_average, count_difference, fill_missing_counts, filter_contains, row_count, truncated_mean)
+    above_average, count_difference, fill_missing_counts, filter_contains, missing_keys, row_count, truncated_mean)
 from logweave.session import stored
 
 QUANTILE_ACCURACY = 10000
@@ -328,6 +328,51 @@ def application_idle_time(messages: DataFrame) -> DataFrame:
                         longest.alias("longest_idle_ms"))
 
 
+def task_facts(messages: DataFrame) -> DataFrame:
+    """What the messages so far say about each task, for batches and streams alike.
+
+    One row per (app_id, stage_id, task_id) with counts of starts and ends, the smallest
+    launch time, and the durations of its ends. The end of an application is a row
+    without stage and task, and messages that say nothing about tasks are one row with
+    nulls only; every row holds the latest append time of its messages.
+    """
+    told = (TASK_START, TASK_END, APPLICATION_END)
+    brief = messages.select("msg_key", "append_time", F.when(mentions_any("value", told), F.col("value")).alias("value"))
+    events = parse_messages(brief, ["event", "stage_id", "task_id", "launch_time", "finish_time"])
+    about = F.col("event").isin(*told)
+    of_task = about & (F.col("event") != APPLICATION_END) & F.col("msg_key").isNotNull()
+    is_start, is_end = F.col("event") == TASK_START, F.col("event") == TASK_END
+    took = F.when(is_end, F.col("finish_time") - F.col("launch_time"))
+    return (events.groupBy(F.when(about, F.col("msg_key")).alias("app_id"), F.when(of_task, F.col("stage_id")).alias("stage_id"),
+                           F.when(of_task, F.col("task_id")).alias("task_id"))
+            .agg(F.count_if(is_start).alias("starts"), F.count_if(is_end).alias("ends"),
+                 F.min(F.when(is_start, F.col("launch_time"))).alias("launch_time"),
+                 F.sum(took).alias("total_ms"), F.count(took).alias("timed"),
+                 F.count_if(F.col("event") == APPLICATION_END).alias("app_ends"), F.max("append_time").alias("last_append")))
+
+
+def overdue_of(facts: DataFrame) -> DataFrame:
+    """Tasks of `task_facts` that have run for longer than their stage's mean: see overdue_tasks."""
+    now = facts.agg(F.unix_millis(F.max("last_append"))).first()[0]
+    means = (facts.groupBy("app_id", "stage_id").agg(truncated_mean(F.sum("total_ms"), F.sum("timed")).alias("stage_mean_ms"))
+             .filter(F.col("stage_mean_ms").isNotNull()))
+    ended = facts.filter("app_ends > 0").select("app_id").distinct()
+    running = facts.filter("starts > 0 AND ends = 0 AND app_id IS NOT NULL AND stage_id IS NOT NULL AND task_id IS NOT NULL")
+    return (missing_keys(running, ended, "app_id").join(means, ["app_id", "stage_id"])
+            .withColumn("running_ms", F.lit(now).cast("bigint") - F.col("launch_time")).filter("running_ms > stage_mean_ms")
+            .select("app_id", "stage_id", "task_id", "launch_time", "running_ms", "stage_mean_ms"))
+
+
+def overdue_tasks(messages: DataFrame) -> DataFrame:
+    """Tasks that still run although their stage's ended tasks took less time on average.
+
+    A task runs if it has started and neither it nor its application has ended,
+    whatever the order of the messages. running_ms is the time from its first launch to
+    the latest append time of any message.
+    """
+    return overdue_of(stored(task_facts(messages), "task-facts"))
+
+
 def executor_utilization(messages: DataFrame) -> DataFrame:
     """Per announced executor: when it ran, its cores, and the share of its core time spent on tasks.
 

@@ -19,7 +19,9 @@ from pyspark.sql import types as T
 from logweave.functions.events import APPLICATION_START, STANDARD_EVENT_TYPES, TASK_END, TASK_START
 from logweave.operators.relational import fill_missing_counts, truncated_mean
 from logweave.plans.listener import (
-    charge_users, listener_events, malformed_listener_messages, parse_messages, task_ends, task_time_by_application)
+    charge_users, listener_events, malformed_listener_messages, overdue_of, parse_messages, task_ends, task_facts,
+    task_time_by_application)
+from logweave.session import checkpoint_root
 from logweave.streaming.runner import running_counts, start_snapshots, start_with_partitions
 from logweave.streaming.snapshots import SnapshotFolder, StreamRun
 from logweave.streaming.state import fold_state_by_key, partial_counts
@@ -102,6 +104,29 @@ def stream_task_time_per_user(messages: DataFrame, folder: str, trigger: dict |
                            trigger=trigger, state_partitions=state_partitions, keep=keep)
 
 
+def stream_overdue_tasks(messages: DataFrame, folder: str, trigger: dict | None = None,
+                         state_partitions: int | None = None, keep: int | None = 2) -> StreamRun:
+    """Tasks that still run beyond their stage's mean duration, as of the latest message.
+
+    State holds one row per task, so a busy application is spread over all state
+    partitions, and a start that comes late or again after the task's end changes
+    nothing. Every snapshot weighs all running tasks anew, so a task is listed without
+    a further message about it. State grows with the tasks seen: use the RocksDB state
+    store, and a new folder when old applications no longer matter.
+    """
+    def snapshot(batch: DataFrame, _: int) -> DataFrame:
+        facts = batch.persist()  # several reads of the state would update it as often
+        try:
+            return overdue_of(facts).checkpoint()
+        finally:
+            facts.unpersist()
+
+    checkpoint_root(messages.sparkSession)
+    schema = "app_id string, stage_id long, task_id long, launch_time long, running_ms long, stage_mean_ms long"
+    return start_snapshots(task_facts(messages), folder, snapshot, initial=messages.sparkSession.createDataFrame([], schema),
+                           trigger=trigger, state_partitions=state_partitions, keep=keep)
+
+
 def stream_message_counts_per_application(messages: DataFrame, folder: str, trigger: dict | None = None,
                                           state_partitions: int | None = None, keep: int | None = None) -> StreamRun:
     """Running message totals per msg_key, kept as custom per-key state.

@@ -116,7 +116,7 @@ SQL_QUERIES = ["ingest_listener_events", "malformed_listener_messages", "applica
                "task_failure_reasons", "executor_host_task_summary", "duplicate_messages",
                "task_end_counts_per_minute", "message_counts_per_application",
                "executor_utilization", "job_task_summary", "task_time_per_user",
-               "application_idle_time"]
+               "application_idle_time", "overdue_tasks"]
 
 
 @pytest.mark.parametrize("name", SQL_QUERIES)

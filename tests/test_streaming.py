@@ -278,3 +278,18 @@ def test_late_start_claims_task_time_and_old_snapshots_go(spark):
 def test_fewer_than_two_snapshots_are_refused(spark):
     with pytest.raises(ValueError):
         SnapshotFolder(spark, tempfile.mkdtemp(prefix="snapshots-"), keep=1)
+
+
+def test_overdue_tasks_come_and_go(spark):
+    """Made-up tasks: one is listed when other messages show that it is late, and leaves the list when it ends."""
+    begin = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc).timestamp() * 1000
+    start = lambda task, at: f'{{"Event":"SparkListenerTaskStart","Stage ID":0,"Task Info":{{"Task ID":{task},"Launch Time":{begin + at:.0f}}}}}'
+    done = lambda task, at, until: end(0, task, int(begin + at), int(begin + until))
+    batches = [[start(1, 0), start(2, 0), done(2, 0, 5000)], ["{}"] * 4, [done(1, 0, 8000)], [start(1, 0), "{}"]]
+    folder, landing = tempfile.mkdtemp(prefix="overdue-"), tempfile.mkdtemp(prefix="landing-")
+    for i, batch in enumerate(batches):
+        rows = [("t", 0, 10 * i + k, "app", dt.datetime(2024, 3, 1) + dt.timedelta(seconds=4 * i + k), v) for k, v in enumerate(batch)]
+        (spark.createDataFrame(rows, "topic string, kafka_partition int, msg_offset long, msg_key string, append_time timestamp, value string")
+         .coalesce(1).write.parquet(f"{landing}/{i:04d}"))
+        found = run_all(spark, live.stream_overdue_tasks, landing, folder).latest().collect()  # a restart for each file
+        assert [(r["task_id"], r["running_ms"], r["stage_mean_ms"]) for r in found] == ([(1, 7000, 5000)] if i == 1 else [])

@@ -14,6 +14,9 @@ expanded into pairs:
    proves a differing shingle), and only pairs that stay within reach are
    settled by intersecting their sorted shingle arrays.
 4. A block returns a spanning set of links, fewer than it has members.
+5. A large block is dealt over several tasks, each with the leading class. Classes
+   that link to the leader there belong together already, so only the others are
+   compared across tasks: the work grows with the number of near copies, not its square.
 
 Sets are compared by 64-bit hashes of their shingles, and classes are named by
 64-bit hashes of their sets. Rows are named by a 64-bit hash of their id and text,
@@ -192,7 +195,19 @@ def _union(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return merged[np.concatenate(([True], merged[1:] != merged[:-1]))]
 
 
+def _linked_to(start: int, n: int, links: list[tuple[int, int]]) -> np.ndarray:
+    """Which of `n` positions are linked to `start`, directly or through others."""
+    group = np.arange(n)
+    for a, b in links:
+        group[group == group[b]] = group[a]
+    return group == group[start]
+
+
 def _block_links(width: int, percent: int):
+    """Links within a part of a block, or between two parts.
+
+    Where the block is dealt over tasks, a class that its leader doesn't reach also gives a row, marked `apart`.
+    """
     def run(block: pd.DataFrame) -> pd.DataFrame:
         sets = [shingle_hashes(text, width) for text in block["text"]]
         # Should two rows share a name, only the text of the class asked for counts.
@@ -200,10 +215,61 @@ def _block_links(width: int, percent: int):
         sides = None if block["low"].iat[0] == block["high"].iat[0] else block["part"].to_numpy()[kept]
         keys = block["key"].to_numpy()[kept]
         links = similar_pairs([sets[i] for i in kept], percent, sides)
-        return pd.DataFrame({"src": [keys[a] for a, _ in links], "dst": [keys[b] for _, b in links]}, dtype="int64")
+        leader, apart = block["leader"].iat[0], []
+        if block["dealt"].iat[0]:
+            place = np.flatnonzero(keys == leader)
+            apart = keys[~_linked_to(place[0], len(keys), links)] if len(place) else keys
+        return pd.DataFrame({"leader": leader, "src": np.array([*(keys[a] for a, _ in links), *apart], "i8"),
+                             "dst": np.array([*(keys[b] for _, b in links), *apart], "i8"),
+                             "apart": np.arange(len(links) + len(apart)) >= len(links)})
     return run
 
 
+def _parts() -> Column:
+    """Tasks that a group of classes is dealt over."""
+    return F.greatest(F.ceil(F.count("*") / BLOCK_CLASSES), F.ceil(F.sum("size") / BLOCK_SHINGLES)).cast("int")
+
+
+def _compared(blocks: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    return (blocks.join(texts.select("name", "text"), "name").groupBy("leader", "low", "high")
+            .applyInPandas(_block_links(width, percent), "leader bigint, src bigint, dst bigint, apart boolean").checkpoint())
+
+
+def _class_links(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """(src, dst) links that connect all similar classes among the `members` (leader, key, size, name) of each leader.
+
+    First every class meets its leader and the classes of its own part. Those that the
+    leader doesn't reach there are then compared with all others of the leader.
+    """
+    parts = members.groupBy("leader").agg(_parts().alias("parts")).checkpoint()  # stored, so that joins can split a leader
+    own = F.pmod(F.xxhash64("key"), F.col("parts")).cast("int")
+    every = F.sequence(F.lit(0), F.col("parts") - 1)  # the leader is in all of them
+    blocks = (members.join(parts, "leader")
+              .select("name", "key", "leader", (F.col("parts") > 1).alias("dealt"),
+                      F.explode(F.when(F.col("key") == F.col("leader"), every).otherwise(F.array(own))).alias("part"))
+              .withColumns({"low": F.col("part"), "high": F.col("part")}))
+    found = _compared(blocks, texts, width, percent)
+    links, apart = found.filter("not apart").select("src", "dst"), found.filter("apart")
+    if apart.isEmpty():
+        return links.distinct()
+
+    # Parts of classes apart from their leader come first; each of them meets every part.
+    apart = apart.select("leader", F.col("src").alias("key"), "apart").distinct()
+    split = members.join(apart.select("leader").distinct(), "leader", "left_semi").join(apart, ["leader", "key"], "left")
+    split = split.withColumn("apart", F.coalesce("apart", F.lit(False))).checkpoint()
+    sizes = split.groupBy("leader", "apart").agg(_parts().alias("parts"))
+    first = F.coalesce(F.max(F.when(F.col("apart"), F.col("parts"))), F.lit(0))
+    sizes = sizes.groupBy("leader").agg(first.alias("first"), (F.sum("parts").cast("int") - first).alias("others")).checkpoint()
+    hashed = F.xxhash64("key")
+    part = F.when(F.col("apart"), F.pmod(hashed, F.col("first"))).otherwise(F.col("first") + F.pmod(hashed, F.col("others")))
+    meets = F.when(F.col("apart"), F.col("first") + F.col("others")).otherwise(F.col("first"))
+    blocks = (split.join(sizes, "leader").withColumn("part", part.cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), meets - 1)))
+              .select("name", "key", "leader", F.lit(False).alias("dealt"), "part",
+                      F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
+    return links.union(_compared(blocks, texts, width, percent).select("src", "dst")).distinct()
+
+
 def _row_name(id_: Column, text: Column) -> Column:
     return F.xxhash64(id_.cast("bigint"), text)
 
@@ -226,16 +292,7 @@ def _grouped_rows(docs: DataFrame, width: int, percent: int, id_col: str, text_c
                .withColumns({"leader": F.min("key").over(alike), "last": F.max("key").over(alike)})
                .filter("leader <> last").select("leader", "key").distinct()
                .join(classes.select("key", "size", "row.name"), "key").checkpoint())
-    parts = (members.groupBy("leader").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_CLASSES), F.ceil(F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("parts"))
-             .checkpoint())  # stored, so that the join below can split a leader with many members
-    blocks = (members.join(parts, "leader")
-              .withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-              .select("name", "key", "leader", "part", F.least("part", "other").alias("low"),
-                      F.greatest("part", "other").alias("high")))
-    links = (blocks.join(texts.select("name", "text"), "name").groupBy("leader", "low", "high")
-             .applyInPandas(_block_links(width, percent), "src bigint, dst bigint").distinct().checkpoint())
+    links = _class_links(members, texts, width, percent).checkpoint()
 
     linked = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     groups = connected_components(linked, links).withColumnRenamed("id", "key")

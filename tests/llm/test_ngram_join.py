@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+from logweave.llm import ngram_join
 from logweave.llm.ngram_join import (keep_one_per_component, shingle_components, shingle_hashes, similar_pairs,
                                      tile_signatures)
 
@@ -93,6 +94,25 @@ def test_large_blocks_are_compared_in_parts(spark, monkeypatch):
     assert got == brute_force(rows, 3, 90)
 
 
+def test_texts_compared_grow_with_a_cluster_not_its_square(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_CLASSES", 20)
+    sent, members, compare = [], [], ngram_join._compared
+
+    def counted(blocks, *settings):
+        sent.append(blocks.count())
+        members.append(blocks.select("leader", "key").distinct().count())
+        return compare(blocks, *settings)
+
+    monkeypatch.setattr(ngram_join, "_compared", counted)
+    words = [f"w{i}" for i in range(300)]
+    rows = [(i, " ".join([*words[:i % 290], f"new{i}", *words[i % 290:]])) for i in range(600)]
+    # Made-up texts that share a long passage with the cluster but are not similar to it.
+    rows += [(1000 + i, " ".join([*words[:150], *(f"x{i // 2}-{j}" for j in range(200)), f"end{i}"])) for i in range(6)]
+    found = shingle_components(spark.createDataFrame([(*r, None) for r in rows], SCHEMA), 3, 90).collect()
+    assert sorted(tuple(r) for r in found) == brute_force(rows, 3, 90)
+    assert sum(sent) < 4 * members[0]  # comparing all parts with each other would send every text 30 times
+
+
 def test_links_within_a_block_span_its_classes():
     sets = [shingle_hashes(" ".join(f"w{i}" for i in range(start, start + 200)), 3) for start in (0, 8, 16, 24, 500)]
     links = similar_pairs(sets, 90)

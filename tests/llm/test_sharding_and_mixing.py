@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
 
-from logweave.llm.mixing import mix_sources, plan_mix
+from logweave.llm.mixing import mix_sources, plan_mix, stream_end
 from logweave.llm.sharding import shuffle_into_shards, write_shards
 
 SCHEMA = "doc_id bigint, text string, source string, slot string, size string"
@@ -89,6 +90,26 @@ def test_mix_meets_targets(spark, monkeypatch):
     assert all(abs(half[s] / whole[s] - 0.5) < 0.05 for s in whole if whole[s] > 200)
 
 
+def test_stream_ends_at_its_budget(spark):
+    rng = random.Random(4)
+    copies = [(rng.randrange(4000) / 1000, rng.randrange(1, 60)) for _ in range(3000)]
+    df = spark.createDataFrame(copies, "finish double, size bigint")
+    total = sum(size for _, size in copies)
+    for budget in (1, total // 3, total - 1, total):
+        end = stream_end(df, budget)
+        kept = sum(size for finish, size in copies if finish < end)
+        assert abs(kept - budget) <= 240  # copies that finish at the same time go together
+    assert stream_end(df.limit(0), 0) == float("inf")
+
+
+def test_repeated_rows_and_long_texts_are_mixed(spark):
+    rows = [(i // 2, "w " * (1 + i % 7), "ab"[i % 4 // 2], None, None) for i in range(800)]
+    rows += [(9000, "long " * 200_000, "c", None, None), (None, "no id", None, None, None)]
+    plan = plan_mix(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert len(plan) == len(rows) and all(len(r["finishes"]) <= 3 for r in plan)
+    assert [len(r["finishes"]) for r in plan if r["size"] == 200_000] == [1]
+
+
 def test_mix_of_texts_without_words_and_of_nothing(spark):
     docs = spark.createDataFrame([(1, None, "a", None, None), (2, " ", "b", None, None)], SCHEMA)
     assert mix_sources(docs).count() == 2

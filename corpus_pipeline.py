@@ -29,8 +29,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents repeated or left out so that sources weigh 1, 2, 3 in turn, in mixed order."""
-    return mixing.mix_sources(docs)
+    """Documents repeated or left out so that sources weigh 1, 2, 3 in turn; sharding puts them in random order."""
+    return mixing.mix_sources(docs, in_order=False)
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -90,6 +90,39 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
     return ranks.select("id", "rank")
 
 
+#: A component around a hub is searched for so many steps; in a graph that needs more, other rounds find it.
+HUB_STEPS = 20
+
+
+def reached_from(edges: DataFrame, start: int, max_steps: int | None = None) -> DataFrame | None:
+    """Ids (id) that edges(src, dst) lead to from `start`, itself included; None if that takes more than `max_steps`.
+
+    Every step joins the vertices found last with the stored edges. Few vertices are
+    sent to the edges, so only steps that find a large part of the graph shuffle them.
+    """
+    news = stored(edges.sparkSession.range(1).select(F.lit(start).cast("bigint").alias("id")), "reached")
+    found, steps = [news], 0
+    while not news.isEmpty():
+        if steps == max_steps:
+            return None
+        steps += 1
+        news = stored(edges.join(news.withColumnRenamed("id", "src"), "src", "left_semi").select(F.col("dst").alias("id")).distinct()
+                      .join(union_rows(*found), "id", "left_anti"), "reached")
+        found = [*found, news] if len(found) < MAX_LEVEL_TABLES else [stored(union_rows(*found, news), "reached")]
+    return union_rows(*found)
+
+
+def reverse(edges: DataFrame) -> DataFrame:
+    return edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+
+
+def hub(edges: DataFrame) -> int | None:
+    """The vertex with the most edges on the side where it has fewer, in or out; null without edges."""
+    out = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out"))
+    into = edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("into"))
+    return out.join(into, "id").agg(F.max_by("id", F.struct(F.least("out", "into"), "id"))).first()[0]
+
+
 def with_lowest(pairs: DataFrame, low: DataFrame) -> DataFrame:
     """Add to every pair (u, v) the vertex `m` that the stored table `low` names for u."""
     return pairs.join(low, "u")

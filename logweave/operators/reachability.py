@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.operators.graph import MAX_LEVEL_TABLES
+from logweave.operators.graph import HUB_STEPS, MAX_LEVEL_TABLES, hub, reached_from, reverse
 from logweave.operators.relational import union_rows
 from logweave.session import stored
 
@@ -114,18 +114,12 @@ def strongly_connected_components(vertices: DataFrame, edges: DataFrame) -> Data
     return every.join(lowest, "name").select("id", "component")
 
 
-def reachable_counts(vertices: DataFrame, edges: DataFrame, components: DataFrame) -> DataFrame:
-    """(id, reachable): about how many vertices each one reaches along any number of edges, itself included.
+def _sketched_counts(own: DataFrame, between: DataFrame) -> DataFrame:
+    """(component, reachable) in the graph without cycles that `between` makes of own(component, sketch).
 
-    `components` are the strongly connected ones. A component is counted when all its
-    targets are, so every edge between components carries one sketch, once.
+    A component is counted when all its targets are, so every edge carries one sketch, once.
+    Sketches much alike take little room in files but much in memory, so they are never broadcast.
     """
-    components = _cut(components)
-    name = lambda end: components.select(F.col("id").alias(end), F.col("component").alias(f"{end}_component"))
-    between = _cut(edges.join(name("src"), "src").join(name("dst"), "dst").filter("src_component <> dst_component")
-                   .select(F.col("src_component").alias("src"), F.col("dst_component").alias("dst")).distinct())
-    own = _cut(components.groupBy("component").agg(F.hll_sketch_agg("id", SKETCH_BITS).alias("sketch")))
-
     done = [_cut(own.join(between.select(F.col("src").alias("component")), "component", "left_anti"))]
     left, last = between, done[0]
     while not left.isEmpty():
@@ -135,10 +129,38 @@ def reachable_counts(vertices: DataFrame, edges: DataFrame, components: DataFram
         counted = union_rows(*done).withColumnRenamed("component", "dst")
         sketches = union_rows(
             own.join(ready, "component", "left_semi"),
-            between.join(ready.withColumnRenamed("component", "src"), "src", "left_semi").join(counted, "dst")
+            between.join(ready.withColumnRenamed("component", "src"), "src", "left_semi").join(counted.hint("merge"), "dst")
             .select(F.col("src").alias("component"), "sketch"))
         last = _cut(sketches.groupBy("component").agg(F.hll_union_agg("sketch").alias("sketch")))
         done = [*done, last] if len(done) < MAX_LEVEL_TABLES else [_cut(union_rows(*done, last))]
         left = rest
-    counts = union_rows(*done).select("component", F.hll_sketch_estimate("sketch").cast("double").alias("reachable"))
-    return components.join(counts, "component").select("id", "reachable")
+    return union_rows(*done).select("component", F.hll_sketch_estimate("sketch").cast("double").alias("reachable"))
+
+
+def reachable_counts(vertices: DataFrame, edges: DataFrame, components: DataFrame) -> DataFrame:
+    """(id, reachable): about how many vertices each one reaches along any number of edges, itself included.
+
+    `components` are the strongly connected ones. Whoever reaches the largest of them also
+    reaches all that lies behind it. That part is counted once, exactly, and only what
+    else is reached goes into sketches, which stay small where few other vertices are.
+    """
+    components = _cut(components)
+    name = lambda end: components.select(F.col("id").alias(end), F.col("component").alias(f"{end}_component"))
+    between = _cut(edges.join(name("src"), "src").join(name("dst"), "dst").filter("src_component <> dst_component")
+                   .select(F.col("src_component").alias("src"), F.col("dst_component").alias("dst")).distinct())
+    own = _cut(components.groupBy("component").agg(F.count(F.lit(1)).alias("n"), F.hll_sketch_agg("id", SKETCH_BITS).alias("sketch")))
+    largest = own.agg(F.max_by("component", F.struct("n", "component"))).first()[0]
+    if largest is None:
+        return components.select("id", F.lit(None).cast("double").alias("reachable"))
+
+    behind = _cut(reached_from(between, largest).withColumnRenamed("id", "component"))
+    before = _cut(reached_from(reverse(between), largest).withColumnRenamed("id", "component"))
+    common = own.join(behind, "component", "left_semi").agg(F.sum("n")).first()[0]
+    rest = lambda gone: (own.join(gone, "component", "left_anti").select("component", "sketch"),
+                         _cut(_without(between, gone.withColumnRenamed("component", "id"))))
+    # Those that do not reach the largest one reach none that does.
+    elsewhere = _sketched_counts(*rest(before))
+    besides = (_sketched_counts(*rest(behind)).join(before, "component", "left_semi")
+               .select("component", (F.col("reachable") + F.lit(common)).alias("reachable")))
+    itself = own.filter(F.col("component") == F.lit(largest)).select("component", F.lit(float(common)).alias("reachable"))
+    return components.join(union_rows(elsewhere, besides, itself), "component").select("id", "reachable")

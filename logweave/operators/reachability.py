@@ -76,16 +76,33 @@ def _first_components(edges: DataFrame) -> DataFrame:
     return union_rows(*found).select("id", F.col("root").alias("component"))
 
 
+def _hub_component(edges: DataFrame) -> DataFrame | None:
+    """(id, component) of the hub's component: what it reaches and is reached from; None if that is far away."""
+    centre = hub(edges)
+    after = None if centre is None else reached_from(edges, centre, HUB_STEPS)
+    before = None if after is None else reached_from(reverse(edges), centre, HUB_STEPS)
+    if before is None:
+        return None
+    members = _cut(after.join(before, "id"))
+    return members.select("id", F.lit(members.agg(F.min("id")).first()[0]).alias("component"))
+
+
 def strongly_connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component): vertices that all reach each other, named by the smallest id among them.
 
-    Repeated edges and self-links do not matter. Vertices on no cycle are taken off
+    Repeated edges and self-links do not matter. The component of the hub, which often
+    holds most edges, is searched first. In the rest, vertices on no cycle are taken off
     from both ends, and chains are shortened by a third at a time, so long paths and
     rings take few rounds. When that no longer gets far, whole components are found by
     search and removed. All tables between are written.
     """
     left = _cut(edges.filter("src <> dst").select("src", "dst").distinct())
-    found, skipped, before = [], [], left.count()
+    main = _hub_component(left)
+    found, skipped = [], []
+    if main is not None:
+        found.append(main)
+        left = _cut(_without(left, main))
+    before = left.count()
     while before:
         left = _cut(_within_cycles(left))
         links = _cut(_lone_links(left, seed=len(skipped)))

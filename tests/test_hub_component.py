@@ -29,3 +29,11 @@ def test_sketches_leave_out_what_lies_behind_the_largest_component(spark, monkey
     own = {3001: 3006, 3015: 2, 3016: 1, 3017: 2, 3018: 3} | {i: 1 for i in (*range(3010, 3015), 3019, 3020)}
     assert found == {i: 3002 for i in ring} | {i: 3003 for i in range(3002, 3010)} | own
     assert sum(large) == 1  # that of the largest component itself
+
+
+def test_search_finds_the_strong_component_of_a_hub(spark, monkeypatch):
+    edges = {(1, i) for i in range(2, 60)} | {(i, 1) for i in range(2, 40)} | {(70, 3), (70, 71), (3, 5)}
+    vertices, table = tables(spark, range(1, 80), edges)
+    monkeypatch.delattr(reachability, "_first_components")
+    found = dict(map(tuple, reachability.strongly_connected_components(vertices, table).collect()))
+    assert found == {i: 1 if i < 40 else i for i in range(1, 80)}

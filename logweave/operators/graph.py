@@ -139,11 +139,20 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     the join are then plain shuffles, and Spark splits the partition of a vertex
     with very many neighbours over several tasks. Vertices without edges are
     their own component.
+
+    The component around the hub often holds most of the graph. It is found first,
+    by a search that reads the edges as they are, and takes no part in the rewrites.
     """
-    checkpoint_root(vertices.sparkSession)
     pairs = (edges.filter(F.col("src") != F.col("dst"))
              .select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct())
-    pairs = _cut(pairs)
+    pairs = stored(pairs, "pairs")
+    both_ways = pairs.select(F.inline(F.array(F.struct(F.col("u").alias("src"), F.col("v").alias("dst")),
+                                              F.struct(F.col("v").alias("src"), F.col("u").alias("dst")))))
+    centre = both_ways.groupBy("src").agg(F.count(F.lit(1)).alias("n")).agg(F.max_by("src", F.struct("n", "src"))).first()[0]
+    around = None if centre is None else reached_from(both_ways, centre, HUB_STEPS)
+    if around is not None:
+        # No edge leaves a whole component, so one end tells.
+        pairs = stored(pairs.join(around.withColumnRenamed("id", "u"), "u", "left_anti"), "pairs")
     for round_no in range(1, max_rounds + 1):
         # Large star: every neighbour above u re-attaches to u's smallest closed neighbour.
         both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -164,6 +173,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     else:
         raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
     parent = pairs.groupBy("u").agg(F.min("v").alias("component"))
+    if around is not None:
+        lowest = around.agg(F.min("id")).first()[0]
+        parent = parent.unionByName(around.select(F.col("id").alias("u"), F.lit(lowest).alias("component")))
     return (vertices.join(parent.withColumnRenamed("u", "id"), "id", "left")
             .select("id", F.coalesce("component", F.col("id")).alias("component")))
 

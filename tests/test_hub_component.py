@@ -37,3 +37,12 @@ def test_search_finds_the_strong_component_of_a_hub(spark, monkeypatch):
     monkeypatch.delattr(reachability, "_first_components")
     found = dict(map(tuple, reachability.strongly_connected_components(vertices, table).collect()))
     assert found == {i: 1 if i < 40 else i for i in range(1, 80)}
+
+
+def test_the_component_of_a_hub_takes_no_part_in_rewrites(spark, monkeypatch):
+    vertices, table = tables(spark, range(1, 70), {(i, 9) for i in range(2, 50)} | {(60, 61), (62, 61)})
+    joined, with_lowest = [], graph.with_lowest
+    monkeypatch.setattr(graph, "with_lowest", lambda pairs, low: joined.append(pairs.count()) or with_lowest(pairs, low))
+    found = dict(map(tuple, graph.connected_components(vertices, table).collect()))
+    assert found == {i: 2 if 2 <= i < 50 else 60 if 60 <= i < 63 else i for i in range(1, 70)}
+    assert max(joined) <= 2

@@ -26,6 +26,14 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def target_lists(edges: DataFrame, split: DataFrame) -> DataFrame:
+    """(src, salt, dsts): each source's targets in one list, or in as many as split(src, salts) says for it."""
+    return (edges.join(F.broadcast(split), "src", "left")
+            .select("src", "dst", F.when(F.col("salts").isNull(), F.lit(0))
+                    .otherwise(F.pmod(F.xxhash64("dst"), F.col("salts"))).cast("int").alias("salt"))
+            .groupBy("src", "salt").agg(F.collect_list("dst").alias("dsts")))
+
+
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
              max_iter: int = 500, chunks_per_partition: int = 4) -> DataFrame:
     """PageRank (id, rank) with uniform teleport and dangling mass spread over all vertices.
@@ -36,8 +44,9 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
     at most d/(1-d) times that). `edges` must be distinct and free of
     self-links, with both ends in `vertices`.
 
-    The weighted edges are partitioned once by source and reused every round,
-    so only ranks move. A source with more than E / (partitions x
+    The targets of a source are kept as one list, partitioned and sorted once by
+    source and reused every round, so only ranks move and a round joins vertices
+    with vertices, not with edges. A source with more than E / (partitions x
     `chunks_per_partition`) edges is split into chunks of at most that many
     edges, each with its own salt, and only such sources' ranks are repeated
     per chunk; no task ever holds more than one chunk's worth of a single
@@ -48,23 +57,20 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
     n = vertices.count()
     if n == 0:
         return vertices.select("id", F.lit(None).cast("double").alias("rank"))
-    edges = _cut(edges.select("src", "dst"))  # read twice below; deriving them is the caller's costly part
-    out_deg = _cut(edges.groupBy("src").agg(F.count(F.lit(1)).alias("out")))
+    edges = stored(edges.select("src", "dst"), "links")  # read twice below; deriving them is the caller's costly part
+    out_deg = stored(edges.groupBy("src").agg(F.count(F.lit(1)).alias("out")), "degrees")
     partitions = int(vertices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     total_edges = out_deg.agg(F.coalesce(F.sum("out"), F.lit(0))).first()[0]
     chunk = max(1, -(-total_edges // (partitions * chunks_per_partition)))
     split = (out_deg.filter(F.col("out") > chunk)
              .select("src", F.ceil(F.col("out") / F.lit(chunk)).cast("int").alias("salts")))
-    weighted = (edges.join(out_deg, "src").join(F.broadcast(split), "src", "left")
-                .select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w"),
-                        F.when(F.col("salts").isNull(), F.lit(0))
-                        .otherwise(F.pmod(F.xxhash64("dst"), F.col("salts"))).cast("int").alias("salt"))
-                .repartition("src", "salt").checkpoint(eager=True))
+    weighted = (target_lists(edges, split).join(out_deg, "src").select("src", "salt", "dsts", (F.lit(1.0) / F.col("out")).alias("w"))
+                .repartition(partitions, "src", "salt").sortWithinPartitions("src", "salt").persist(StorageLevel.MEMORY_AND_DISK))
     salted_ids = split.select(F.col("src").alias("id"), "salts")
     sinks = vertices.join(out_deg.select(F.col("src").alias("id")), "id", "left_anti").select(
         "id", F.lit(True).alias("sink"))
-    ranks = _cut(vertices.join(sinks, "id", "left").select(
-        "id", F.coalesce("sink", F.lit(False)).alias("sink"), F.lit(1.0 / n).alias("rank")))
+    ranks = stored(vertices.join(sinks, "id", "left").select(
+        "id", F.coalesce("sink", F.lit(False)).alias("sink"), F.lit(1.0 / n).alias("rank")), "ranks")
     sink_mass = ranks.agg(F.sum(F.when(F.col("sink"), F.col("rank")))).first()[0] or 0.0
     for _ in range(max_iter):
         # Each source's rank once per salt of its edges (once for unsplit sources).
@@ -72,12 +78,13 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
                 .select(F.col("id").alias("src"), "rank",
                         F.explode(F.sequence(F.lit(0), F.coalesce("salts", F.lit(1)) - 1)).alias("salt")))
         contrib = (weighted.join(sent, ["src", "salt"])
-                   .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
+                   .select(F.explode("dsts").alias("id"), (F.col("rank") * F.col("w")).alias("share"))
+                   .groupBy("id").agg(F.sum("share").alias("c")))
         start = (1.0 - damping) / n + damping * sink_mass / n
         # The previous rank rides along, so the round's change needs no second join.
-        nxt = _cut(ranks.join(contrib, "id", "left").select(
+        nxt = stored(ranks.join(contrib, "id", "left").select(
             "id", "sink", (F.lit(start) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"),
-            F.col("rank").alias("prev")))
+            F.col("rank").alias("prev")), "ranks")
         # One small action per round: the L1 change, and the dangling mass for the next round.
         delta, sink_mass = nxt.agg(F.sum(F.abs(F.col("rank") - F.col("prev"))),
                                    F.sum(F.when(F.col("sink"), F.col("rank")))).first()
@@ -87,6 +94,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
             break
     else:
         raise RuntimeError(f"PageRank did not converge to {tol} in {max_iter} rounds")
+    weighted.unpersist()
     return ranks.select("id", "rank")
 
 

@@ -46,3 +46,10 @@ def test_the_component_of_a_hub_takes_no_part_in_rewrites(spark, monkeypatch):
     found = dict(map(tuple, graph.connected_components(vertices, table).collect()))
     assert found == {i: 2 if 2 <= i < 50 else 60 if 60 <= i < 63 else i for i in range(1, 70)}
     assert max(joined) <= 2
+
+
+def test_targets_are_kept_as_lists(spark):
+    _, table = tables(spark, [], {(1, i) for i in range(100)} | {(2, 1), (2, 3)})
+    lists = graph.target_lists(table, spark.createDataFrame([(1, 4)], "src bigint, salts int")).collect()
+    assert len(lists) == 5
+    assert sorted((r["src"], dst) for r in lists for dst in r["dsts"]) == sorted(map(tuple, table.collect()))

@@ -288,28 +288,50 @@ def titled_graph(title_lines: DataFrame, link_lines: DataFrame) -> tuple[DataFra
     return pages, edges
 
 
+PAIRS_PER_TASK = 1_000_000
+
+
 def related_pages(title_lines: DataFrame, link_lines: DataFrame, k: int = 10) -> DataFrame:
     """For every page, the k others most alike in who links to them: id, related_id, rank, common_sources, similarity.
 
     The similarity of two pages is the number of pages linking to both over the
-    number linking to either; ties go to the smaller id. Links are stored once
-    and joined with themselves on the linking page, each pair in one direction;
-    Spark can split the partition of a page with very many links. Pairs are
-    counted within tasks before they are shuffled.
+    number linking to either; ties go to the smaller id. Each linking page lists
+    its targets from the least to the most linked, and every target gets the rest
+    of the list behind it. So all common sources of a pair meet at its less linked
+    page, and no hub gathers its many partners. With one common source, a page
+    needs the other only if fewer than k further targets stand before it in that
+    list, as those are more alike; pairs that neither page needs end there. Tasks
+    are as many as keep their pairs in memory.
     """
     _, edges = titled_graph(title_lines, link_lines)
     edges = stored(edges, "links")
+    n = F.col("n")
+    total, last_id, pairs = (edges.groupBy("src").agg(F.count(F.lit(1)).alias("n"), F.max("dst").alias("last"))
+                             .agg(F.sum("n"), F.max("last"), F.sum(n.cast("double") * (n - 1) / 2)).first())
+    tasks = 1 + int((pairs or 0) / PAIRS_PER_TASK)
+
+    # One number holds how many pages link to a page, and its id, and sorts by both.
+    step = (last_id or 0) + 1
+    number = "bigint" if ((total or 0) + 1) * step < 2 ** 63 else "decimal(38,0)"
+    step = F.lit(str(step)).cast(number)
     sources = edges.groupBy("dst").agg(F.count(F.lit(1)).alias("n"))
-    others = edges.select("src", F.col("dst").alias("b"))
-    pairs = (edges.select("src", F.col("dst").alias("a")).join(others, "src").filter(F.col("a") < F.col("b"))
-             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("common")))
-    either = F.col("of_a") + F.col("of_b") - F.col("common")
-    scored = (pairs.join(sources.select(F.col("dst").alias("a"), F.col("n").alias("of_a")), "a")
-              .join(sources.select(F.col("dst").alias("b"), F.col("n").alias("of_b")), "b")
-              .select("a", "b", "common", (F.col("common") / either).alias("similarity")))
+    pages = edges.join(sources, "dst").select("src", (n.cast(number) * step + F.col("dst")).cast(number).alias("page"))
+    lists = (pages.repartition(tasks, "src").groupBy("src").agg(F.sort_array(F.collect_list("page")).alias("pages"))
+             .select("pages", F.posexplode("pages").alias("before_a", "a"))
+             .filter(F.col("before_a") + 1 < F.size("pages"))
+             .select("a", "before_a", F.slice("pages", F.col("before_a") + 2, F.size("pages")).alias("rest")))
+    pairs = (lists.repartition(tasks, "a").select("a", "before_a", F.posexplode("rest").alias("between", "b"))
+             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("common"), F.min("before_a").alias("before_a"),
+                                    F.min(F.col("before_a") + F.col("between")).alias("before_b")))
+
+    of_a, of_b = (F.call_function("div", F.col(page), step) for page in ("a", "b"))
+    either = of_a + of_b - F.col("common")
+    scored = pairs.select(*[(F.col(page) % step).cast("bigint").alias(page) for page in ("a", "b")],
+                          "common", "before_a", "before_b", (F.col("common") / either).alias("similarity"))
     both_ways = scored.select(F.inline(F.array(*[
-        F.struct(F.col(a).alias("id"), F.col(b).alias("related_id"), "common", "similarity")
-        for a, b in (("a", "b"), ("b", "a"))])))
+        F.struct(F.col(a).alias("id"), F.col(b).alias("related_id"), "common", "similarity",
+                 ((F.col("common") > 1) | (F.col(f"before_{b}") < k)).alias("needed"))
+        for a, b in (("a", "b"), ("b", "a"))]))).filter("needed")
     best = Window.partitionBy("id").orderBy(F.col("similarity").desc(), "related_id")
     return (both_ways.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
             .select("id", "related_id", "rank", F.col("common").alias("common_sources"), "similarity"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from random import Random
 
 import pytest
 
@@ -58,6 +59,34 @@ def test_related_pages(spark, title_lines):
                    (4, 2, 2, 1, 0.333), (4, 3, 1, 2, 0.5)]
 
 
+@pytest.mark.parametrize("first_id", [1, 2 ** 62])
+def test_related_pages_with_many_ties(spark, first_id):
+    """Against a count of all pairs: few sources in common, a hub, and ids whose product with a count fits no BIGINT."""
+    random = Random(7)
+    pages = range(first_id, first_id + 40)
+    targets = {src: {first_id + 3, *random.sample(pages, random.choice([1, 3, 6, 12]))} for src in pages}
+    titles = spark.createDataFrame([("t.txt", i, f"page {i}") for i in pages],
+                                   "file_name string, line_no long, title string")
+    lines = spark.createDataFrame([("l.txt", i, f"{src}: {' '.join(map(str, dsts))}")
+                                   for i, (src, dsts) in enumerate(targets.items())],
+                                  "file_name string, line_no long, line string")
+    linking = {page: {src for src, dsts in targets.items() if page in dsts} for page in pages}
+    expected = []
+    for page in pages:
+        alike = [(-len(both) / len(linking[page] | linking[other]), other, len(both)) for other in pages
+                 if other != page and (both := linking[page] & linking[other])]
+        expected += [(page, other, rank, common, -similarity)
+                     for rank, (similarity, other, common) in enumerate(sorted(alike)[:3], 1)]
+    assert same_rows(rows_of(links.related_pages(titles, lines, k=3)), expected)
+
+
+def test_related_pages_joins_links_not_pairs(title_lines, link_lines, capsys):
+    """Pairs far outnumber links, so they are scored where they are counted."""
+    capsys.readouterr()
+    links.related_pages(title_lines, link_lines).explain()
+    assert capsys.readouterr().out.count("Join ") == 1
+
+
 def test_degrees_and_pairs(title_lines, link_lines):
     assert rows_of(links.page_out_degrees(link_lines)) == sorted(
         [(1, 2, 1), (2, 1, 1), (4, 2, 2), (5, 2, 2), (7, 0, 0)], key=repr)
